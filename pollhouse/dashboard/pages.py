@@ -22,10 +22,11 @@ ACTORS_SHOWN = 15
 
 def home_page(events: DataFrame, stories: DataFrame, runs: DataFrame) -> DataFrame:
     """Headline counts, the volumes of the latest runs and the shares of the commonest event types."""
+    volumes = run_figures.volumes(runs)
     return stack(
         [
             _kpis(overview_kpis(events, stories, runs)),
-            run_figures.volumes(runs).selectExpr("metric AS figure", "string(run) AS label", "double(records) AS value"),
+            volumes.selectExpr("metric AS figure", "string(run) AS label", "double(records) AS value"),
             _figure("type_share", category_share(events, "event_type", TYPES_IN_PIE), "value", "share"),
         ]
     )

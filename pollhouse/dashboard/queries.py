@@ -215,7 +215,9 @@ def top_domains(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return stories.top_domains(stg_hn_stories(spark, data_dir), k)
 
 
-def domain_performance(spark: SparkSession, data_dir: str, min_score: int = 100, types: Sequence[str] = ()) -> DataFrame:
+def domain_performance(
+    spark: SparkSession, data_dir: str, min_score: int = 100, types: Sequence[str] = ()
+) -> DataFrame:
     """The 15 domains with the best mean score among those with a story that passes the filter."""
     return stories.best_domains(stg_hn_stories(spark, data_dir), min_score, types)
 

@@ -1,5 +1,6 @@
 SELECT 'kpi' AS figure,
-       unnest(['github_events', 'github_actors', 'github_repos', 'hn_stories', 'hn_avg_score', 'hn_avg_comments']) AS label,
+       unnest(['github_events', 'github_actors', 'github_repos', 'hn_stories', 'hn_avg_score', 'hn_avg_comments'])
+           AS label,
        unnest([github_events, github_actors, github_repos, hn_stories, hn_avg_score, hn_avg_comments]) AS value
 FROM $platform_kpis
 UNION ALL SELECT 'type', event_type, events FROM $event_type_counts

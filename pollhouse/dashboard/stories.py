@@ -72,7 +72,7 @@ def score_histogram(stories: DataFrame, bins: int = 30) -> DataFrame:
         .selectExpr("int((score - grid.low) div grid.width) AS bin", "grid.low", "grid.width")
         .groupBy("bin", "low", "width")
         .count()
-        .selectExpr("bin", "low + bin * width AS lower_edge", "low + (bin + 1) * width AS upper_edge", "count AS stories")
+        .selectExpr("bin", "low + bin * width AS lower_edge", "lower_edge + width AS upper_edge", "count AS stories")
     )
 
 
@@ -123,7 +123,8 @@ def best_domains(stories: DataFrame, min_score: int = 0, types: Sequence[str] =
     The filter only decides which domains take part; their figures cover all their stories.
     """
     stats = domain_stats(stories, F.bool_or(_selected(min_score, types)).alias("takes_part"))
-    return top_k(stats.where("takes_part").selectExpr("domain", *DOMAIN_FIGURES), k, F.desc("domain_avg_score"), "domain")
+    contenders = stats.where("takes_part").selectExpr("domain", *DOMAIN_FIGURES)
+    return top_k(contenders, k, F.desc("domain_avg_score"), "domain")
 
 
 def _selected(min_score: int, types: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pollhouse.functions import ColumnOrName, as_column
 
 _PLAIN_DECIMAL = r"\A\s*([+-]?\d+)\.\d*\s*\z"
-_SCIENTIFIC_DECIMAL = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)[eE][+-]?\d+\s*\z"
+_ANY_DECIMAL = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d+)?\s*\z"
 
 
 def whole_number(text: ColumnOrName, sql_type: str = "int") -> Column:
@@ -18,7 +18,7 @@ def whole_number(text: ColumnOrName, sql_type: str = "int") -> Column:
     return F.coalesce(
         as_column(text).try_cast(sql_type),
         F.regexp_extract(text, _PLAIN_DECIMAL, 1).try_cast(sql_type),
-        F.regexp_substr(text, F.lit(_SCIENTIFIC_DECIMAL)).try_cast("double").try_cast(sql_type),
+        F.regexp_substr(text, F.lit(_ANY_DECIMAL)).try_cast("double").try_cast(sql_type),
     )
 
 

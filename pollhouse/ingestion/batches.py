@@ -64,5 +64,7 @@ def load_batch_audited(
     except Exception as error:
         audit.log_load(warehouse, feed, started_at, error_message=describe_error(error))
         raise
-    audit.log_load(warehouse, feed, started_at, fetched=counts.batch_rows, inserted=counts.inserted, skipped=counts.skipped)
+    audit.log_load(
+        warehouse, feed, started_at, fetched=counts.batch_rows, inserted=counts.inserted, skipped=counts.skipped
+    )
     return counts

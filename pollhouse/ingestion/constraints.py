@@ -45,7 +45,8 @@ def row_rules(spec: TableSpec) -> list[Rule]:
         if field.required:
             rules.append(Rule(name, "not_null", f"{name} IS NULL", f"{name} is null"))
         if limit is not None:
-            rules.append(Rule(name, "too_long", f"nvl(length({name}), 0) > {limit}", f"{name} is over {limit} characters"))
+            too_long = f"nvl(length({name}), 0) > {limit}"
+            rules.append(Rule(name, "too_long", too_long, f"{name} is over {limit} characters"))
     return rules
 
 

@@ -7,12 +7,11 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pollhouse.functions import documents
 from pollhouse.ingestion import constraints, conversion, polls, validation
 from pollhouse.ingestion.batches import LoadCounts, load_batch, load_batch_audited
-from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED
+from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED, Feed
 from pollhouse.operators.checks import null_counts, repeated_values
 from pollhouse.operators.summaries import stack
 from pollhouse.schemas import (
@@ -27,6 +26,7 @@ from pollhouse.schemas import (
     STORY_ITEMS,
     STORY_RANKINGS,
     STORY_RECORDS,
+    TableSpec,
 )
 from pollhouse.session import run_together
 from pollhouse.sources.tables import read_table
@@ -91,7 +91,7 @@ def conform_raw_table(spark: SparkSession, data_dir: str, load_time: datetime =
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every not-null, length or uniqueness rule that a row of the two flat batches breaks."""
 
-    def check(feed, spec) -> DataFrame:
+    def check(feed: Feed, spec: TableSpec) -> DataFrame:
         batch, stored = read_table(spark, data_dir, spec), read_table(spark, data_dir, feed.table)
         return constraints.violations(batch, stored, feed.table)
 

@@ -54,11 +54,10 @@ def issues(judged: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _with_verdict(tested: DataFrame, feed: Feed) -> DataFrame:
-    def first_that_applies(no_id: str, repeated: str, defective: str) -> str:
-        return f"CASE WHEN {feed.lacks_id} THEN '{no_id}' WHEN repeated THEN '{repeated}' WHEN defective THEN '{defective}' END"
-
-    return tested.selectExpr(
-        "* EXCEPT (defective, repeated)",
-        f"nvl({first_that_applies('invalid', 'duplicate', 'invalid')}, 'valid') AS verdict",
-        f"{first_that_applies('missing_id', 'repeated_id', feed.defect_reason)} AS reason",
-    )
+    reason = f"""
+        CASE WHEN {feed.lacks_id} THEN 'missing_id'
+             WHEN repeated THEN 'repeated_id'
+             WHEN defective THEN '{feed.defect_reason}' END
+    """
+    verdict = "CASE WHEN reason IS NULL THEN 'valid' WHEN reason = 'repeated_id' THEN 'duplicate' ELSE 'invalid' END"
+    return tested.selectExpr("* EXCEPT (defective, repeated)", f"{reason} AS reason", f"{verdict} AS verdict")

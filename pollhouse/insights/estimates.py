@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,28 +59,32 @@ def score_quantiles(stories: DataFrame, percents: Sequence[int] = (50, 90, 99))
         stories.unpivot("story_type", ["score", "comment_count"], "measure", "value")
         .where("value IS NOT NULL")
         .groupBy("story_type", "measure")
-        .agg(F.expr("count(*) AS value_count"), F.percentile_approx("value", fractions, _RANK_ACCURACY).alias("estimates"))
+        .agg(
+            F.expr("count(*) AS value_count"),
+            F.percentile_approx("value", fractions, _RANK_ACCURACY).alias("estimates"),
+        )
         .select("*", F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percentile", "estimate"))
         .select("story_type", "measure", "percentile", "value_count", "estimate")
     )
 
 
-def heavy_hitters(rows: DataFrame, column: str, min_share: float = 0.005) -> DataFrame:
-    """Every ``name`` that makes up ``min_share`` of a column's non-null values, with its estimated count.
+def heavy_hitters(events: DataFrame, columns: Mapping[str, str], min_share: float = 0.005) -> DataFrame:
+    """For each ``kind: column``, every ``name`` that makes up ``min_share`` of the column's non-null values.
 
     None is missed. Names within twice the sketch's error below that share may be listed too.
     """
     threshold = min_share - 3.5 / _ITEMS_TRACKED
     if threshold * _ITEMS_TRACKED < 2:
         raise ValueError(f"a share of {min_share} is below what the sketch can resolve")
-    candidates = math.ceil(2 / threshold)
+    candidates = f"approx_top_k_estimate(sketch, {math.ceil(2 / threshold)})"
     return (
-        rows.where(f"{column} IS NOT NULL")
-        .selectExpr(column, f"spark_partition_id() div {_TASKS_PER_MERGE} AS task_group")
-        .groupBy("task_group")
-        .agg(F.expr("count(*) AS seen"), F.expr(f"approx_top_k_accumulate({column}, {_ITEMS_TRACKED}) AS sketch"))
-        .selectExpr("sum(seen) AS considered_events", f"approx_top_k_combine(sketch, {_ITEMS_TRACKED}) AS sketch")
-        .selectExpr("considered_events", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (name, estimated_events)")
+        events.unpivot([], [F.col(column).alias(kind) for kind, column in columns.items()], "kind", "name")
+        .where("name IS NOT NULL")
+        .withColumn("task_group", F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}"))
+        .groupBy("kind", "task_group")
+        .agg(F.expr("count(*) AS seen"), F.expr(f"approx_top_k_accumulate(name, {_ITEMS_TRACKED}) AS sketch"))
+        .groupBy("kind")
+        .agg(F.expr("sum(seen) AS seen"), F.expr(f"approx_top_k_combine(sketch, {_ITEMS_TRACKED}) AS sketch"))
+        .selectExpr("kind", f"inline({candidates}) AS (name, estimated_events)", "seen AS considered_events")
         .where(f"estimated_events >= {threshold}D * considered_events")
-        .select("name", "estimated_events", "considered_events")
     )

@@ -32,7 +32,7 @@ def run_reliability(runs: DataFrame) -> DataFrame:
 
 
 def ingestion_lag(events: DataFrame, target_seconds: int = 300) -> DataFrame:
-    """Per load day, how many events were loaded within the target, and the exact median, 95th percentile and worst lag."""
+    """Per load day, the events loaded within the target, and the exact median, 95th percentile and worst lag."""
     lags = events.where("created_at IS NOT NULL AND ingested_at IS NOT NULL").select(
         F.expr("to_date(ingested_at) AS load_day"), micros_between("created_at", "ingested_at").alias("lag")
     )

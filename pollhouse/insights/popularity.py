@@ -15,8 +15,8 @@ from pollhouse.functions.text import link_domain, words
 from pollhouse.functions.times import time_literal
 from pollhouse.models.marts import POPULAR_SCORE
 
-# Features are hashed into between 2**12 and 2**20 weights, more for more stories.
-_FEATURE_BITS = (12, 20)
+# Features are hashed into between 2**12 and 2**18 weights, more for more stories.
+_FEATURE_BITS = (12, 18)
 
 # The ridge penalty on the summed loss, so that it fades as stories accumulate.
 _PENALTY = 4.0

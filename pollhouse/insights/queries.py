@@ -11,7 +11,6 @@ from pollhouse.ingestion.polls import judged_stories
 from pollhouse.insights import estimates, health, network, popularity, segments, topics, trends
 from pollhouse.models import marts
 from pollhouse.models.queries import stg_github_events, stg_hn_stories, stg_ingestion_log
-from pollhouse.operators.summaries import stack
 from pollhouse.schemas import EVENTS, REPOS, STORIES, STORY_ITEMS, STORY_RANKINGS
 from pollhouse.sources.story_feed import ranked_ids
 from pollhouse.sources.tables import read_table
@@ -85,10 +84,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
     """The actors and repositories that dominate the event feed, with estimated counts."""
     events = read_table(spark, data_dir, EVENTS)
-    return stack(
-        estimates.heavy_hitters(events, column, min_share).selectExpr(f"'{kind}' AS kind", "*")
-        for kind, column in (("actor", "actor_login"), ("repo", "repo_name"))
-    )
+    return estimates.heavy_hitters(events, {"actor": "actor_login", "repo": "repo_name"}, min_share)
 
 
 def repo_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,9 +26,7 @@ def segment_actors(events: DataFrame, segments: int = 4, seed: int = 0) -> DataF
     They are laid out by content first, which makes the grouping the same on any cluster and for any file layout.
     """
     actors = _profiles(events)
-    profiles, size = checkpoint_measured(
-        actors.groupBy("profile").agg(F.expr("count(*) AS actors")), F.expr("count(*) AS profiles")
-    )
+    profiles, size = checkpoint_measured(actors.groupBy("profile").count(), profiles="count(*)")
     k = min(segments, size["profiles"])
     if k < 2:
         return actors.selectExpr("actor_login", "total_events", "0 AS segment")
@@ -37,7 +35,7 @@ def segment_actors(events: DataFrame, segments: int = 4, seed: int = 0) -> DataF
     laid_out = profiles.repartition(tasks, "profile").sortWithinPartitions("profile")
     model = _fit(laid_out.withColumn("features", array_to_vector("profile")), k, seed)
     assigned = model.transform(actors.withColumn("features", array_to_vector("profile")))
-    return assigned.select("actor_login", "total_events", "segment")
+    return assigned.selectExpr("actor_login", "total_events", "prediction AS segment")
 
 
 def _profiles(events: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def _fit(profiles: DataFrame, k: int, seed: int) -> KMeansModel:
     """A model that uses all ``k`` segments. A start that leaves one empty is replaced by random distinct profiles."""
     for attempt in range(_ATTEMPTS):
         start = "random" if attempt else "k-means||"
-        means = KMeans(k=k, seed=seed + attempt, initMode=start, maxIter=100, weightCol="actors", predictionCol="segment")
+        means = KMeans(k=k, seed=seed + attempt, initMode=start, maxIter=100, weightCol="count")
         model = means.fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == k:
             return model

@@ -3,7 +3,8 @@ WITH days AS $mart_combined_activity, pairs AS (
            stories.hn_stories, events.github_events
     FROM days AS stories
     JOIN days AS events
-        ON events.activity_date BETWEEN stories.activity_date - INTERVAL 3 DAY AND stories.activity_date + INTERVAL 3 DAY
+        ON events.activity_date >= stories.activity_date - INTERVAL 3 DAY
+        AND events.activity_date <= stories.activity_date + INTERVAL 3 DAY
 )
 SELECT lag_days::INT AS lag_days, count(hn_stories) AS day_pairs,
        CASE WHEN count(DISTINCT hn_stories) > 1 AND count(DISTINCT github_events) > 1

@@ -1,5 +1,6 @@
 WITH counts AS (
-    SELECT created_at::DATE AS event_day, repo_name, count(*) AS events, count(DISTINCT actor_login) AS unique_contributors
+    SELECT created_at::DATE AS event_day, repo_name, count(*) AS events,
+           count(DISTINCT actor_login) AS unique_contributors
     FROM github_events_raw
     WHERE created_at IS NOT NULL AND repo_name IS NOT NULL
     GROUP BY ALL

@@ -3,7 +3,8 @@ WITH lags AS (
     FROM github_events_raw
     WHERE created_at IS NOT NULL AND ingested_at IS NOT NULL
 ), placed AS (
-    SELECT *, row_number() OVER (PARTITION BY load_day ORDER BY lag) AS place, count(*) OVER (PARTITION BY load_day) AS n
+    SELECT *, row_number() OVER (PARTITION BY load_day ORDER BY lag) AS place,
+           count(*) OVER (PARTITION BY load_day) AS n
     FROM lags
 )
 SELECT load_day, count(*) AS events, count(*) FILTER (lag <= 300) AS on_time,

@@ -3,7 +3,9 @@ WITH paths AS (
     FROM hn_stories_raw
     WHERE time_posted IS NOT NULL AND starts_with(url, 'https://code.example/')
 ), links AS (
-    SELECT hn_id, pieces[4] || '/' || pieces[5] AS repo_name, time_posted FROM paths WHERE pieces[4] <> '' AND pieces[5] <> ''
+    SELECT hn_id, pieces[4] || '/' || pieces[5] AS repo_name, time_posted
+    FROM paths
+    WHERE pieces[4] <> '' AND pieces[5] <> ''
 )
 SELECT hn_id, repo_name, time_posted,
        count(*) FILTER (created_at >= time_posted - INTERVAL 24 HOUR AND created_at < time_posted) AS events_before,

@@ -14,6 +14,7 @@ from pollhouse.operators.summaries import stack
 from pollhouse.operators.topk import top_k_per_group
 from pollhouse.operators.versions import collapse_into_versions
 from pollhouse.sources.repositories import current_repos
+from pollhouse.storage.scratch import checkpoint
 
 # A repository's timeline is summed in stretches of 2**28 microseconds, about four and a half minutes.
 _TIMELINE_BLOCK_BITS = 28
@@ -54,8 +55,8 @@ def daily_leaderboards(events: DataFrame, k: int = 20) -> DataFrame:
         .agg(F.expr("count(*) AS events"), F.expr("count(DISTINCT actor_login) AS unique_contributors"))
     )
     # A repository has one row per day here, so the calendar bounds this window.
-    day_before = "sum(events) OVER (PARTITION BY repo_name ORDER BY event_day RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
-    compared = counts.withColumn("previous_day_events", F.expr(f"nvl({day_before}, 0)"))
+    day_before = "PARTITION BY repo_name ORDER BY event_day RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    compared = counts.withColumn("previous_day_events", F.expr(f"nvl(sum(events) OVER ({day_before}), 0)"))
     leaders = top_k_per_group(compared, ["event_day"], k, F.desc("events"), "repo_name")
     return leaders.select("event_day", "position", "repo_name", "events", "unique_contributors", "previous_day_events")
 
@@ -63,7 +64,7 @@ def daily_leaderboards(events: DataFrame, k: int = 20) -> DataFrame:
 def language_activity(events: DataFrame, repos: DataFrame) -> DataFrame:
     """Events, actors and repositories per day and programming language; an unknown language is a group."""
     dated = _dated(events).select("event_day", "created_at", "repo_name", "actor_login")
-    known = current_repos(repos.select("repo_name", "repo_id", "updated_at", "language")).select("repo_name", "language")
+    known = current_repos(repos.select("repo_name", "repo_id", "updated_at", "language")).drop("repo_id", "updated_at")
     languages = Lookup(dated.groupBy("repo_name").count().join(known, "repo_name", "left"), "repo_name", "count")
     return (
         languages.attach(dated, "language", spread_by="struct(created_at, actor_login)")
@@ -96,7 +97,8 @@ def story_lift(stories: DataFrame, events: DataFrame, site: str) -> DataFrame:
     )
     block = F.shiftright(micros_between(time_literal(EPOCH), "moment"), _TIMELINE_BLOCK_BITS)
     # Ordering by the count puts a probe ahead of the events at the same moment.
-    timeline = totals_before(stack([probes, ticks]), ["repo_name"], ["moment", "events"], block, {"so_far": "events"})
+    order = ["moment", "events"]
+    timeline = totals_before(checkpoint(stack([probes, ticks])), ["repo_name"], order, block, {"so_far": "events"})
     start, posted, end = (f"max(so_far) FILTER (WHERE probe = {probe})" for probe in (-1, 0, 1))
     return (
         timeline.where("probe IS NOT NULL")
@@ -106,7 +108,7 @@ def story_lift(stories: DataFrame, events: DataFrame, site: str) -> DataFrame:
 
 
 def lagged_correlation(daily_activity: DataFrame, max_lag: int = 3) -> DataFrame:
-    """How each day's stories correlate with the events ``lag_days`` later, for every lag up to ``max_lag`` either way."""
+    """How each day's stories correlate with the events ``lag_days`` later, for lags up to ``max_lag`` either way."""
     lags = daily_activity.sparkSession.range(-max_lag, max_lag + 1, numPartitions=1).selectExpr("int(id) AS lag_days")
     pairs = (
         daily_activity.selectExpr("*", f"explode(sequence({-max_lag}, {max_lag})) AS lag_days")
@@ -116,7 +118,10 @@ def lagged_correlation(daily_activity: DataFrame, max_lag: int = 3) -> DataFrame
     return (
         stack([pairs, lags])
         .groupBy("lag_days")
-        .agg(F.expr("count(activity_date) AS day_pairs"), correlation("hn_stories", "github_events").alias("correlation"))
+        .agg(
+            F.expr("count(activity_date) AS day_pairs"),
+            correlation("hn_stories", "github_events").alias("correlation"),
+        )
     )
 
 

@@ -13,9 +13,8 @@ from __future__ import annotations
 from itertools import count
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pollhouse.operators.contraction import contract
+from pollhouse.operators.contraction import local_roots
 from pollhouse.operators.lookup import Lookup
 from pollhouse.storage.scratch import checkpoint, checkpoint_measured
 
@@ -27,7 +26,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for seed in count():
-        merges, found = checkpoint_measured(_merges(edges, seed), F.expr("count_if(root <> component) AS links"))
+        merges, found = checkpoint_measured(_merges(edges, seed), links="count_if(root <> component)")
         levels.append(merges.where("is_first").select("node", "component"))
         if not found["links"]:
             break
@@ -46,13 +45,16 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         "src", "dst", f"xxhash64({seed}, src) AS src_priority", f"xxhash64({seed}, dst) AS dst_priority"
     )
     # A task's roots depend on the order of its edges, so they are saved rather than recomputed after a failure.
-    roots = checkpoint(prioritised.mapInArrow(contract, "node string, root string"))
+    roots = checkpoint(prioritised.mapInArrow(local_roots, "node string, root string"))
     by_priority = f"OVER (PARTITION BY node ORDER BY xxhash64({seed}, root), root)"
-    return roots.selectExpr("*", f"first(root) {by_priority} AS component", f"row_number() {by_priority} = 1 AS is_first")
+    return roots.selectExpr(
+        "*", f"first(root) {by_priority} AS component", f"row_number() {by_priority} = 1 AS is_first"
+    )
 
 
 def _follow(level: DataFrame, later: DataFrame) -> DataFrame:
     """Replace each component of one pass by the one that later passes merged it into."""
     merged_into = later.selectExpr("node AS component", "component AS merged_into")
     lookup = Lookup(level.groupBy("component").count().join(merged_into, "component", "left"), "component", "count")
-    return lookup.attach(level, "merged_into", spread_by="node").selectExpr("node", "nvl(merged_into, component) AS component")
+    followed = lookup.attach(level, "merged_into", spread_by="node")
+    return followed.selectExpr("node", "nvl(merged_into, component) AS component")

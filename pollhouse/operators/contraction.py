@@ -17,7 +17,7 @@ BATCHES_AT_ONCE = 200
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each ``node`` of the edges its ``root``: the node of lowest priority that these edges connect it to.
 
     An edge has ``src``, ``dst``, ``src_priority`` and ``dst_priority``.

@@ -20,6 +20,7 @@ def totals_before(
 
     ``block`` cuts the order into stretches: it must never fall as the order rises. Rows are summed within
     their block, and only the block sums meet in a window over the key. Keys and blocks must not be null.
+    The rows are read twice, so checkpoint them first if they are costly.
     """
 
     def earlier(column: str, partition: Sequence[str], ordering: Sequence[str]) -> Column:
@@ -57,6 +58,5 @@ def with_descending_ranks(rows: DataFrame, ranks: Mapping[str, str], spread_by:
     weight = " + ".join(row_counts.values())
     lookup = Lookup(ahead.selectExpr("place", f"{weight} AS weight", *ranks), "place", "weight")
     for name, place in places.items():
-        placed = rows.withColumn("_place", F.expr(place))
-        rows = lookup.attach(placed, f"{name} + 1 AS {name}", on="_place", spread_by=spread_by).drop("_place")
+        rows = lookup.attach(rows, f"{name} + 1 AS {name}", on=place, spread_by=spread_by)
     return rows

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,20 @@ def flag_repeats(rows: DataFrame, keys: Sequence[str], seq: str, flag: str) -> D
     return rows.join(firsts, seq, "left").fillna({flag: True})
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop most repeated rows where they lie, without a shuffle or state. Every distinct row stays.
+
+    In a stream, ``dropDuplicates`` sends all copies of a row to one task. This gives it the partial aggregation
+    that it has in a batch.
+    """
+
+    def distinct_within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_within, rows.schema.toNullable())
+
+
 def _keep(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[[Column, Column], Column]
 ) -> DataFrame:

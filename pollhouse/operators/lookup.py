@@ -6,7 +6,7 @@ is the shape of every such join. :class:`Lookup` measures that side and picks th
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.storage.scratch import checkpoint_measured
@@ -15,77 +15,74 @@ from pollhouse.storage.scratch import checkpoint_measured
 _HOT_SHARE = 0.25
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def total_bytes(rows: DataFrame) -> Column:
-    """Aggregate: the uncompressed size of a frame of flat columns."""
-    widths = [f"nvl(octet_length({name}), 0)" for name, sql_type in rows.dtypes if sql_type == "string"]
-    return F.expr(f"nvl(sum({' + '.join([str(8 * (len(rows.columns) + 1)), *widths])}), 0)")
-
-
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Compute and measure the rows now, and mark them for broadcast if they are within the session's threshold.
-
-    Larger ones are joined by a plain shuffle of both sides, whose hot partitions adaptive execution does split.
-    """
-    saved, size = checkpoint_measured(rows, total_bytes(rows).alias("bytes"))
-    return saved.hint("broadcast" if size["bytes"] <= broadcast_limit(rows.sparkSession) else "merge")
-
-
-def salt_count(spark: SparkSession, weight: str, total_rows: int) -> Column:
-    """Into how many parts to split a key that has ``weight`` of ``total_rows`` rows.
-
-    Fewer than ``partitions / _HOT_SHARE`` keys can get more than one, however large the data is.
-    """
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_salt = int(total_rows * _HOT_SHARE / partitions) + 1
-    return F.expr(f"int(({weight} - 1) div {rows_per_salt} + 1)")
-
-
-def salt_rows(rows: DataFrame, on: str, per_key: DataFrame, key: str, salts: Column, spread_by: str) -> DataFrame:
-    """Add ``salt``: 0 for most rows, and a hash of ``spread_by`` for those of a key with several ``salts``."""
-    hot = per_key.select(F.col(key).alias("_hot_key"), salts.alias("_salts")).where("_salts > 1")
-    marked = rows.join(F.broadcast(hot), F.expr(f"{on} <=> _hot_key"), "left")
-    return marked.withColumn("salt", F.expr(f"nvl(pmod(hash({spread_by}), _salts), 0)")).drop("_hot_key", "_salts")
-
-
-def repeat_per_salt(per_key: DataFrame, salts: Column) -> DataFrame:
-    """Repeat each key's row once for every ``salt`` that :func:`salt_rows` can give its rows."""
-    return per_key.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-
-
 class Lookup:
     """One row per ``key``, computed and measured on construction.
 
     The column ``weight`` says how many of the rows to be joined have that key. A lookup within the session's
     broadcast threshold is broadcast, and the rows are not shuffled at all. A larger one is joined by key
     and salt, with only the hot keys salted.
+
+    Attributes:
+        rows: The saved rows of the lookup.
+        size: How many there are.
     """
 
     def __init__(self, per_key: DataFrame, key: str, weight: str) -> None:
         spark = per_key.sparkSession
-        self._key = key
-        self._rows, size = checkpoint_measured(
-            per_key, total_bytes(per_key).alias("bytes"), F.expr(f"nvl(sum({weight}), 0) AS weight")
+        self.rows, totals = checkpoint_measured(
+            per_key, size="count(*)", weight=f"nvl(sum({weight}), 0)", bytes=_total_bytes(per_key)
         )
-        self._fits_broadcast = size["bytes"] <= broadcast_limit(spark)
-        self._salts = salt_count(spark, weight, size["weight"])
+        self.size = totals["size"]
+        self._key, self._weight = key, weight
+        self._fits_broadcast = totals["bytes"] <= _broadcast_limit(spark)
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self._rows_per_salt = int(totals["weight"] * _HOT_SHARE / partitions) + 1
+
+    def salts(self, weight: str) -> str:
+        """SQL for the number of parts that a key with ``weight`` rows is split into.
+
+        Fewer than ``partitions / _HOT_SHARE`` keys can have more than one, however large the data is.
+        """
+        return f"int(({weight} - 1) div {self._rows_per_salt} + 1)"
 
     def attach(self, rows: DataFrame, *columns: str, spread_by: str, on: str | None = None) -> DataFrame:
         """Add ``columns``, SQL expressions over the lookup, to the rows whose ``on`` equals its key.
 
-        Null matches null, and the lookup must hold every key of ``rows``. ``spread_by`` is a column of
-        ``rows`` with many values per key, such as their id.
+        Null matches null, and the lookup must hold every key of ``rows``. ``spread_by`` is SQL over ``rows``
+        with many values per key, such as their id.
         """
         on = on or self._key
-        same_key = f"{on} <=> _key"
+        key = f"{self._key} AS _key"
         if self._fits_broadcast:
-            figures = self._rows.selectExpr(f"{self._key} AS _key", *columns)
-            return rows.join(F.broadcast(figures), F.expr(same_key)).drop("_key")
+            return rows.join(F.broadcast(self.rows.selectExpr(key, *columns)), F.expr(f"{on} <=> _key")).drop("_key")
+
+        salts = self.salts(self._weight)
+        hot_keys = self.rows.selectExpr(key, f"{salts} AS _salts").where("_salts > 1")
+        salted = (
+            rows.join(F.broadcast(hot_keys), F.expr(f"{on} <=> _key"), "left")
+            .withColumn("_row_salt", F.expr(f"nvl(pmod(hash({spread_by}), _salts), 0)"))
+            .drop("_key", "_salts")
+        )
+        repeated = self.rows.selectExpr(key, f"explode(sequence(0, {salts} - 1)) AS _salt", *columns).hint("merge")
+        return salted.join(repeated, F.expr(f"{on} <=> _key AND _row_salt = _salt")).drop("_key", "_salt", "_row_salt")
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and measure the rows now, and mark them for broadcast if they are within the session's threshold.
+
+    Larger ones are joined by a plain shuffle of both sides, whose hot partitions adaptive execution does split.
+    """
+    saved, totals = checkpoint_measured(rows, bytes=_total_bytes(rows))
+    return saved.hint("broadcast" if totals["bytes"] <= _broadcast_limit(rows.sparkSession) else "merge")
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
 
-        figures = repeat_per_salt(self._rows, self._salts).selectExpr(f"{self._key} AS _key", "salt AS _salt", *columns)
-        salted = salt_rows(rows, on, self._rows, self._key, self._salts, spread_by)
-        return salted.join(figures.hint("merge"), F.expr(f"{same_key} AND salt = _salt")).drop("_key", "_salt", "salt")
+def _total_bytes(rows: DataFrame) -> str:
+    """An SQL aggregate for the uncompressed size of a frame of flat columns."""
+    fixed = str(8 * (len(rows.columns) + 1))
+    texts = (f"nvl(octet_length({name}), 0)" for name, sql_type in rows.dtypes if sql_type == "string")
+    return f"nvl(sum({' + '.join([fixed, *texts])}), 0)"

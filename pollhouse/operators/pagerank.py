@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.operators.lookup import repeat_per_salt, salt_count, salt_rows
-from pollhouse.storage.scratch import checkpoint, checkpoint_measured, staged
+from pollhouse.operators.lookup import Lookup
+from pollhouse.session import run_together
+from pollhouse.storage.scratch import checkpoint, staged
 
 # Iterations between checkpoints. They share one shuffle of the edges, and are redone together after a failure.
 _ITERATIONS_PER_PLAN = 10
@@ -16,31 +19,39 @@ def bipartite_pagerank(pairs: DataFrame, ranked: str, other: str, iterations: in
     """The ``degree`` and ``rank`` of every node in the column ``ranked`` after a fixed number of iterations.
 
     Each distinct pair of non-null ``ranked`` and ``other`` is an edge. The ranks of both sides add up to 1.
+
     A side's ranks depend only on the other side's one iteration earlier, so each iteration computes one side.
-    A hub's edges are salted, and its rank is sent to each part.
+    Names are swapped for numbers meanwhile. A hub's edges are salted, and its rank is sent to each part.
     """
     edges = checkpoint(pairs.select(ranked, other).dropna().distinct())
-    degrees, size = checkpoint_measured(
-        edges.unpivot([], [ranked, other], "side", "node").groupBy("side", "node").agg(F.expr("count(*) AS degree")),
-        F.expr("greatest(count(*), 1) AS nodes"),
-        F.expr("nvl(sum(degree), 0) div 2 AS edges"),
-    )
-    salts = salt_count(pairs.sparkSession, "degree", size["edges"])
-    for side, opposite in ((ranked, other), (other, ranked)):
-        salted = salt_rows(edges, side, degrees.where(f"side = '{side}'"), "node", salts, spread_by=opposite)
-        edges = salted.withColumnRenamed("salt", f"{side}_salt")
-
-    senders, receivers = (other, ranked) if iterations % 2 else (ranked, other)
-    ranks = degrees.where(f"side = '{senders}'").selectExpr("node", "degree", f"1D / {size['nodes']} AS rank")
-    new_rank = F.expr(f"(1D - {damping}D) / {size['nodes']} + {damping}D * sum(share) AS rank")
-    with staged(edges) as salted_edges:
-        for iteration in range(1, iterations + 1):
-            shares = repeat_per_salt(ranks, salts).selectExpr(
-                f"node AS {senders}", f"salt AS {senders}_salt", "rank / degree AS share"
-            )
-            received = salted_edges.join(shares, [senders, f"{senders}_salt"]).groupBy(F.expr(f"{receivers} AS node"))
-            ranks = received.agg(F.expr("count(*) AS degree"), new_rank)
-            if iteration % _ITERATIONS_PER_PLAN == 0 or iteration == iterations:
+    sides = (ranked, other)
+    nodes = dict(zip(sides, run_together(pairs.sparkSession, *(partial(_nodes, edges, side) for side in sides))))
+    node_count = max(nodes[ranked].size + nodes[other].size, 1)
+
+    for side, opposite in (sides, sides[::-1]):
+        columns = (f"id AS {side}_id", f"{nodes[side].salts('degree')} AS salts")
+        edges = nodes[side].attach(edges, *columns, spread_by=opposite)
+        edges = edges.withColumn(f"{side}_salt", F.pmod(F.hash(opposite), "salts")).drop("salts")
+
+    senders, receivers = sides[::-1] if iterations % 2 else sides
+    ranks = nodes[senders].rows.selectExpr("id", "degree", f"1D / {node_count} AS rank")
+    new_rank = F.expr(f"(1D - {damping}D) / {node_count} + {damping}D * sum(share) AS rank")
+    with staged(edges.drop(*sides)) as numbered_edges:
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_PLAN == 0:
                 ranks = checkpoint(ranks)
+            shares = ranks.selectExpr(
+                f"id AS {senders}_id",
+                f"explode(sequence(0, {nodes[senders].salts('degree')} - 1)) AS {senders}_salt",
+                "rank / degree AS share",
+            )
+            received = numbered_edges.join(shares, [f"{senders}_id", f"{senders}_salt"])
+            ranks = received.groupBy(F.expr(f"{receivers}_id AS id")).agg(F.expr("count(*) AS degree"), new_rank)
             senders, receivers = receivers, senders
-    return ranks.withColumnRenamed("node", ranked)
+        return checkpoint(nodes[ranked].rows.join(ranks.drop("degree"), "id").drop("id"))
+
+
+def _nodes(edges: DataFrame, side: str) -> Lookup:
+    """The ``degree`` and a unique ``id`` of each node of one side. Being saved, the ids never change."""
+    degrees = edges.groupBy(side).agg(F.expr("count(*) AS degree"))
+    return Lookup(degrees.withColumn("id", F.monotonically_increasing_id()), side, "degree")

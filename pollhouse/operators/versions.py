@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollhouse.storage.scratch import checkpoint
+
 
 def collapse_into_versions(
     observations: DataFrame, key: str, order: str, time: str, values: Sequence[str], block_bits: int = 16
@@ -17,12 +19,12 @@ def collapse_into_versions(
     ``from_ORDER`` and its time as ``valid_from``, and the next version's time as ``valid_to``.
 
     ``order`` is an integer that is unique within a key, and ``time`` is never null. A key may be observed any
-    number of times, so changes are found within blocks of ``2 ** block_bits`` order values. Only one summary row
-    per block passes through a window over the key, which numbers the versions across the seams.
+    number of times, so changes are found within blocks of ``2 ** block_bits`` order values. Only the first and
+    last row of each block reach a window over the key, which numbers the versions across the seams.
     """
     in_block = f"OVER (PARTITION BY {key}, block ORDER BY {order})"
     across_blocks = f"OVER (PARTITION BY {key} ORDER BY block)"
-    steps = (
+    steps = checkpoint(
         observations.selectExpr(
             key, order, time, f"struct({', '.join(values)}) AS state", f"shiftright({order}, {block_bits}) AS block"
         )
@@ -30,7 +32,8 @@ def collapse_into_versions(
         .selectExpr("*", f"count_if(changed) {in_block} AS changes")
     )
     seams = (
-        steps.groupBy(key, "block")
+        steps.where("changed IS NULL OR next_time IS NULL")
+        .groupBy(key, "block")
         .agg(
             F.expr(f"min_by(state, {order}) AS first_state"),
             F.expr(f"max_by(state, {order}) AS last_state"),

@@ -42,6 +42,7 @@ def ingest_feeds(
         rankings, items = read_table(spark, landing_dir, STORY_RANKINGS), read_table(spark, landing_dir, STORY_ITEMS)
         return load_story_polls(warehouse, rankings, items, story_limit, load_time)
 
+    warehouse.create_tables()
     event_failures, story_failures = run_together(
         spark,
         lambda: _failures_of(warehouse, EVENT_FEED, events),

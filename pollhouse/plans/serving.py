@@ -42,6 +42,7 @@ def run_sql(warehouse: Warehouse, statement: str, parameters: Mapping[str, Any]
         if re.search(rf"\b{name}\b", statement, re.IGNORECASE):
             serve(warehouse, name).rows.createOrReplaceTempView(name)
     values = {
-        name: time_literal(value) if isinstance(value, datetime) else value for name, value in (parameters or {}).items()
+        name: time_literal(value) if isinstance(value, datetime) else value
+        for name, value in (parameters or {}).items()
     }
     return warehouse.spark.sql(statement, values)

@@ -24,7 +24,10 @@ WITH tested AS (
 ), findings AS (
     SELECT table_name, column_name, 'not_null' AS check_name, 1 AS finding FROM tested WHERE value IS NULL
     UNION ALL
-    SELECT table_name, column_name, 'unique', 1 FROM tested GROUP BY table_name, column_name, value HAVING count(value) > 1
+    SELECT table_name, column_name, 'unique', 1
+    FROM tested
+    GROUP BY table_name, column_name, value
+    HAVING count(value) > 1
 ), declared (table_name, not_null, is_unique) AS (
     VALUES ('github_events_raw', ['event_id', 'event_type'], ['event_id']),
            ('hn_stories_raw', ['hn_id', 'title'], ['hn_id']),

@@ -7,7 +7,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from pollhouse.models.catalog import MODELS, compute, mart_table
+from pollhouse.models.catalog import MODELS, STORED, mart_table
 from pollhouse.operators.summaries import stack
 from pollhouse.plans.outcome import Outcome
 from pollhouse.session import describe_error
@@ -21,12 +21,17 @@ def publish_models(warehouse: Warehouse) -> Outcome:
     those that depend on it; the others are still rebuilt. The report has ``model``, ``layer``, ``kind`` and
     the ``row_count`` of what was published, and is only computed when it is read.
     """
+    # Reading each table once gives all models the same rows, even while a load is running.
+    needed = {source for model in MODELS.values() for source in model.inputs}
+    stored = {name: warehouse.read(spec) for name, spec in STORED.items() if name in needed}
     builds: dict[str, Future[DataFrame]] = {}
 
+    def published(name: str) -> DataFrame:
+        return builds[name].result() if name in MODELS else stored[name]
+
     def publish(name: str) -> DataFrame:
         model = MODELS[name]
-        inputs = (builds[source].result() if source in MODELS else compute(warehouse, source) for source in model.inputs)
-        rows = model.build(*inputs)
+        rows = model.build(*map(published, model.inputs))
         if model.kind == "table":
             rows = mart_table(warehouse, name).replace(rows)
         rows.createOrReplaceTempView(name)

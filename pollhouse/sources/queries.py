@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +11,6 @@ from pollhouse.sources import event_feed, repositories, story_feed
 from pollhouse.sources.relational import Database
 from pollhouse.sources.tables import read_table
 
-JDBC_URL_SETTING = "spark.pollhouse.jdbc.url"
-
 
 def scan_event_pages(spark: SparkSession, data_dir: str, max_pages: int = event_feed.DEFAULT_PAGES) -> DataFrame:
     """Each poll's events as they were sent, up to its first unusable page and with each id once."""
@@ -64,17 +59,8 @@ def trending_repos(spark: SparkSession, data_dir: str, languages: tuple[str, ...
 def relational_table_io(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Export the story table to a relational database and return what is read back from there.
 
-    The database is ``url``, else the session's ``spark.pollhouse.jdbc.url``, else an embedded trial database.
+    The database is ``url``, else the one that the session's settings name, else an embedded one for a trial.
     """
-    database = Database(spark, url or spark.conf.get(JDBC_URL_SETTING, None) or trial_database_url(spark, data_dir))
+    database = Database(spark, url) if url else Database.configured(spark) or Database.embedded(spark, data_dir)
     database.write(read_table(spark, data_dir, STORIES), STORIES.name)
     return database.read(STORIES.name, split_by="hn_id")
-
-
-def trial_database_url(spark: SparkSession, label: str) -> str:
-    """An in-memory database inside the session's own process, one per ``label``. No other process can see it."""
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"executors cannot see an embedded database; set {JDBC_URL_SETTING} to a shared one")
-    # Without this, the database leaves a log file in the working directory.
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
-    return f"jdbc:derby:memory:trial_{hashlib.sha256(str(label).encode()).hexdigest()[:16]};create=true"

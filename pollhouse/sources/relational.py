@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -12,6 +14,9 @@ logger = logging.getLogger(__name__)
 
 WRITE_ATTEMPTS = 3
 
+# Session settings with this prefix name a database: its url, and any other JDBC option such as user and password.
+SETTINGS_PREFIX = "spark.pollhouse.jdbc."
+
 
 @dataclass(frozen=True)
 class Database:
@@ -27,6 +32,25 @@ class Database:
     connections: int = 8
     rows_per_trip: int = 5000
 
+    @classmethod
+    def configured(cls, spark: SparkSession) -> Database | None:
+        """The database that the session's ``spark.pollhouse.jdbc.*`` settings name, if they name one."""
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        return cls(spark, options.pop("url"), options) if "url" in options else None
+
+    @classmethod
+    def embedded(cls, spark: SparkSession, label: str) -> Database:
+        """An in-memory database for trials, one per ``label``. Only the session's own process can see it."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"executors cannot see an embedded database; name a shared one in {SETTINGS_PREFIX}url")
+        # Without this, the database leaves a log file in the working directory.
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", os.devnull)
+        return cls(spark, f"jdbc:derby:memory:trial_{hashlib.sha256(str(label).encode()).hexdigest()[:16]};create=true")
+
     def write(self, rows: DataFrame, table: str) -> None:
         """Replace ``table`` with the rows.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollhouse.schemas import TableSpec
-from pollhouse.storage.files import escape_glob
+from pollhouse.storage.files import escape_glob, stream_pattern
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -23,6 +23,4 @@ def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_
     reader = spark.readStream.schema(spec.ddl())
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # As a pattern, the path may also be a single file or not exist yet.
-    folder, name = table_path(data_dir, spec).rsplit("/", 1)
-    return reader.parquet(f"{escape_glob(folder)}/{{{name}}}")
+    return reader.parquet(stream_pattern(table_path(data_dir, spec)))

@@ -20,11 +20,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, location = locate(spark, path)
+    if not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly ``path``. Spark's readers take every path as a pattern."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def stream_pattern(path: str) -> str:
+    """``path`` as a stream must be given it for it to be a single file, or not to exist yet."""
+    folder, slash, name = escape_glob(path).rpartition("/")
+    return f"{folder}{slash}{{{name}}}"
+
+
 def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
     """The sorted names of the folders directly below ``parent`` that hold a file called ``file_name``."""
     file_system, pattern = locate(spark, f"{escape_glob(parent)}/*/{file_name}")

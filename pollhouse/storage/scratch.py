@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,7 +10,8 @@ from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pollhouse.storage import files
 
@@ -47,11 +49,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def checkpoint_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, Row]:
-    """As :func:`checkpoint`, also giving the values of some aggregates over the rows."""
-    # An Observation would save the second job, but in Spark 4.1 it breaks MLlib models for the whole session.
-    saved = checkpoint(rows)
-    return saved, saved.agg(*aggregates).first()
+def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, int]]:
+    """As :func:`checkpoint`, also giving the values of some SQL aggregates, taken in the same pass."""
+    # An Observation object would do the same, but in Spark 4.1 it breaks MLlib models for the whole session.
+    observed = rows.observe("totals", *(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
+    saved = checkpoint(observed)
+    return saved, json.loads(observed._jdf.queryExecution().observedMetrics().apply("totals").json())
 
 
 @contextmanager

@@ -11,6 +11,7 @@ Nothing is changed in place or removed. One process writes to a table at a time.
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 from collections.abc import Sequence
@@ -27,6 +28,7 @@ FULL, APPEND, UPSERT = "full", "append", "upsert"
 # Readers join pending upserts to the rest of the table, so after this many the table is written anew.
 MAX_PENDING_UPSERTS = 32
 
+_FOLDER_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{FULL}|{APPEND}|{UPSERT})-\w+")
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _NUMBER = "_write_number"
@@ -93,6 +95,12 @@ class ParquetTable:
             kept, revised = kept.withColumn(flag_upserts, F.lit(False)), revised.withColumn(flag_upserts, F.lit(True))
         return kept.union(revised)
 
+    def stream(self) -> DataFrame:
+        """The seed and all appended rows as a stream, for a table with a declared schema that only grows."""
+        reader = self.spark.readStream.schema(self._schema)
+        appended = reader.parquet(f"{files.escape_glob(self.path)}/[0-9]*-{APPEND}-*")
+        return appended.union(reader.parquet(files.stream_pattern(self._seed))) if self._seed else appended
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back. They may be computed from the table."""
         return self._write(FULL, rows)
@@ -124,8 +132,8 @@ class ParquetTable:
     def _writes(self) -> list[_Write]:
         writes = [_Write(0, FULL, self._seed)] if self._seed else []
         for name in files.folders_holding(self.spark, self.path, _MARKER):
-            number, kind, _ = name.split("-")
-            writes.append(_Write(int(number), kind, f"{self.path}/{name}"))
+            if parts := _FOLDER_NAME.fullmatch(name):
+                writes.append(_Write(int(parts["number"]), parts["kind"], f"{self.path}/{name}"))
         return writes
 
     def _live_writes(self) -> list[_Write]:
@@ -147,7 +155,12 @@ class ParquetTable:
             rows = rows.to(self._schema)
         with self._lock:
             number = max((write.number for write in self._writes()), default=0) + 1
-            path = f"{self.path}/{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+            name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
+            path = f"{self.path}/{name}"
+            # Streams do not wait for the marker, so an append stays out of their sight until it is complete.
+            written_to = f"{self.path}/_{name}" if kind == APPEND else path
             numbered = rows.withColumn(_NUMBER, F.expr(f"{number}L")) if kind == UPSERT else rows
-            numbered.write.option(_WRITE_MARKER, "true").parquet(path)
+            numbered.write.option(_WRITE_MARKER, "true").parquet(written_to)
+            if written_to != path:
+                files.rename(self.spark, written_to, path)
         return self._scan([path], rows.schema)

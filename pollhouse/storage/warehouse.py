@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pollhouse.schemas import STORED_TABLES, TableSpec
 from pollhouse.session import run_together
 from pollhouse.sources.tables import table_path
-from pollhouse.storage import scratch
+from pollhouse.storage import files, scratch
 from pollhouse.storage.table import ParquetTable
 
 
@@ -23,6 +23,12 @@ class Warehouse:
         self._seeds = dict(seeds or {})
         self._tables: dict[str, ParquetTable] = {}
 
+    @classmethod
+    def seeded(cls, spark: SparkSession, root: str, data_dir: str) -> Warehouse:
+        """The warehouse at ``root`` on top of whichever stored tables ``data_dir`` has."""
+        paths = {spec.name: table_path(data_dir, spec) for spec in STORED_TABLES}
+        return cls(spark, root, {name: path for name, path in paths.items() if files.exists(spark, path)})
+
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
         """A new warehouse in the shared scratch folder that starts as a copy of some tables of ``data_dir``.

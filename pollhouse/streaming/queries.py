@@ -17,7 +17,8 @@ from pollhouse.streaming import loads, summaries
 def stream_ingest_events(spark: SparkSession, data_dir: str, load_time: datetime = TRIAL_LOAD_TIME) -> DataFrame:
     """The event table after the saved pages have been loaded as a stream."""
     warehouse = Warehouse.copy_of(spark, data_dir, EVENTS)
-    return loads.stream_event_polls(warehouse, stream_table(spark, data_dir, EVENT_PAGES), load_time=load_time).drained()
+    pages = stream_table(spark, data_dir, EVENT_PAGES)
+    return loads.stream_event_polls(warehouse, pages, load_time=load_time).drained()
 
 
 def stream_merge_stories(spark: SparkSession, data_dir: str, load_time: datetime = TRIAL_LOAD_TIME) -> DataFrame:

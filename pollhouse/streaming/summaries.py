@@ -13,7 +13,7 @@ from pollhouse.ingestion.feeds import EVENT_FEED
 from pollhouse.models.intermediate import attributed_events, with_name_parts
 from pollhouse.models.marts import LEADERBOARD_SIZE
 from pollhouse.models.staging import staged_events
-from pollhouse.operators.dedup import keep_last
+from pollhouse.operators.dedup import keep_last, thin_out_copies
 from pollhouse.operators.summaries import most_frequent, stack
 from pollhouse.storage.warehouse import Warehouse
 from pollhouse.streaming.runner import RunningStream, start_stream
@@ -75,22 +75,24 @@ def stream_timeline(warehouse: Warehouse, records: DataFrame, interval: str | No
     )
 
     def add(changed: DataFrame, batch_id: int) -> None:
-        arrivals = changed.where("is_new AND created_at IS NOT NULL").select(hour_start("created_at").alias("hour_start"))
+        new_events = changed.where("is_new AND created_at IS NOT NULL")
+        hours = stack([new_events.select(hour_start("created_at").alias("hour_start")), table.read()])
         added = f"if(max(batch_id) >= {batch_id}, 0, count_if(batch_id IS NULL))"
         totals = F.expr(f"nvl(max(events), 0) + {added} AS events")
-        table.replace(stack([arrivals, table.read()]).groupBy("hour_start").agg(totals, F.expr(f"{batch_id}L AS batch_id")))
+        table.replace(hours.groupBy("hour_start").agg(totals, F.expr(f"{batch_id}L AS batch_id")))
 
     return RunningStream(start_stream(warehouse, name, sightings, add, interval), lambda: table.read().drop("batch_id"))
 
 
 def _running_counts(rows: DataFrame, keys: Sequence[str], distinct: Mapping[str, str], *more: Column) -> DataFrame:
-    """Per key, ``total_events`` and, for each ``name: column`` in ``distinct``, that text column's exact distinct count.
+    """Per key, ``total_events`` and, for each ``name: column`` in ``distinct``, that column's exact distinct count.
 
     Streams cannot count distinct values, and a set per key would grow without bound for a busy one. Instead each
     key and value is a state entry of its own, and only its first sighting is counted.
     """
     values = ", ".join(f"'{name}', {column}" for name, column in distinct.items())
     sightings = rows.selectExpr(*keys, f"stack({len(distinct)}, {values}) AS (measure, value)")
-    first_sightings = sightings.where("value IS NOT NULL").dropDuplicates()
+    first_sightings = thin_out_copies(sightings.where("value IS NOT NULL")).dropDuplicates()
     counts = (F.expr(f"count_if(measure = '{name}') AS {name}") for name in distinct)
-    return stack([rows, first_sightings]).groupBy(*keys).agg(F.expr("count_if(measure IS NULL) AS total_events"), *counts, *more)
+    total = F.expr("count_if(measure IS NULL) AS total_events")
+    return stack([rows, first_sightings]).groupBy(*keys).agg(total, *counts, *more)
