@@ -65,7 +65,7 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 def parse_iso_time(text: ColumnOrName) -> Column:
     """ISO 8601 text as a UTC time. No offset means UTC; other text and impossible times give null."""
-    local = F.translate(F.regexp_extract(text, _ISO_TIME, 1), ",", ".").try_cast("timestamp_ntz")
+    local = F.replace(F.regexp_extract(text, _ISO_TIME, 1), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
     signed_hhmm = F.rpad(F.replace(F.regexp_extract(text, _ISO_TIME, 2), F.lit(":")), 5, "0").cast("int")
     hours, minutes = F.call_function("div", signed_hhmm, F.lit(100)), signed_hhmm % 100
     return local - F.make_dt_interval(F.lit(0), hours, minutes)

@@ -53,7 +53,7 @@ def judged_events(pages: DataFrame, max_pages: int = DEFAULT_PAGES) -> DataFrame
         "poll_id AS batch_id",
         "row_number() OVER (PARTITION BY poll_id ORDER BY page, position) AS seq",
     )
-    return event_rows(validation.validate_polls(records, EVENT_FEED), *_JUDGEMENT)
+    return event_rows(validation.validate_distinct(records, EVENT_FEED), *_JUDGEMENT)
 
 
 def judged_stories(rankings: DataFrame, items: DataFrame, limit: int = DEFAULT_STORY_LIMIT) -> DataFrame:

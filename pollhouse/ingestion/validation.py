@@ -30,6 +30,11 @@ def validate_polls(records: DataFrame, feed: Feed) -> DataFrame:
     return _with_verdict(records.withColumns({"defective": F.expr(feed.defect), "repeated": repeated}), feed)
 
 
+def validate_distinct(records: DataFrame, feed: Feed) -> DataFrame:
+    """As :func:`validate`, for records that are known to repeat no id within a batch."""
+    return _with_verdict(records.withColumns({"defective": F.expr(feed.defect), "repeated": F.lit(False)}), feed)
+
+
 def valid_records(records: DataFrame, feed: Feed) -> DataFrame:
     """The records that :func:`validate` finds valid. With no verdict to give the others, it takes one shuffle."""
     identified = records.where(f"NOT ({feed.lacks_id})")

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.dashboard.events import per_hour
-from pollhouse.functions.times import MICROS_PER_SECOND, hour_start, micros_between
+from pollhouse.functions.times import MICROS_PER_SECOND, micros_between
 from pollhouse.operators.percentiles import exact_percentiles
+from pollhouse.storage.scratch import checkpoint
 
 # How many earlier days an hour is compared with. It is odd, so that the median is one of the counts.
 BASELINE_DAYS = 7
@@ -53,12 +54,12 @@ def volume_anomalies(events: DataFrame, factor: int = 3) -> DataFrame:
     nor is an hour whose baseline is 0. Each counted hour hands its count on to the hours that it is a baseline
     for. That reaches silent hours without listing the whole calendar, which one stray date would make huge.
     """
-    span = events.agg(F.struct(hour_start(F.min("created_at")).alias("first"), F.expr("max(created_at) AS last")))
+    hours = checkpoint(per_hour(events))
+    span = hours.selectExpr("struct(min(hour_start) AS first, max(hour_start) AS last)")
     # Silent days are missing from the list, so the median is counted off from the largest.
     median = f"nvl(get(sort_array(collect_list(events) FILTER (WHERE days_later > 0), false), {BASELINE_DAYS // 2}), 0)"
     return (
-        per_hour(events)
-        .selectExpr("*", f"explode(sequence(0, {BASELINE_DAYS})) AS days_later")
+        hours.selectExpr("*", f"explode(sequence(0, {BASELINE_DAYS})) AS days_later")
         .groupBy(F.expr("hour_start + make_dt_interval(days_later) AS hour_start"))
         .agg(F.expr("sum(if(days_later = 0, events, 0)) AS events"), F.expr(f"{median} AS baseline"))
         .withColumn("span", span.scalar())

@@ -47,18 +47,25 @@ def ranking_tenure(ranked_ids: DataFrame) -> DataFrame:
 
 
 def daily_leaderboards(events: DataFrame, k: int = 20) -> DataFrame:
-    """Each day's ``k`` busiest repositories, with their contributors and their events on the day before."""
-    counts = (
-        _dated(events)
-        .where("repo_name IS NOT NULL")
-        .groupBy("event_day", "repo_name")
-        .agg(F.expr("count(*) AS events"), F.expr("count(DISTINCT actor_login) AS unique_contributors"))
+    """Each day's ``k`` busiest repositories, with their contributors and their events on the day before.
+
+    The leaders are picked by plain counts, and only their events of those two days are looked at again.
+    """
+    named = _dated(events).where("repo_name IS NOT NULL")
+    counts = named.groupBy("event_day", "repo_name").count()
+    leaders = top_k_per_group(counts, ["event_day"], k, F.desc("count"), "repo_name").selectExpr(
+        "event_day AS leading_day", "position", "repo_name", "explode(array(event_day, event_day - 1)) AS event_day"
+    )
+    return (
+        named.join(broadcast_if_small(leaders), ["event_day", "repo_name"])
+        .groupBy("leading_day", "position", "repo_name")
+        .agg(
+            F.expr("count_if(event_day = leading_day) AS events"),
+            F.expr("count(DISTINCT if(event_day = leading_day, actor_login, NULL)) AS unique_contributors"),
+            F.expr("count_if(event_day < leading_day) AS previous_day_events"),
+        )
+        .withColumnRenamed("leading_day", "event_day")
     )
-    # A repository has one row per day here, so the calendar bounds this window.
-    day_before = "PARTITION BY repo_name ORDER BY event_day RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    compared = counts.withColumn("previous_day_events", F.expr(f"nvl(sum(events) OVER ({day_before}), 0)"))
-    leaders = top_k_per_group(compared, ["event_day"], k, F.desc("events"), "repo_name")
-    return leaders.select("event_day", "position", "repo_name", "events", "unique_contributors", "previous_day_events")
 
 
 def language_activity(events: DataFrame, repos: DataFrame) -> DataFrame:

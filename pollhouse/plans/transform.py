@@ -35,7 +35,7 @@ def publish_models(warehouse: Warehouse) -> Outcome:
         if model.kind == "table":
             rows = mart_table(warehouse, name).replace(rows)
         rows.createOrReplaceTempView(name)
-        return rows
+        return warehouse.spark.table(name)
 
     with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
         for name in MODELS:

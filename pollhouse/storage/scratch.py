@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from pollhouse.storage import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_FOLDER_LOCK = threading.Lock()
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -27,14 +31,16 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may leave it unset."""
     context = spark.sparkContext
-    active = context.getCheckpointDir()
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or active
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
-        folder = Path(_local_folder().name).as_uri()
-    if not active:
-        context.setCheckpointDir(folder)
+    with _FOLDER_LOCK:
+        active = context.getCheckpointDir()
+        folder = spark.conf.get(CHECKPOINT_DIR, None) or active
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors can reach")
+            folder = Path(_local_folder().name).as_uri()
+        # Spark itself reads the setting only when it starts.
+        if not active or urlparse(folder).path.rstrip("/") not in active:
+            context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
