@@ -56,59 +56,60 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the stored tables that are missing."""
-    _warehouse(spark, args).create_tables()
+    warehouse = Warehouse.adopt(spark, args.warehouse, args.adopt) if args.adopt else Warehouse(spark, args.warehouse)
+    warehouse.create_tables()
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> list[Outcome]:
     """Load the saved polls of both feeds."""
-    return [ingest_feeds(_warehouse(spark, args), args.landing, args.pages, args.stories)]
+    return [ingest_feeds(Warehouse(spark, args.warehouse), args.landing, args.pages, args.stories)]
 
 
 def _transform(spark: SparkSession, args: Namespace) -> list[Outcome]:
     """Rebuild all marts."""
-    return [publish_models(_warehouse(spark, args))]
+    return [publish_models(Warehouse(spark, args.warehouse))]
 
 
 def _test(spark: SparkSession, args: Namespace) -> list[Outcome]:
     """Run the data tests."""
-    return [check_warehouse(_warehouse(spark, args))]
+    return [check_warehouse(Warehouse(spark, args.warehouse))]
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> list[Outcome]:
     """Ingest, transform and test."""
-    return refresh(_warehouse(spark, args), args.landing, args.pages, args.stories)
+    return refresh(Warehouse(spark, args.warehouse), args.landing, args.pages, args.stories)
 
 
 def _update_summary(spark: SparkSession, args: Namespace) -> None:
     """Recompute only the days of the daily summary that newly loaded events touch."""
-    update_summary(_warehouse(spark, args), args.loaded_since)
+    update_summary(Warehouse(spark, args.warehouse), args.loaded_since)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a stored table or a live summary current."""
-    _start_stream(_warehouse(spark, args), args).query.awaitTermination()
+    _start_stream(Warehouse(spark, args.warehouse), args).query.awaitTermination()
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the stored tables and models."""
     parameters = dict(assignment.split("=", 1) for assignment in args.param)
-    _deliver(run_sql(_warehouse(spark, args), args.statement, parameters), args)
+    _deliver(run_sql(Warehouse(spark, args.warehouse), args.statement, parameters), args)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Take over a stored table from a relational database."""
-    new_rows = import_table(_warehouse(spark, args), _database(spark), STORED[args.table], args.split_by)
+    new_rows = import_table(Warehouse(spark, args.warehouse), _database(spark), STORED[args.table], args.split_by)
     print(f"{new_rows} new rows")
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Write a stored table or a model to a relational database."""
-    export_table(_warehouse(spark, args), _database(spark), args.table)
+    export_table(Warehouse(spark, args.warehouse), _database(spark), args.table)
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a stored table as one folder, and list the folders that it no longer needs."""
-    table = _warehouse(spark, args).table(STORED[args.table])
+    table = Warehouse(spark, args.warehouse).table(STORED[args.table])
     table.compact()
     print(*table.superseded(), sep="\n")
 
@@ -119,10 +120,9 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _start_stream(warehouse: Warehouse, args: Namespace) -> RunningStream:
-    if args.job == "summary":
-        return summaries.stream_summary(warehouse, warehouse.table(EVENTS).stream(), interval=args.interval)
-    if args.job == "leaderboard":
-        return summaries.stream_leaderboard(warehouse, warehouse.table(EVENTS).stream(), interval=args.interval)
+    if args.job in ("summary", "leaderboard"):
+        follow = summaries.stream_summary if args.job == "summary" else summaries.stream_leaderboard
+        return follow(warehouse, warehouse.table(EVENTS).stream(args.files_per_batch), interval=args.interval)
 
     if not args.landing:
         raise SystemExit(f"the {args.job} stream needs --landing")
@@ -135,10 +135,6 @@ def _start_stream(warehouse: Warehouse, args: Namespace) -> RunningStream:
     return loads.stream_story_polls(warehouse, landed(STORY_RANKINGS), read_items, args.stories, interval=args.interval)
 
 
-def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
-    return Warehouse.seeded(spark, args.warehouse, args.seed) if args.seed else Warehouse(spark, args.warehouse)
-
-
 def _database(spark: SparkSession) -> Database:
     if database := Database.configured(spark):
         return database
@@ -155,7 +151,6 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
 def _parser() -> ArgumentParser:
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="the warehouse folder")
-    warehouse.add_argument("--seed", metavar="DIR", help="a folder of Parquet tables that the stored tables start from")
     polls = ArgumentParser(add_help=False)
     polls.add_argument("--pages", type=int, default=DEFAULT_PAGES, help="event pages read per poll")
     polls.add_argument("--stories", type=int, default=DEFAULT_STORY_LIMIT, help="stories kept per poll")
@@ -171,7 +166,9 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    command("init", _init, warehouse)
+    init = command("init", _init, warehouse)
+    init.add_argument("--adopt", metavar="DIR", help="start from the Parquet tables in this folder, read in place")
+
     command("ingest", _ingest, warehouse, polls).add_argument("landing", help="the folder of saved responses")
     command("transform", _transform, warehouse)
     command("test", _test, warehouse)

@@ -95,7 +95,7 @@ def _load(
             lambda: insert_absent(warehouse.table(VALIDATION_REPORTS), validation.report(records, feed)),
             lambda: insert_absent(warehouse.table(VALIDATION_ISSUES), validation.issues(records, feed)),
         )
-        # Parquet statistics confine this filter to the files that these polls wrote.
+        # This reads one column, and Parquet statistics skip the files that other polls wrote.
         stored = warehouse.table(feed.table).read().where(F.col("first_poll_id").between(first_poll, last_poll))
         audited = audit.log_polls(warehouse, feed, _poll_outcomes(responses, records, stored), started_at)
     load = PollLoad(feed.name, total, failed_polls, audited)

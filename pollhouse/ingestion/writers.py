@@ -1,14 +1,12 @@
-"""The two ways rows enter a keyed table. Each is one all-or-nothing write whose size follows the batch."""
+"""The ways rows enter a keyed table. Each is one all-or-nothing write whose size follows the batch."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 
 from pollhouse.ingestion.feeds import Feed
 from pollhouse.operators.dedup import keep_first
-from pollhouse.operators.merge import absent_rows, merged_rows
+from pollhouse.operators.merge import absent_rows, merged_rows, within_key_range
 from pollhouse.storage.table import ParquetTable
 from pollhouse.storage.warehouse import Warehouse
 
@@ -18,20 +16,16 @@ def insert_absent(table: ParquetTable, rows: DataFrame) -> DataFrame:
     return table.append(absent_rows(table.read(), rows, table.key))
 
 
-def merge_latest(table: ParquetTable, rows: DataFrame, order: str, mutable: Sequence[str], version: str) -> DataFrame:
-    """Insert new keys and overwrite the ``mutable`` columns of known ones. Returns the inserted rows."""
-    before = table.read()
-    written = table.upsert(merged_rows(before, rows, table.key, order, mutable, version))
-    return absent_rows(before, written, table.key)
-
-
 def store(warehouse: Warehouse, feed: Feed, rows: DataFrame, order: str, poll_id: Column) -> DataFrame:
     """Apply conformed rows to the feed's table as if one by one in ``order``. Returns the inserted rows.
 
-    ``poll_id`` gives the poll that brought each row, or null; it is stored as the row's lineage.
+    A new key is inserted, and a known one takes the feed's mutable columns, if it has any. ``poll_id`` gives
+    the poll that brought each row, or null; it is stored as the row's lineage.
     """
     table = warehouse.table(feed.table)
+    stored = within_key_range(table.read(), rows, table.key[0])
     rows = rows.withColumns({field.name: poll_id for field in feed.table.lineage})
-    if feed.mutable:
-        return merge_latest(table, rows, order, feed.mutable, version="last_poll_id")
-    return insert_absent(table, keep_first(rows, table.key, [order]))
+    if not feed.mutable:
+        return table.append(absent_rows(stored, keep_first(rows, table.key, [order]), table.key))
+    written = table.upsert(merged_rows(stored, rows, table.key, order, feed.mutable, version="last_poll_id"))
+    return absent_rows(stored, written, table.key)

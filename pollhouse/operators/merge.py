@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows from the batch's smallest key to its largest, which are looked up at once.
+
+    The bounds reach the Parquet scan. Feeds hand out rising ids, so a load skips the files of older ones.
+    """
+    smallest, largest = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(smallest, largest))
+
+
 def stored_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored rows whose key occurs in the batch."""
     return stored.join(batch.select(*key).distinct(), list(key), "left_semi")

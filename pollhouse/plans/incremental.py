@@ -7,10 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.functions.times import day_start, time_literal
+from pollhouse.functions.times import day_of, time_literal
 from pollhouse.models import marts
 from pollhouse.models.catalog import compute, mart_table
 from pollhouse.models.intermediate import attributed_events
+from pollhouse.models.staging import staged_events
+from pollhouse.schemas import EVENTS
+from pollhouse.storage.scratch import checkpoint
 from pollhouse.storage.warehouse import Warehouse
 
 SUMMARY = "mart_github_summary"
@@ -31,12 +34,16 @@ def update_summary(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
     ``refreshed`` marks the days replaced since its last full write.
     """
     table = mart_table(warehouse, SUMMARY)
-    events = compute(warehouse, "stg_github_events")
-    if table.exists():
-        new_events = attributed_events(events.where(F.col("ingested_at") >= time_literal(loaded_since)))
-        # The calendar bounds the broadcast days. The earliest is pushed into the scan and skips older files.
-        days = new_events.selectExpr("event_date AS touched_day").distinct()
-        recent = events.where(F.col("created_at") >= days.agg(F.min("touched_day")).scalar())
-        events = recent.join(F.broadcast(days), day_start("created_at") == F.col("touched_day"), "left_semi")
+    events = _on_touched_days(warehouse, loaded_since) if table.exists() else compute(warehouse, "stg_github_events")
     table.upsert(marts.github_summary(events))
     return table.read(flag_upserts="refreshed")
+
+
+def _on_touched_days(warehouse: Warehouse, loaded_since: datetime) -> DataFrame:
+    """All staged events of the days that have new ones. Neither scan reads files that are too old to matter."""
+    since = time_literal(loaded_since)
+    loaded = warehouse.read_from_day(EVENTS, "ingested_at", day_of(since)).where(F.col("ingested_at") >= since)
+    days = checkpoint(attributed_events(loaded).selectExpr("to_date(created_at) AS touched_day").distinct())
+    recent = warehouse.read_from_day(EVENTS, "created_at", days.agg(F.min("touched_day")).scalar())
+    # The calendar bounds how many days there can be.
+    return staged_events(recent).join(F.broadcast(days), F.expr("to_date(created_at) = touched_day"), "left_semi")

@@ -28,22 +28,30 @@ class Field:
 class TableSpec:
     """A table's name, columns and key.
 
-    ``lineage`` columns record which poll wrote a row. They are stored, but only the loaders ask for them.
+    Two kinds of columns are stored but hidden from readers. The ``lineage`` records which poll wrote a row.
+    Each time in ``pruned_by`` has its date beside it as ``NAME_day``, because Spark can skip Parquet data by
+    date but not by zoneless time.
     """
 
     name: str
     fields: tuple[Field, ...]
     key: tuple[str, ...] = ()
     lineage: tuple[Field, ...] = ()
+    pruned_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
-        """The column names, without the lineage."""
+        """The names of the visible columns."""
         return [field.name for field in self.fields]
 
-    def ddl(self, lineage: bool = False) -> str:
-        """The schema as a DDL string."""
-        fields = self.fields + self.lineage if lineage else self.fields
+    @property
+    def hidden(self) -> tuple[Field, ...]:
+        """The hidden columns."""
+        return (*self.lineage, *(Field(f"{time}_day", "date") for time in self.pruned_by))
+
+    def ddl(self, hidden: bool = False) -> str:
+        """The schema as a DDL string, with or without the hidden columns."""
+        fields = self.fields + self.hidden if hidden else self.fields
         return ", ".join(f"{field.name} {field.type}" for field in fields)
 
 
@@ -141,6 +149,7 @@ EVENTS = TableSpec(
     ),
     key=("event_id",),
     lineage=(Field("first_poll_id", "bigint"),),
+    pruned_by=("ingested_at", "created_at"),
 )
 
 REPOS = TableSpec(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pollhouse.functions.text import matches, quote_pattern
 from pollhouse.operators.dedup import keep_last
 from pollhouse.operators.topk import top_k
 
@@ -24,6 +25,6 @@ def most_starred(repos: DataFrame, language: str = "", k: int = 30, above_stars:
     """The ``k`` repositories with the most stars, in one language (ignoring case) or, if it is empty, in any."""
     starred = repos.where(F.col("stars") > above_stars)
     if language:
-        starred = starred.where(F.lower("language") == F.lower(F.lit(language)))
+        starred = starred.where(matches("language", rf"\A{quote_pattern(language)}\z"))
     columns = ("repo_id", "repo_name", "owner", "language", "stars", "forks", "html_url")
     return top_k(starred.select(*columns), k, F.desc("stars"), "repo_id")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollhouse.schemas import TableSpec
-from pollhouse.storage.files import escape_glob, stream_pattern
+from pollhouse.storage.files import escape_glob, stream_pattern, stream_reader
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -20,7 +20,5 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
 
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """A table of a data folder as a stream of its files, oldest first, each delivered once."""
-    reader = spark.readStream.schema(spec.ddl())
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(spec.ddl())
     return reader.parquet(stream_pattern(table_path(data_dir, spec)))

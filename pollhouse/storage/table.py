@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -45,6 +45,7 @@ class ParquetTable:
 
     Without a ``schema`` it is taken from the files. ``key`` names the columns that :meth:`upsert` matches on.
     ``seed`` is existing Parquet data that the table starts out with; it is read in place and never changed.
+    ``sort_columns`` maps column names to SQL; every write computes them and sorts its files by them.
     """
 
     def __init__(
@@ -54,6 +55,7 @@ class ParquetTable:
         schema: StructType | str | None = None,
         key: Sequence[str] = (),
         seed: str | None = None,
+        sort_columns: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -62,6 +64,7 @@ class ParquetTable:
             schema = StructType.fromDDL(schema)
         self._schema = schema.toNullable() if schema else None
         self._seed = seed
+        self._sort_columns = dict(sort_columns or {})
         self._lock = threading.RLock()
 
     def exists(self) -> bool:
@@ -95,9 +98,12 @@ class ParquetTable:
             kept, revised = kept.withColumn(flag_upserts, F.lit(False)), revised.withColumn(flag_upserts, F.lit(True))
         return kept.union(revised)
 
-    def stream(self) -> DataFrame:
-        """The seed and all appended rows as a stream, for a table with a declared schema that only grows."""
-        reader = self.spark.readStream.schema(self._schema)
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        """The seed and all appended rows as a stream, for a table with a declared schema that only grows.
+
+        It reads the appends even once they are compacted, so they must not be expired before it has.
+        """
+        reader = files.stream_reader(self.spark, files_per_batch).schema(self._schema)
         appended = reader.parquet(f"{files.escape_glob(self.path)}/[0-9]*-{APPEND}-*")
         return appended.union(reader.parquet(files.stream_pattern(self._seed))) if self._seed else appended
 
@@ -151,6 +157,9 @@ class ParquetTable:
         return self.spark.createDataFrame([], schema).limit(0)
 
     def _write(self, kind: str, rows: DataFrame) -> DataFrame:
+        if self._sort_columns:
+            rows = rows.withColumns({name: F.expr(sql) for name, sql in self._sort_columns.items()})
+            rows = rows.sortWithinPartitions(*self._sort_columns)
         if self._schema:
             rows = rows.to(self._schema)
         with self._lock:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pollhouse.schemas import STORED_TABLES, TableSpec
@@ -13,21 +15,36 @@ from pollhouse.sources.tables import table_path
 from pollhouse.storage import files, scratch
 from pollhouse.storage.table import ParquetTable
 
+_SEEDS_FILE = "seeds.json"
+
 
 class Warehouse:
-    """The tables below ``root``. ``seeds`` maps table names to Parquet data that they start out with."""
+    """The tables below ``root``.
+
+    ``seeds`` maps table names to Parquet data that they start out with. By default, that is whatever the
+    warehouse was given by :meth:`adopt`.
+    """
 
     def __init__(self, spark: SparkSession, root: str, seeds: Mapping[str, str] | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._seeds = dict(seeds or {})
+        if seeds is None:
+            seeds = json.loads(files.read_text(spark, f"{self.root}/{_SEEDS_FILE}") or "{}")
+        self._seeds = dict(seeds)
         self._tables: dict[str, ParquetTable] = {}
 
     @classmethod
-    def seeded(cls, spark: SparkSession, root: str, data_dir: str) -> Warehouse:
-        """The warehouse at ``root`` on top of whichever stored tables ``data_dir`` has."""
+    def adopt(cls, spark: SparkSession, root: str, data_dir: str) -> Warehouse:
+        """Create a warehouse at ``root`` on top of whichever stored tables ``data_dir`` has, without copying them."""
+        if files.exists(spark, root):
+            raise FileExistsError(f"only a new warehouse can adopt tables, and {root} exists")
         paths = {spec.name: table_path(data_dir, spec) for spec in STORED_TABLES}
-        return cls(spark, root, {name: path for name, path in paths.items() if files.exists(spark, path)})
+        seeds = {name: files.qualified(spark, path) for name, path in paths.items() if files.exists(spark, path)}
+        if not seeds:
+            raise FileNotFoundError(f"{data_dir} has none of the stored tables")
+        warehouse = cls(spark, root, seeds)
+        files.write_text(spark, f"{warehouse.root}/{_SEEDS_FILE}", json.dumps(seeds, indent=2))
+        return warehouse
 
     @classmethod
     def copy_of(cls, spark: SparkSession, data_dir: str, *specs: TableSpec) -> Warehouse:
@@ -39,15 +56,31 @@ class Warehouse:
         return cls(spark, scratch.new_folder(spark, "warehouse"), seeds)
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        """A declared table with its lineage columns, whether or not it exists yet."""
+        """A declared table with its hidden columns, whether or not it exists yet."""
         if spec.name not in self._tables:
-            path, seed = f"{self.root}/{spec.name}", self._seeds.get(spec.name)
-            self._tables.setdefault(spec.name, ParquetTable(self.spark, path, spec.ddl(lineage=True), spec.key, seed))
+            table = ParquetTable(
+                self.spark,
+                f"{self.root}/{spec.name}",
+                spec.ddl(hidden=True),
+                spec.key,
+                seed=self._seeds.get(spec.name),
+                sort_columns={f"{time}_day": f"to_date({time})" for time in spec.pruned_by},
+            )
+            self._tables.setdefault(spec.name, table)
         return self._tables[spec.name]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """The rows of a declared table; none if it has not been created."""
-        return self.table(spec).read().drop(*(field.name for field in spec.lineage))
+        return _visible(self.table(spec).read(), spec)
+
+    def read_from_day(self, spec: TableSpec, time: str, first_day: Column) -> DataFrame:
+        """The rows whose ``time``, one that the table is pruned by, is on ``first_day`` or later.
+
+        Files without such rows are skipped. Those of a seed lack the date and are all read, until it is compacted.
+        """
+        stored_day = F.col(f"{time}_day")
+        candidates = self.table(spec).read().where(stored_day.isNull() | (stored_day >= first_day))
+        return _visible(candidates.where(F.to_date(time) >= first_day), spec)
 
     def mart(self, name: str, key: Sequence[str] = (), schema: StructType | None = None) -> ParquetTable:
         """A derived table. Without a ``schema``, it has that of the query that built it."""
@@ -61,3 +94,7 @@ class Warehouse:
         """Create the missing tables with their schemas and leave the others as they are."""
         missing = [table for table in map(self.table, specs) if not table.exists()]
         run_together(self.spark, *(table.create for table in missing))
+
+
+def _visible(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    return rows.drop(*(field.name for field in spec.hidden))

@@ -150,7 +150,8 @@ def test_command_line_runs_the_jobs_and_reports_failure_in_its_exit_code(spark,
 def test_tables_move_between_warehouses_through_a_database(spark, warehouse, landing, tmp_path):
     write_table(landing, EVENTS, [{"event_id": "1", "event_type": "PushEvent", "repo_id": 4, "created_at": NOON}])
     with settings(spark, {"spark.pollhouse.jdbc.url": Database.embedded(spark, tmp_path).url}):
-        assert cli.main(["export", str(tmp_path / "source"), EVENTS.name, "--seed", landing], spark) == 0
+        assert cli.main(["init", str(tmp_path / "source"), "--adopt", landing], spark) == 0
+        assert cli.main(["export", str(tmp_path / "source"), EVENTS.name], spark) == 0
         for _ in range(2):
             assert cli.main(["import", warehouse.root, EVENTS.name, "--split-by", "repo_id"], spark) == 0
     assert rows_of(warehouse.read(EVENTS)) == rows_of(Warehouse.copy_of(spark, landing, EVENTS).read(EVENTS))

@@ -1,8 +1,10 @@
 """The properties of the physical plans that the jobs need in order to scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from pollhouse.dashboard import queries as dashboard
 from pollhouse.ingestion import queries as ingestion
@@ -10,10 +12,10 @@ from pollhouse.ingestion.polls import judged_events, judged_stories
 from pollhouse.insights import queries as insights
 from pollhouse.models import marts
 from pollhouse.models import queries as models
-from pollhouse.operators.merge import absent_rows
+from pollhouse.operators.merge import absent_rows, within_key_range
 from pollhouse.schemas import EVENT_BATCH, EVENT_PAGES, EVENTS, STORY_ITEMS, STORY_RANKINGS
 from pollhouse.sources.tables import read_table
-from tests.support import settings
+from tests.support import NOON, settings, table_of
 
 
 @pytest.fixture
@@ -46,6 +48,11 @@ def test_top_lists_sort_nothing_whole(spark, tiny_dir, plan_of):
     for query in (dashboard.recent_events, dashboard.numbered_top_stories, dashboard.stories_by_score):
         plan = plan_of(query(spark, tiny_dir))
         assert "TakeOrderedAndProject" in plan and not shuffles(plan)
+
+
+def test_daily_leaders_are_cut_down_before_the_shuffle(spark, tiny_dir, plan_of, monkeypatch):
+    # Without the checkpoint between its two halves, the whole plan is visible.
+    monkeypatch.setattr("pollhouse.insights.trends.broadcast_if_small", lambda rows: rows)
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(insights.daily_trending_repos(spark, tiny_dir)))
 
 
@@ -72,3 +79,20 @@ def test_a_small_load_does_not_shuffle_a_large_table(spark, tiny_dir, sample_dir
         plan = plan_of(absent_rows(stored, batch, EVENTS.key))
     key_scan = r".*Filter isnotnull.*\n.*FileScan parquet \[event_id#\d+\] .*github_events_raw"
     assert re.search(rf"BroadcastHashJoin .* LeftSemi.*\n{key_scan}", plan)
+
+
+def test_old_files_are_skipped_by_day_and_by_key(spark, warehouse):
+    def rows_scanned(rows):
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    for day in range(3):
+        moment = NOON + timedelta(days=day)
+        events = [{"event_id": f"{day}{number}", "created_at": moment, "ingested_at": moment} for number in range(10)]
+        latest = warehouse.table(EVENTS).append(table_of(spark, EVENTS, events))
+
+    assert rows_scanned(warehouse.read(EVENTS)) == 30
+    for time in EVENTS.pruned_by:
+        assert rows_scanned(warehouse.read_from_day(EVENTS, time, F.lit(moment.date()))) == 10
+    assert rows_scanned(within_key_range(warehouse.read(EVENTS), latest, "event_id")) == 10

@@ -9,7 +9,7 @@ from pollhouse.schemas import EVENTS, REPOS, STORED_TABLES
 from pollhouse.storage import scratch, table
 from pollhouse.storage.table import ParquetTable
 from pollhouse.storage.warehouse import Warehouse
-from tests.support import frame, rows_of, table_of, write_table
+from tests.support import frame, rows_of, settings, table_of, write_table
 
 SCHEMA = "key int, value string"
 
@@ -96,6 +96,24 @@ def test_changing_a_copy_leaves_the_original_untouched(spark, landing):
     assert all(path.startswith(spark.conf.get("spark.checkpoint.dir")) for path in copy.table(EVENTS).superseded())
 
 
+def test_adopted_tables_are_remembered_and_cannot_be_swapped(spark, warehouse, landing):
+    with pytest.raises(FileNotFoundError):
+        Warehouse.adopt(spark, warehouse.root, landing)
+    write_table(landing, EVENTS, [{"event_id": "1"}])
+    Warehouse.adopt(spark, warehouse.root, landing)
+    assert rows_of(Warehouse(spark, warehouse.root).read(EVENTS), "event_id") == [("1",)]
+    with pytest.raises(FileExistsError):
+        Warehouse.adopt(spark, warehouse.root, landing)
+
+
+def test_checkpoints_follow_a_folder_that_is_named_later(spark, tmp_path):
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
+            _, totals = scratch.checkpoint_measured(spark.range(4), total="sum(id)")
+    assert totals == {"total": 6}
+    assert list(tmp_path.glob("*/rdd-*/part-*"))
+
+
 def test_staged_rows_are_removed_afterwards(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("staged-*"))
