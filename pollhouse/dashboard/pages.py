@@ -1,7 +1,6 @@
 """Whole dashboard pages, as one ``value`` per ``figure`` and ``label``.
 
-A page shows many groupings of the same rows. They are rolled up together, so that a page costs about one scan
-of each table however many figures it has.
+Figures that need the same columns are rolled up together, so a page does not read a column once per figure.
 """
 
 from __future__ import annotations
@@ -10,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.dashboard import runs as run_figures
-from pollhouse.dashboard.events import with_day_and_hour
-from pollhouse.dashboard.overview import overview_kpis
-from pollhouse.operators.summaries import category_share, most_frequent, rollups, stack, with_share
-from pollhouse.session import run_together
+from pollhouse.dashboard.events import per_type, with_day_and_hour
+from pollhouse.dashboard.overview import overview_kpis, platform_kpis
+from pollhouse.operators.summaries import category_share, most_frequent, rollups, stack, value_counts, with_share
 
 TYPES_IN_PIE = 8
 DOMAINS_SHOWN = 10
@@ -34,16 +32,19 @@ def home_page(events: DataFrame, stories: DataFrame, runs: DataFrame) -> DataFra
 
 def events_page(events: DataFrame) -> DataFrame:
     """Headline counts, type shares, daily and hourly activity, and the most active actors."""
-    types, days, hours, day_types, actors, repos = rollups(
-        with_day_and_hour(events),
-        [["event_type"], ["event_day"], ["event_hour"], ["event_day", "event_type"], ["actor_login"], ["repo_name"]],
-        F.expr("count(*) AS events"),
+    cells = with_day_and_hour(events).groupBy("event_type", "event_day", "event_hour").count()
+    types, days, hours, day_types = rollups(
+        cells,
+        [["event_type"], ["event_day"], ["event_hour"], ["event_day", "event_type"]],
+        F.expr("sum(count) AS events"),
     )
+    actors = value_counts(events, ["actor_login"], "events")
     return stack(
         [
             _kpis(types.selectExpr("nvl(sum(events), 0) AS total_events", "count(*) AS event_types")),
-            _kpis(actors.selectExpr("count(*) AS unique_actors")),
-            _kpis(repos.selectExpr("count(*) AS unique_repos")),
+            # By using the counts, this shares its scan and shuffle with the list of actors.
+            _kpis(actors.selectExpr("count_if(events > 0) AS unique_actors")),
+            _kpis(events.selectExpr("count(DISTINCT repo_name) AS unique_repos")),
             _figure("type", types, "event_type", "events"),
             _figure("type_share", with_share(types, "event_type", "events"), "event_type", "share"),
             _figure("day", days, "event_day", "events"),
@@ -80,22 +81,13 @@ def stories_page(stories: DataFrame) -> DataFrame:
 
 def combined_page(events: DataFrame, stories: DataFrame, runs: DataFrame) -> DataFrame:
     """Both feeds' headline figures, event types, the shares of the top domains, and run outcomes."""
-    story_measures = ("count(*) AS stories", "avg(score) AS avg_score", "avg(comment_count) AS avg_comments")
-    (types, actors, repos), (total, domains) = run_together(
-        events.sparkSession,
-        lambda: rollups(events, [["event_type"], ["actor_login"], ["repo_name"]], F.expr("count(*) AS events")),
-        lambda: rollups(stories, [[], ["domain"]], *map(F.expr, story_measures)),
-    )
-    means = ("max(avg_score) AS hn_avg_score", "max(avg_comments) AS hn_avg_comments")
+    types = per_type(events)
     return stack(
         [
-            _kpis(types.selectExpr("nvl(sum(events), 0) AS github_events")),
-            _kpis(actors.selectExpr("count(*) AS github_actors")),
-            _kpis(repos.selectExpr("count(*) AS github_repos")),
-            _kpis(total.selectExpr("nvl(max(stories), 0) AS hn_stories", *means)),
+            _kpis(platform_kpis(events, stories)),
             _figure("type", types, "event_type", "events"),
             _figure("type_share", with_share(types, "event_type", "events", TYPES_IN_PIE), "event_type", "share"),
-            _figure("domain_share", with_share(domains, "domain", "stories", DOMAINS_SHOWN), "domain", "share"),
+            _figure("domain_share", category_share(stories, "domain", DOMAINS_SHOWN), "value", "share"),
             _figure("runs", run_figures.per_status(runs), "pipeline || '|' || status", "runs"),
         ]
     )

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from pollhouse.functions import ColumnOrName
 
+# The tasks' best rows meet in one place. A huge scan gets fewer, longer tasks to keep them to about this many.
+_MERGED_ROWS = 5_000_000
+
 
 def top_k(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
     """The first ``k`` rows in ``order``, which should end in a unique column to settle ties."""
-    return rows.orderBy(*order).limit(k)
+    tasks = max(_MERGED_ROWS // max(k, 1), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.coalesce(tasks).orderBy(*order).limit(k)
 
 
 def numbered_top_k(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:

@@ -11,12 +11,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pollhouse.storage.warehouse import Warehouse
 
-# State that is never expired outgrows the heap. RocksDB keeps it on disk and uploads only each batch's changes.
+# State that is never expired outgrows the heap. RocksDB keeps it on disk, uploads only each batch's changes,
+# and need not read before each write just to count its rows.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

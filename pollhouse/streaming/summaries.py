@@ -90,9 +90,9 @@ def _running_counts(rows: DataFrame, keys: Sequence[str], distinct: Mapping[str,
     Streams cannot count distinct values, and a set per key would grow without bound for a busy one. Instead each
     key and value is a state entry of its own, and only its first sighting is counted.
     """
-    values = ", ".join(f"'{name}', {column}" for name, column in distinct.items())
+    values = ", ".join(f"{measure}, {column}" for measure, column in enumerate(distinct.values()))
     sightings = rows.selectExpr(*keys, f"stack({len(distinct)}, {values}) AS (measure, value)")
     first_sightings = thin_out_copies(sightings.where("value IS NOT NULL")).dropDuplicates()
-    counts = (F.expr(f"count_if(measure = '{name}') AS {name}") for name in distinct)
+    counts = (F.expr(f"count_if(measure = {measure}) AS {name}") for measure, name in enumerate(distinct))
     total = F.expr("count_if(measure IS NULL) AS total_events")
     return stack([rows, first_sightings]).groupBy(*keys).agg(total, *counts, *more)
