@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
@@ -91,9 +91,8 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run SQL over the stored tables and models."""
-    parameters = dict(assignment.split("=", 1) for assignment in args.param)
-    _deliver(run_sql(Warehouse(spark, args.warehouse), args.statement, parameters), args)
+    """Run SQL over the stored tables and models, with a --param for each :NAME in it."""
+    _deliver(run_sql(Warehouse(spark, args.warehouse), args.statement, dict(args.param)), args)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
@@ -148,6 +147,13 @@ def _deliver(rows: DataFrame, args: Namespace) -> None:
         rows.show(args.show, truncate=60)
 
 
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
 def _parser() -> ArgumentParser:
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="the warehouse folder")
@@ -185,7 +191,7 @@ def _parser() -> ArgumentParser:
 
     sql = command("sql", _sql, warehouse, output)
     sql.add_argument("statement")
-    sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE", help="the value of a :NAME")
+    sql.add_argument("--param", type=_assignment, action="append", default=[], metavar="NAME=VALUE")
 
     importer = command("import", _import, warehouse)
     importer.add_argument("table", choices=STORED)

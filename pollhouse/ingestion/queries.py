@@ -13,7 +13,7 @@ from pollhouse.ingestion import constraints, conversion, polls, validation
 from pollhouse.ingestion.batches import LoadCounts, load_batch, load_batch_audited
 from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED, Feed
 from pollhouse.operators.checks import null_counts, repeated_values
-from pollhouse.operators.summaries import stack
+from pollhouse.operators.summaries import small_frame, stack
 from pollhouse.schemas import (
     AUDIT_LOG,
     EVENT_BATCH,
@@ -132,12 +132,9 @@ def merge_stories(spark: SparkSession, data_dir: str, load_time: datetime = TRIA
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load both flat batches and account for every row as inserted, skipped, updated or refused."""
-    as_row = """
-        SELECT :target AS target, bigint(:batch_rows) AS batch_rows, bigint(:refused) AS refused,
-               bigint(:inserted) AS inserted, bigint(:skipped) AS skipped, bigint(:updated) AS updated
-    """
     warehouse = Warehouse.copy_of(spark, data_dir, EVENTS, STORIES, AUDIT_LOG)
-    return stack(spark.sql(as_row, asdict(counts)) for counts in _load_both_batches(warehouse, data_dir))
+    columns = "target string, batch_rows bigint, refused bigint, inserted bigint, skipped bigint, updated bigint"
+    return small_frame(spark, columns, [asdict(counts) for counts in _load_both_batches(warehouse, data_dir)])
 
 
 def append_ingestion_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,3 +24,13 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """``column_name``, ``value`` as text and ``occurrences`` of each non-null value that occurs more than once."""
     repeated = value_counts(rows, [column], "occurrences").where("occurrences > 1")
     return repeated.select(F.lit(column).alias("column_name"), F.expr(f"string(`{column}`) AS value"), "occurrences")
+
+
+def failure_counts(rows: DataFrame, not_null: Sequence[str], unique: str | None = None) -> list[int]:
+    """The null rows of each ``not_null`` column and then the repeated values of ``unique``, counted in one scan."""
+    nulls = [F.expr(f"count_if(`{name}` IS NULL) AS nulls_{index}") for index, name in enumerate(not_null)]
+    if unique is None:
+        return list(rows.agg(*nulls).first())
+    per_value = rows.groupBy(unique).agg(F.expr(f"count(`{unique}`) AS copies"), *nulls)
+    total_nulls = (f"nvl(sum(nulls_{index}), 0)" for index in range(len(not_null)))
+    return list(per_value.selectExpr(*total_nulls, "count_if(copies > 1)").first())

@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pollhouse.operators.topk import top_k
 from pollhouse.storage.scratch import checkpoint
 
 
+def small_frame(spark: SparkSession, ddl: str, records: Sequence[Mapping[str, Any]]) -> DataFrame:
+    """A few figures that a job reports, as one partition. Passed as Arrow, they need no Python workers."""
+    schema = StructType.fromDDL(ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema).coalesce(1)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

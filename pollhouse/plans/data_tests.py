@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 from pollhouse.models.catalog import STORED, mart_table
-from pollhouse.operators.summaries import stack
+from pollhouse.operators.checks import failure_counts
+from pollhouse.operators.summaries import small_frame
 from pollhouse.plans.outcome import Outcome
 from pollhouse.schemas import DATA_TEST_RESULTS
-from pollhouse.session import run_together
+from pollhouse.session import describe_error, run_together
 from pollhouse.storage.warehouse import Warehouse
 
 
@@ -23,6 +22,15 @@ class Expectation(NamedTuple):
     unique: str | None = None
 
 
+class _Result(NamedTuple):
+    table_name: str
+    column_name: str
+    check_name: str
+    failures: int | None
+    passed: bool
+    detail: str
+
+
 EXPECTATIONS = (
     Expectation("github_events_raw", ("event_id", "event_type"), unique="event_id"),
     Expectation("hn_stories_raw", ("hn_id", "title"), unique="hn_id"),
@@ -38,32 +46,31 @@ EXPECTATIONS = (
 def check_warehouse(warehouse: Warehouse) -> Outcome:
     """Run every test, keep the results in the warehouse and report them. The job fails if any test does.
 
-    ``failures`` counts null rows, or the distinct values that repeat. The tests of a table that does not exist
-    fail with a null count.
+    ``failures`` counts null rows, or the distinct values that repeat. The tests of a table that is missing or
+    cannot be read fail with a null count, and the others still run.
     """
-    tests = (lambda expected=expected: _failure_counts(warehouse, expected) for expected in EXPECTATIONS)
-    counts = stack(run_together(warehouse.spark, *tests))
-    results = warehouse.table(DATA_TEST_RESULTS).replace(counts.selectExpr("*", "failures <=> 0 AS passed"))
-    failed = results.where("NOT passed").selectExpr(
-        "check_name || ' ' || table_name || '.' || column_name", "nvl(failures || ' failures', 'no such table')"
-    )
-    return Outcome("test", results, dict(failed.collect())).logged()
+    per_table = run_together(warehouse.spark, *(partial(_test_table, warehouse, expected) for expected in EXPECTATIONS))
+    results = [result for table_results in per_table for result in table_results]
+    report = small_frame(warehouse.spark, DATA_TEST_RESULTS.ddl(), [result._asdict() for result in results])
+    failures = {
+        f"{result.check_name} {result.table_name}.{result.column_name}": result.detail
+        for result in results
+        if not result.passed
+    }
+    return Outcome("test", warehouse.table(DATA_TEST_RESULTS).replace(report), failures).logged()
 
 
-def _failure_counts(warehouse: Warehouse, expected: Expectation) -> DataFrame:
-    """All tests of one table from a single scan of it."""
+def _test_table(warehouse: Warehouse, expected: Expectation) -> list[_Result]:
     name = expected.table
-    table = warehouse.table(STORED[name]) if name in STORED else mart_table(warehouse, name)
-    tests = {(column, "not_null"): f"nvl(sum({column}_nulls), 0)" for column in expected.not_null}
+    tests = [(name, column, "not_null") for column in expected.not_null]
     if expected.unique:
-        tests[expected.unique, "unique"] = f"count_if({expected.unique} IS NOT NULL AND copies > 1)"
-
-    if table.exists():
-        nulls = (F.expr(f"count_if({column} IS NULL) AS {column}_nulls") for column in expected.not_null)
-        groups = table.read().groupBy(*filter(None, [expected.unique])).agg(F.expr("count(*) AS copies"), *nulls)
-    else:
-        groups, tests = warehouse.spark.range(1), dict.fromkeys(tests, "bigint(NULL)")
-    results = ", ".join(f"struct('{name}', '{column}', '{check}', {count})" for (column, check), count in tests.items())
-    return groups.selectExpr(f"array({results}) AS results").selectExpr(
-        "inline(results) AS (table_name, column_name, check_name, failures)"
-    )
+        tests.append((name, expected.unique, "unique"))
+
+    table = warehouse.table(STORED[name]) if name in STORED else mart_table(warehouse, name)
+    if not table.exists():
+        return [_Result(*test, None, False, "no such table") for test in tests]
+    try:
+        counts = failure_counts(table.read(), expected.not_null, expected.unique)
+    except Exception as error:
+        return [_Result(*test, None, False, describe_error(error)) for test in tests]
+    return [_Result(*test, count, count == 0, f"{count} failures") for test, count in zip(tests, counts)]

@@ -82,21 +82,7 @@ class ParquetTable:
 
         ``flag_upserts`` names an extra column that is true for rows upserted since the last full write.
         """
-        live = self._live_writes()
-        rows = self._scan([write.path for write in live if write.kind != UPSERT], self._schema)
-        upserts = [write.path for write in live if write.kind == UPSERT]
-        if not upserts:
-            return rows.withColumn(flag_upserts, F.lit(False)) if flag_upserts else rows
-
-        revised = self._scan(upserts, StructType(list(rows.schema)).add(_NUMBER, "long"))
-        kept = rows.join(revised.select(*self.key), self.key, "left_anti").select(*rows.columns)
-        if len(upserts) > 1:
-            newest = F.max(_NUMBER).over(Window.partitionBy(*self.key))
-            revised = revised.withColumn("_newest", newest).where(f"{_NUMBER} = _newest")
-        revised = revised.select(*rows.columns)
-        if flag_upserts:
-            kept, revised = kept.withColumn(flag_upserts, F.lit(False)), revised.withColumn(flag_upserts, F.lit(True))
-        return kept.union(revised)
+        return self._combine(self._live_writes(), flag_upserts)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The seed and all appended rows as a stream, for a table with a declared schema that only grows.
@@ -126,9 +112,12 @@ class ParquetTable:
             return self._write(UPSERT if live else FULL, rows)
 
     def compact(self) -> None:
-        """Rewrite the table as one folder, which any Parquet reader can use."""
-        with self._lock:
-            self.replace(self.read())
+        """Rewrite the table as one folder, which any Parquet reader can use.
+
+        It supersedes only the writes that it has read, so it may run beside the process that writes the table.
+        """
+        if live := self._live_writes():
+            self._write(FULL, self._combine(live), number=live[-1].number + 1)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to expire."""
@@ -147,6 +136,22 @@ class ParquetTable:
         last_full = max((write.number for write in writes if write.kind == FULL), default=0)
         return [write for write in writes if write.number >= last_full]
 
+    def _combine(self, live: list[_Write], flag_upserts: str | None = None) -> DataFrame:
+        rows = self._scan([write.path for write in live if write.kind != UPSERT], self._schema)
+        upserts = [write.path for write in live if write.kind == UPSERT]
+        if not upserts:
+            return rows.withColumn(flag_upserts, F.lit(False)) if flag_upserts else rows
+
+        revised = self._scan(upserts, StructType(list(rows.schema)).add(_NUMBER, "long"))
+        kept = rows.join(revised.select(*self.key), self.key, "left_anti").select(*rows.columns)
+        if len(upserts) > 1:
+            newest = F.max(_NUMBER).over(Window.partitionBy(*self.key))
+            revised = revised.withColumn("_newest", newest).where(f"{_NUMBER} = _newest")
+        revised = revised.select(*rows.columns)
+        if flag_upserts:
+            kept, revised = kept.withColumn(flag_upserts, F.lit(False)), revised.withColumn(flag_upserts, F.lit(True))
+        return kept.union(revised)
+
     def _scan(self, paths: list[str], schema: StructType | None) -> DataFrame:
         if paths:
             reader = self.spark.read.schema(schema) if schema else self.spark.read
@@ -156,14 +161,14 @@ class ParquetTable:
         # The limit lets the optimizer see that the frame is empty and drop joins against it.
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _write(self, kind: str, rows: DataFrame) -> DataFrame:
+    def _write(self, kind: str, rows: DataFrame, number: int | None = None) -> DataFrame:
         if self._sort_columns:
             rows = rows.withColumns({name: F.expr(sql) for name, sql in self._sort_columns.items()})
             rows = rows.sortWithinPartitions(*self._sort_columns)
         if self._schema:
             rows = rows.to(self._schema)
         with self._lock:
-            number = max((write.number for write in self._writes()), default=0) + 1
+            number = number or max((write.number for write in self._writes()), default=0) + 1
             name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
             path = f"{self.path}/{name}"
             # Streams do not wait for the marker, so an append stays out of their sight until it is complete.

@@ -85,6 +85,16 @@ def test_data_tests_count_failures_and_miss_no_table(warehouse):
     assert outcome.failures["unique mart_run_health.id"] == "no such table"
 
 
+def test_an_unreadable_table_fails_only_its_own_data_tests(warehouse):
+    warehouse.create_tables()
+    (folder,) = Path(warehouse.table(STORIES).path).iterdir()
+    # The damaged file is made up for this test.
+    (folder / "damaged.parquet").write_text("not Parquet")
+    outcome = check_warehouse(warehouse)
+    assert set(rows_of(outcome.report.where("passed"), "table_name")) == {(EVENTS.name,), (AUDIT_LOG.name,)}
+    assert "damaged.parquet" in outcome.failures["unique hn_stories_raw.hn_id"]
+
+
 def test_a_mart_is_served_only_if_it_has_rows(warehouse):
     def served():
         rows, origin = serve(warehouse, LEADERBOARD)

@@ -78,6 +78,22 @@ def test_pending_upserts_are_folded_in(spark, keyed, monkeypatch):
     assert all(Path(path).exists() for path in keyed.superseded())
 
 
+def test_compaction_keeps_what_another_process_writes_meanwhile(spark, keyed, monkeypatch):
+    writer = ParquetTable(spark, keyed.path, SCHEMA, keyed.key)
+    writer.append(frame(spark, SCHEMA, [(1, "old"), (2, "old")]))
+    write = keyed._write
+
+    def write_after_the_other(*arguments, **options):
+        writer.append(frame(spark, SCHEMA, [(3, "new")]))
+        writer.upsert(frame(spark, SCHEMA, [(1, "new")]))
+        return write(*arguments, **options)
+
+    monkeypatch.setattr(keyed, "_write", write_after_the_other)
+    keyed.compact()
+    assert rows_of(keyed.read()) == [(1, "new"), (2, "old"), (3, "new")]
+    assert len(keyed.superseded()) == 1
+
+
 def test_creating_tables_leaves_existing_ones_alone(spark, warehouse):
     warehouse.table(EVENTS).append(table_of(spark, EVENTS, [{"event_id": "1", "event_type": "PushEvent"}]))
     warehouse.create_tables()
