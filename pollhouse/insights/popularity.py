@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +15,9 @@ from pollhouse.functions.text import link_domain, words
 from pollhouse.functions.times import time_literal
 from pollhouse.models.marts import POPULAR_SCORE
 
-# Features are hashed into between 2**12 and 2**18 weights, more for more stories.
-_FEATURE_BITS = (12, 18)
+# The commonest terms get a weight each. The penalty would erase those of rare terms, which only slow the fit down.
+_VOCABULARY = 2**17
+_MIN_STORIES_PER_TERM = 10
 
 # The ridge penalty on the summed loss, so that it fades as stories accumulate.
 _PENALTY = 4.0
@@ -43,9 +44,13 @@ def predict_popularity(stories: DataFrame, split_at: datetime) -> DataFrame:
 
 
 def _examples(stories: DataFrame) -> DataFrame:
-    """The scored, dated stories with their label and their ``terms``: title words and one term per attribute."""
+    """The scored, dated stories with their label and their ``terms``: title words and one term per attribute.
+
+    One term is common to all stories, so the vocabulary is never empty.
+    """
     attributes = F.expr(
         r"""array(
+            'kind=story',
             'site=' || regexp_replace(lower(domain), r'^www\.|[:?#].*', ''),
             'author=' || nvl(author, ''),
             'type=' || nvl(story_type, ''),
@@ -62,8 +67,8 @@ def _examples(stories: DataFrame) -> DataFrame:
 
 
 def _train(examples: DataFrame, count: int) -> PipelineModel:
-    fewest, most = _FEATURE_BITS
-    bits = min(max(count.bit_length() + 2, fewest), most)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=1 << bits, binary=True)
-    regression = LogisticRegression(regParam=_PENALTY / count, standardization=False, maxIter=50, tol=1e-4)
-    return Pipeline(stages=[hashing, regression]).fit(examples)
+    vectorizer = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, minDF=min(_MIN_STORIES_PER_TERM, count)
+    )
+    regression = LogisticRegression(regParam=_PENALTY / count, standardization=False, tol=1e-4)
+    return Pipeline(stages=[vectorizer, regression]).fit(examples)

@@ -44,20 +44,17 @@ def _profiles(events: DataFrame) -> DataFrame:
     types = sorted(row.event_type for row in attributed.select("event_type").distinct().take(MAX_EVENT_TYPES + 1))
     if len(types) > MAX_EVENT_TYPES:
         raise ValueError(f"profiles over more than {MAX_EVENT_TYPES} event types are not supported")
+    counts = [f"type_{index}" for index in range(len(types))]
+    total = F.aggregate(F.array(*counts).cast("array<bigint>"), F.expr("0L"), lambda so_far, count: so_far + count)
+    shares = ", ".join(f"{count} / total_events" for count in counts)
     return checkpoint(
-        attributed.groupBy("actor_login", "event_type")
+        attributed.groupBy("actor_login")
+        .pivot("event_type", types)
         .count()
-        .groupBy("actor_login")
-        .agg(
-            F.expr("sum(count) AS total_events"),
-            F.expr("map_from_entries(collect_list(struct(event_type, count))) AS by_type"),
-        )
-        .withColumn("types", F.lit(types).cast("array<string>"))
-        .selectExpr(
-            "actor_login",
-            "total_events",
-            "transform(types, type -> nvl(try_element_at(by_type, type), 0) / total_events) AS profile",
-        )
+        .toDF("actor_login", *counts)
+        .fillna(0)
+        .withColumn("total_events", total)
+        .selectExpr("actor_login", "total_events", f"CAST(array({shares}) AS array<double>) AS profile")
     )
 
 

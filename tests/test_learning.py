@@ -55,6 +55,13 @@ def test_without_both_classes_the_probability_is_the_popular_share(spark, scores
     assert rows_of(predictions, "popular", "probability") == [(True, share)]
 
 
+def test_two_stories_with_nothing_in_common_are_enough_to_train_on(spark):
+    saturday_night = datetime(2025, 1, 18, 23)
+    hit = {"title": "a", "url": "a", "author": "a", "story_type": "ask", "score": 100, "time_posted": saturday_night}
+    stories = stored_stories(spark, [hit, {"score": 1, "time_posted": NOON}, {"score": 1, "time_posted": SPLIT}])
+    assert rows_of(predict_popularity(stories, SPLIT), "probability") == [(0.5,)]
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_actors_are_nearest_to_their_own_segment(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
