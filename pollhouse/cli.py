@@ -62,7 +62,8 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> list[Outcome]:
     """Load the saved polls of both feeds."""
-    return [ingest_feeds(Warehouse(spark, args.warehouse), args.landing, args.pages, args.stories)]
+    warehouse = Warehouse(spark, args.warehouse)
+    return [ingest_feeds(warehouse, args.landing, args.pages, args.stories, only_new=args.only_new)]
 
 
 def _transform(spark: SparkSession, args: Namespace) -> list[Outcome]:
@@ -77,7 +78,7 @@ def _test(spark: SparkSession, args: Namespace) -> list[Outcome]:
 
 def _refresh(spark: SparkSession, args: Namespace) -> list[Outcome]:
     """Ingest, transform and test."""
-    return refresh(Warehouse(spark, args.warehouse), args.landing, args.pages, args.stories)
+    return refresh(Warehouse(spark, args.warehouse), args.landing, args.pages, args.stories, only_new=args.only_new)
 
 
 def _update_summary(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +130,8 @@ def _start_stream(warehouse: Warehouse, args: Namespace) -> RunningStream:
     if args.job == "timeline":
         return summaries.stream_timeline(warehouse, landed(EVENT_RECORDS), interval=args.interval)
     if args.job == "events":
-        return loads.stream_event_polls(warehouse, landed(EVENT_PAGES), args.pages, interval=args.interval)
+        pages, read_pages = landed(EVENT_PAGES), partial(read_table, warehouse.spark, args.landing, EVENT_PAGES)
+        return loads.stream_event_polls(warehouse, pages, args.pages, interval=args.interval, read_pages=read_pages)
     read_items = partial(read_table, warehouse.spark, args.landing, STORY_ITEMS)
     return loads.stream_story_polls(warehouse, landed(STORY_RANKINGS), read_items, args.stories, interval=args.interval)
 
@@ -160,6 +162,9 @@ def _parser() -> ArgumentParser:
     polls = ArgumentParser(add_help=False)
     polls.add_argument("--pages", type=int, default=DEFAULT_PAGES, help="event pages read per poll")
     polls.add_argument("--stories", type=int, default=DEFAULT_STORY_LIMIT, help="stories kept per poll")
+    landing = ArgumentParser(add_help=False)
+    landing.add_argument("landing", help="the folder of saved responses")
+    landing.add_argument("--only-new", action="store_true", help="skip the polls up to the last audited one")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", metavar="DIR", help="write the whole result to this new Parquet folder")
     output.add_argument("--show", type=int, default=20, metavar="N", help="otherwise print this many rows")
@@ -175,10 +180,10 @@ def _parser() -> ArgumentParser:
     init = command("init", _init, warehouse)
     init.add_argument("--adopt", metavar="DIR", help="start from the Parquet tables in this folder, read in place")
 
-    command("ingest", _ingest, warehouse, polls).add_argument("landing", help="the folder of saved responses")
+    command("ingest", _ingest, warehouse, polls, landing)
     command("transform", _transform, warehouse)
     command("test", _test, warehouse)
-    command("refresh", _refresh, warehouse, polls).add_argument("landing", help="the folder of saved responses")
+    command("refresh", _refresh, warehouse, polls, landing)
 
     update = command("update-summary", _update_summary, warehouse)
     update.add_argument("loaded_since", type=datetime.fromisoformat, help="the UTC load time from which events are new")

@@ -55,6 +55,11 @@ def poll_audit(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(AUDIT_LOG).read().where("poll_id IS NOT NULL")
 
 
+def last_audited_poll(warehouse: Warehouse, feed: Feed) -> int | None:
+    """The feed's latest poll whose load ran to its end, if there is one."""
+    return poll_audit(warehouse).where(F.col("pipeline") == feed.name).agg(F.max("poll_id")).first()[0]
+
+
 def _append(warehouse: Warehouse, feed: Feed, outcomes: DataFrame, started_at: datetime) -> bool:
     rows = outcomes.selectExpr(
         "id",

@@ -6,12 +6,15 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from pollhouse.functions.times import utc_now
 from pollhouse.ingestion import audit
 from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED, Feed
 from pollhouse.ingestion.polls import PollLoad, load_event_polls, load_story_polls
 from pollhouse.plans.outcome import Outcome
-from pollhouse.schemas import EVENT_PAGES, STORY_ITEMS, STORY_RANKINGS
+from pollhouse.schemas import EVENT_PAGES, STORY_ITEMS, STORY_RANKINGS, TableSpec
 from pollhouse.session import describe_error, run_together
 from pollhouse.sources.event_feed import DEFAULT_PAGES
 from pollhouse.sources.story_feed import DEFAULT_STORY_LIMIT
@@ -27,19 +30,29 @@ def ingest_feeds(
     max_pages: int = DEFAULT_PAGES,
     story_limit: int = DEFAULT_STORY_LIMIT,
     load_time: datetime | None = None,
+    only_new: bool = False,
 ) -> Outcome:
     """Load the saved responses in ``landing_dir``. The report is the audit rows of the warehouse's polls.
 
     A feed that breaks down gets a failed audit row and does not stop the other. The job counts as failed
     if a feed or any single poll did.
+
+    With ``only_new``, polls up to the last audited one are not read again, so a scheduled run does not grow with
+    the history. It then misses their late responses, which a run without it picks up.
     """
     spark = warehouse.spark
 
+    def responses(feed: Feed, *specs: TableSpec) -> list[DataFrame]:
+        saved = [read_table(spark, landing_dir, spec) for spec in specs]
+        done = audit.last_audited_poll(warehouse, feed) if only_new else None
+        return saved if done is None else [table.where(F.col("poll_id") > done) for table in saved]
+
     def events() -> PollLoad:
-        return load_event_polls(warehouse, read_table(spark, landing_dir, EVENT_PAGES), max_pages, load_time)
+        (pages,) = responses(EVENT_FEED, EVENT_PAGES)
+        return load_event_polls(warehouse, pages, max_pages, load_time)
 
     def stories() -> PollLoad:
-        rankings, items = read_table(spark, landing_dir, STORY_RANKINGS), read_table(spark, landing_dir, STORY_ITEMS)
+        rankings, items = responses(STORY_FEED, STORY_RANKINGS, STORY_ITEMS)
         return load_story_polls(warehouse, rankings, items, story_limit, load_time)
 
     warehouse.create_tables()

@@ -24,14 +24,15 @@ def refresh(
     max_pages: int = DEFAULT_PAGES,
     story_limit: int = DEFAULT_STORY_LIMIT,
     load_time: datetime | None = None,
+    only_new: bool = False,
 ) -> list[Outcome]:
-    """Run the three stages in order and return the outcome of each.
+    """Run the three stages in order and return the outcome of each. The options are those of the load.
 
     A failed stage stops no later one, because marts of the data at hand are better than none. Every stage can
     be repeated, so after a stop the whole job is simply run again.
     """
     return [
-        _attempt("ingest", lambda: ingest_feeds(warehouse, landing_dir, max_pages, story_limit, load_time)),
+        _attempt("ingest", lambda: ingest_feeds(warehouse, landing_dir, max_pages, story_limit, load_time, only_new)),
         _attempt("transform", lambda: publish_models(warehouse)),
         _attempt("test", lambda: check_warehouse(warehouse)),
     ]

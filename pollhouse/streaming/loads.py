@@ -1,6 +1,6 @@
 """Loading polls as they land. Each micro-batch is a batch load, so the stored table is the only state.
 
-Polls must land whole and in order, any number at a time.
+Polls must land in order, any number at a time. A poll's audit row has the counts of its first load.
 """
 
 from __future__ import annotations
@@ -9,9 +9,9 @@ from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pollhouse.ingestion.polls import PollLoad, load_event_polls, load_story_polls
+from pollhouse.operators.merge import stored_matches, within_key_range
 from pollhouse.schemas import EVENTS, STORIES
 from pollhouse.sources.event_feed import DEFAULT_PAGES
 from pollhouse.sources.story_feed import DEFAULT_STORY_LIMIT
@@ -25,10 +25,17 @@ def stream_event_polls(
     max_pages: int = DEFAULT_PAGES,
     load_time: datetime | None = None,
     interval: str | None = None,
+    read_pages: Callable[[], DataFrame] | None = None,
 ) -> RunningStream:
-    """Keep inserting the new events of a stream of saved pages."""
+    """Keep inserting the new events of a stream of saved pages.
+
+    A page is of no use without those before it. Unless polls land whole, give ``read_pages``, which reads all
+    pages saved so far; each micro-batch is then completed with the other pages of its polls.
+    """
 
     def load(landed: DataFrame, _batch_id: int) -> None:
+        if read_pages:
+            landed = stored_matches(within_key_range(read_pages(), landed, "poll_id"), landed, ["poll_id"])
         _require_audit(load_event_polls(warehouse, landed, max_pages, load_time))
 
     return RunningStream(start_stream(warehouse, "event_polls", pages, load, interval), lambda: warehouse.read(EVENTS))
@@ -49,8 +56,7 @@ def stream_story_polls(
     """
 
     def load(landed: DataFrame, _batch_id: int) -> None:
-        first_poll, last_poll = landed.selectExpr("min(poll_id)", "max(poll_id)").first()
-        items = read_items().where(F.col("poll_id").between(first_poll, last_poll))
+        items = within_key_range(read_items(), landed, "poll_id")
         _require_audit(load_story_polls(warehouse, landed, items, limit, load_time))
 
     query = start_stream(warehouse, "story_polls", rankings, load, interval)

@@ -46,6 +46,19 @@ def test_a_feed_that_breaks_down_does_not_stop_the_other(warehouse, landing):
     assert audited == [("github_events", "failed"), ("hn_stories", "success")]
 
 
+def test_a_scheduled_run_reads_only_new_polls_and_a_full_one_catches_up(warehouse, landing):
+    def ingest(**options):
+        assert ingest_feeds(warehouse, landing, **options).succeeded
+        return [event_id for (event_id,) in rows_of(warehouse.read(EVENTS), "event_id")]
+
+    land_event_poll(landing)
+    land_story_poll(landing)
+    assert ingest(only_new=True) == ["1"]
+    write_table(landing, EVENT_PAGES, [page(1, 2, [event("late")]), page(2, 1, [event("new")])])
+    assert ingest(only_new=True) == ["1", "new"]
+    assert ingest() == ["1", "late", "new"]
+
+
 def test_refresh_carries_on_after_a_failed_stage(warehouse, landing):
     land_event_poll(landing)
     outcomes = refresh(warehouse, landing)

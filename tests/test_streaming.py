@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pollhouse import cli
 from pollhouse.ingestion.audit import poll_audit
 from pollhouse.portable_sql import expand, portable_sql
 from pollhouse.schemas import AUDIT_LOG, EVENT_PAGES, EVENT_RECORDS, EVENTS, STORIES, STORY_ITEMS, STORY_RANKINGS
@@ -131,6 +132,14 @@ def test_a_stream_stops_rather_than_lose_audit_rows(spark, warehouse, landing):
     assert rows_of(poll_audit(warehouse), "poll_id", "records_inserted") == [(1, 1)]
 
 
+def test_the_command_line_stream_completes_polls_that_land_in_pieces(spark, warehouse, landing):
+    for number in (1, 3, 2):
+        write_table(landing, EVENT_PAGES, [page(1, number, [event(number)])])
+    assert cli.main(["stream", warehouse.root, "events", "--landing", landing, "--files-per-batch", "1"], spark) == 0
+    assert rows_of(warehouse.read(EVENTS), "event_id") == [("1",), ("2",), ("3",)]
+    assert poll_audit(warehouse).count() == 1
+
+
 def test_a_stream_with_an_interval_waits_for_files_that_land_later(spark, warehouse, landing):
     records = stream_table(spark, landing, EVENT_RECORDS)
     stream = summaries.stream_timeline(warehouse, records, interval="100 milliseconds")
