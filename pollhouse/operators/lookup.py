@@ -67,13 +67,19 @@ class Lookup:
         return salted.join(repeated, F.expr(f"{on} <=> _key AND _row_salt = _salt")).drop("_key", "_salt", "_row_salt")
 
 
+def checkpoint_sized(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """Compute the rows now, and tell whether they are within the session's broadcast threshold."""
+    saved, totals = checkpoint_measured(rows, bytes=_total_bytes(rows))
+    return saved, totals["bytes"] <= _broadcast_limit(rows.sparkSession)
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute and measure the rows now, and mark them for broadcast if they are within the session's threshold.
 
     Larger ones are joined by a plain shuffle of both sides, whose hot partitions adaptive execution does split.
     """
-    saved, totals = checkpoint_measured(rows, bytes=_total_bytes(rows))
-    return saved.hint("broadcast" if totals["bytes"] <= _broadcast_limit(rows.sparkSession) else "merge")
+    saved, small = checkpoint_sized(rows)
+    return saved.hint("broadcast" if small else "merge")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

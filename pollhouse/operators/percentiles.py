@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.operators.lookup import broadcast_if_small
+from pollhouse.operators.lookup import checkpoint_sized
 
 
 def exact_percentiles(
@@ -21,7 +21,7 @@ def exact_percentiles(
     """
     blocked = rows.selectExpr(key, f"{value} AS value", f"shiftright({value}, {block_bits}) AS block")
     places = ", ".join(f"'{name}', (total * {percent} + 99) div 100 - ahead" for name, percent in percents.items())
-    targets = (
+    targets, few_targets = checkpoint_sized(
         blocked.groupBy(key, "block")
         .count()
         .selectExpr(
@@ -33,11 +33,13 @@ def exact_percentiles(
         .where("place BETWEEN 1 AND count")
         .drop("count")
     )
+    if few_targets:
+        candidates = blocked.join(F.broadcast(targets), [key, "block"]).groupBy(key, "name", "place", "value").count()
+    else:
+        # Counting first leaves a block no more rows than it has values, so the join has no hot spot.
+        candidates = blocked.groupBy(key, "block", "value").count().join(targets.hint("merge"), [key, "block"])
     return (
-        blocked.join(broadcast_if_small(targets), [key, "block"])
-        .groupBy(key, "name", "place", "value")
-        .count()
-        .repartition(key)
+        candidates.repartition(key)
         .selectExpr("*", f"sum(count) OVER (PARTITION BY {key}, name ORDER BY value) AS reached")
         .where("reached >= place")
         .groupBy(key)
