@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 
-# Any subset of edges may be contracted on its own, so a task holds no more than this many Arrow batches at once.
-BATCHES_AT_ONCE = 200
+# Any subset of edges may be contracted on its own, so a task holds only about this many bytes of them at once.
+CHUNK_BYTES = 128 * 2**20
 
 # This module travels with the task, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,9 +21,7 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     An edge has ``src``, ``dst``, ``src_priority`` and ``dst_priority``.
     """
-    batches = iter(batches)
-    while chunk := list(islice(batches, BATCHES_AT_ONCE)):
-        edges = pa.Table.from_batches(chunk)
+    for edges in _chunks(batches):
         ends = pa.concat_arrays([*edges["src"].chunks, *edges["dst"].chunks]).dictionary_encode()
         codes = ends.indices.to_numpy()
         priorities = np.empty(len(ends.dictionary), dtype=np.int64)
@@ -35,6 +32,18 @@ def local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "root": nodes.take(_smallest_connected(src, dst, len(nodes)))})
 
 
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= CHUNK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _smallest_connected(src: np.ndarray, dst: np.ndarray, nodes: int) -> np.ndarray:
     """For each of the nodes 0 to ``nodes - 1``, the smallest one that it is connected to."""
     root = np.arange(nodes)

@@ -35,7 +35,7 @@ class Lookup:
         self.size = totals["size"]
         self._key, self._weight = key, weight
         self._fits_broadcast = totals["bytes"] <= _broadcast_limit(spark)
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        partitions = _shuffle_partitions(spark)
         self._rows_per_salt = int(totals["weight"] * _HOT_SHARE / partitions) + 1
 
     def salts(self, weight: str) -> str:
@@ -82,6 +82,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return saved.hint("broadcast" if small else "merge")
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasting is switched off."""
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -17,9 +17,9 @@ from pollhouse.storage.scratch import checkpoint
 
 
 def small_frame(spark: SparkSession, ddl: str, records: Sequence[Mapping[str, Any]]) -> DataFrame:
-    """A few figures that a job reports, as one partition. Passed as Arrow, they need no Python workers."""
+    """A few figures that a job reports. Passed as Arrow, they need no Python workers."""
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema).coalesce(1)
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), to_arrow_schema(schema)), schema)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -149,7 +149,8 @@ def test_checks_treat_empty_text_as_a_value_and_nulls_as_distinct(spark):
     assert rows_of(checks.repeated_values(rows, "n")) == []
 
 
-def test_components_join_long_chains_and_hubs_across_tasks(spark):
+def test_components_join_long_chains_and_hubs_across_tasks(spark, monkeypatch):
+    monkeypatch.setattr("pollhouse.operators.contraction.CHUNK_BYTES", 16_000)
     chain = [(f"chain{n:05d}", f"chain{n + 1:05d}") for n in range(3000)]
     star = [("star", f"star{n}") for n in range(1500)]
     pairs = [(f"pair{n}", f"pair{n}+") for n in range(50)] * 2
