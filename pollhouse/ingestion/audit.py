@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pollhouse.functions.times import time_literal, utc_now
 from pollhouse.ingestion.feeds import Feed
 from pollhouse.ingestion.writers import insert_absent
 from pollhouse.schemas import AUDIT_LOG
+from pollhouse.storage.table import ParquetTable
 from pollhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -26,7 +28,8 @@ def log_polls(warehouse: Warehouse, feed: Feed, outcomes: DataFrame, started_at:
     ``outcomes`` has ``poll_id``, ``fetched``, ``inserted``, ``skipped`` and ``error_message``. A row's id is a
     hash of feed and poll, so a replayed poll finds its row and adds no second one.
     """
-    return _append(warehouse, feed, outcomes.withColumn("id", F.xxhash64(F.lit(feed.name), "poll_id")), started_at)
+    identified = outcomes.withColumn("id", F.xxhash64(F.lit(feed.name), "poll_id"))
+    return _log(warehouse, feed, identified, started_at, write=insert_absent)
 
 
 def log_load(
@@ -47,7 +50,7 @@ def log_load(
         """,
         {"run": uuid.uuid4().hex, "error": error_message, "fetched": fetched, "inserted": inserted, "skipped": skipped},
     )
-    return _append(warehouse, feed, outcome, started_at)
+    return _log(warehouse, feed, outcome, started_at, write=ParquetTable.append)
 
 
 def poll_audit(warehouse: Warehouse) -> DataFrame:
@@ -60,7 +63,13 @@ def last_audited_poll(warehouse: Warehouse, feed: Feed) -> int | None:
     return poll_audit(warehouse).where(F.col("pipeline") == feed.name).agg(F.max("poll_id")).first()[0]
 
 
-def _append(warehouse: Warehouse, feed: Feed, outcomes: DataFrame, started_at: datetime) -> bool:
+def _log(
+    warehouse: Warehouse,
+    feed: Feed,
+    outcomes: DataFrame,
+    started_at: datetime,
+    write: Callable[[ParquetTable, DataFrame], DataFrame],
+) -> bool:
     rows = outcomes.selectExpr(
         "id",
         "poll_id",
@@ -71,7 +80,7 @@ def _append(warehouse: Warehouse, feed: Feed, outcomes: DataFrame, started_at: d
         "error_message",
     ).withColumns({"started_at": time_literal(started_at), "finished_at": time_literal(utc_now())})
     try:
-        insert_absent(warehouse.table(AUDIT_LOG), rows)
+        write(warehouse.table(AUDIT_LOG), rows)
     except Exception:
         logger.exception("could not write the audit rows of %s", feed.name)
         return False
