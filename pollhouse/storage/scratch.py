@@ -63,6 +63,17 @@ def checkpoint_measured(rows: DataFrame, **aggregates: str) -> tuple[DataFrame,
     return saved, json.loads(observed._jdf.queryExecution().observedMetrics().apply("totals").json())
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in the shared folder. Whatever is written there is removed when the block ends."""
+    folder = new_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        file_system, location = files.locate(spark, folder)
+        file_system.delete(location, True)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """The rows as a Parquet table of their own, which is removed when the block ends.
@@ -70,10 +81,6 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     Unlike a checkpoint, it lets each reader prune columns and tells Spark its true size for planning joins.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "staged")
-    rows.write.parquet(folder)
-    try:
+    with temporary_folder(spark, "staged") as folder:
+        rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(files.escape_glob(folder))
-    finally:
-        file_system, location = files.locate(spark, folder)
-        file_system.delete(location, True)
