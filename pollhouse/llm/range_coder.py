@@ -189,8 +189,8 @@ def _to_symbols(blocks: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndar
     alphabets, symbols = [], np.zeros((len(blocks), max(map(len, blocks))), np.uint16)
     steps = np.arange(symbols.shape[1], dtype=np.uint16)
     for block, row in zip(blocks, symbols):
-        narrowest = np.min_scalar_type((int(block.max()) + 1) * MAX_BLOCK_IDS)
-        keys = np.sort(block.astype(narrowest) * MAX_BLOCK_IDS + steps[: len(block)])
+        key_type = np.int32 if block.max() < 2 ** (31 - _STEP_BITS) else np.int64
+        keys = np.sort(block.astype(key_type) << _STEP_BITS | steps[: len(block)])
         starts, counts = runs(ids := keys >> _STEP_BITS)
         row.put(keys & MAX_BLOCK_IDS - 1, steps[: len(starts)].repeat(counts))
         alphabets.append(ids[starts].astype(np.int64))

@@ -34,7 +34,7 @@ from pollhouse.storage.files import escape_glob
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_TOKENIZE_BYTES = 6 * 2**20
+_TOKENIZE_BYTES = 5 * 2**20
 
 _SEGMENTS = "segment int, doc_ids array<long>, n_tokens array<long>, blocks array<binary>"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -46,7 +46,7 @@ def write_tokens(
     end_id: int,
     tokenizer_file: str | None = None,
     block_ids: int = 2048,
-    file_bytes: int = 16 * 2**20,
+    file_bytes: int = 14 * 2**20,
 ) -> None:
     """Tokenize every ``text``, append ``end_id`` to each, and write the ids to the new folder ``path``.
 
