@@ -30,6 +30,8 @@ from pollhouse.llm.text import BETWEEN_SPACES, Words
 
 _HEAPS_EXPONENT = 0.75
 _LANE_TOKENS = 128
+# Building the automaton takes about 35 bytes of memory per byte of text.
+_BLOCK_BYTES = 5 * 2**20
 
 # The hash of the token that ends a document. As a history it stands for the start of the next one.
 _END = 0
@@ -54,7 +56,7 @@ def score_documents(documents: DataFrame, is_training: Column, order: int = 3, p
     score is 0. Rows without an id are left out, and rows that share an id count once, with the greatest text.
     No documents give no rows.
     """
-    blocks = Blocks(documents, F.coalesce(is_training, F.lit(False)).alias("is_training"))
+    blocks = Blocks(documents, F.coalesce(is_training, F.lit(False)).alias("is_training"), block_bytes=_BLOCK_BYTES)
     ngrams = partial(_ngrams, order, blocks.key_mask(spare_bits=20))
 
     def count(block: pa.Table) -> Iterator[Tally]:
