@@ -100,12 +100,12 @@ class MemoizingTokenizer:
 
 
 def _word_cuts(text: bytes) -> np.ndarray:
-    """Whether a piece starts at each byte: the blank before a word, a word after a newline, a stop after a word."""
+    """Whether a piece starts at each byte: the blank before a word, a word after a newline, the end of a word."""
     classes = np.frombuffer(b"".join([b"\0", text.translate(_BYTE_CLASSES), b"\0\0"]), np.uint8)
     before, here, after = classes[:-2], classes[1:-1], classes[2:]
     is_cut = (here & _BLANK > 0) & (after & _WORD_START > 0)
     is_cut |= (before & _NEWLINE > 0) & (here & _WORD_START > 0)
-    is_cut |= (before & _LETTER > 0) & (here & _STOP > 0)
+    is_cut |= (before & _LETTER > 0) & (here & (_STOP | _BLANK) > 0)
     return is_cut
 
 
