@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,8 @@ from pollhouse.functions.text import link_domain, words
 from pollhouse.functions.times import time_literal
 from pollhouse.models.marts import POPULAR_SCORE
 
-# The commonest terms get a weight each. The penalty would erase those of rare terms, which only slow the fit down.
-_VOCABULARY = 2**17
-_MIN_STORIES_PER_TERM = 10
+# Every term is hashed to a weight. There are about eight weights per term, as far as these powers of two allow.
+_FEWEST_BITS, _MOST_BITS = 12, 22
 
 # The ridge penalty on the summed loss, so that it fades as stories accumulate.
 _PENALTY = 4.0
@@ -44,13 +43,9 @@ def predict_popularity(stories: DataFrame, split_at: datetime) -> DataFrame:
 
 
 def _examples(stories: DataFrame) -> DataFrame:
-    """The scored, dated stories with their label and their ``terms``: title words and one term per attribute.
-
-    One term is common to all stories, so the vocabulary is never empty.
-    """
+    """The scored, dated stories with their label and their ``terms``: title words and one term per attribute."""
     attributes = F.expr(
         r"""array(
-            'kind=story',
             'site=' || regexp_replace(lower(domain), r'^www\.|[:?#].*', ''),
             'author=' || nvl(author, ''),
             'type=' || nvl(story_type, ''),
@@ -67,8 +62,8 @@ def _examples(stories: DataFrame) -> DataFrame:
 
 
 def _train(examples: DataFrame, count: int) -> PipelineModel:
-    vectorizer = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=_VOCABULARY, minDF=min(_MIN_STORIES_PER_TERM, count)
-    )
+    (terms,) = examples.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
+    bits = min(max((8 * terms).bit_length() - 1, _FEWEST_BITS), _MOST_BITS)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**bits)
     regression = LogisticRegression(regParam=_PENALTY / count, standardization=False, tol=1e-4)
-    return Pipeline(stages=[vectorizer, regression]).fit(examples)
+    return Pipeline(stages=[hashing, regression]).fit(examples)

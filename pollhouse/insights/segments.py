@@ -5,15 +5,15 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from pollhouse.operators.cumulative import totals_before
+from pollhouse.operators.lookup import Lookup
 from pollhouse.storage.scratch import checkpoint, checkpoint_measured
 
-# Every event type is one dimension of a profile and of the segment centres.
-MAX_EVENT_TYPES = 10_000
-
 _PROFILES_PER_TASK = 500_000
 _MIN_TASKS = 8
 _ATTEMPTS = 10
@@ -25,7 +25,7 @@ def segment_actors(events: DataFrame, segments: int = 4, seed: int = 0) -> DataF
     Most actors have one of a few profiles, so the distinct profiles are clustered, weighted by their actors.
     They are laid out by content first, which makes the grouping the same on any cluster and for any file layout.
     """
-    actors = _profiles(events)
+    actors, types = _profiles(events)
     profiles, size = checkpoint_measured(actors.groupBy("profile").count(), profiles="count(*)")
     k = min(segments, size["profiles"])
     if k < 2:
@@ -33,29 +33,32 @@ def segment_actors(events: DataFrame, segments: int = 4, seed: int = 0) -> DataF
 
     tasks = max(_MIN_TASKS, math.ceil(size["profiles"] / _PROFILES_PER_TASK))
     laid_out = profiles.repartition(tasks, "profile").sortWithinPartitions("profile")
-    model = _fit(laid_out.withColumn("features", array_to_vector("profile")), k, seed)
-    assigned = model.transform(actors.withColumn("features", array_to_vector("profile")))
+    model = _fit(laid_out.withColumn("features", _sparse_vector("profile", types)), k, seed)
+    assigned = model.transform(actors.withColumn("features", _sparse_vector("profile", types)))
     return assigned.selectExpr("actor_login", "total_events", "prediction AS segment")
 
 
-def _profiles(events: DataFrame) -> DataFrame:
-    """Every login's ``total_events`` and its ``profile``, an array with its share of each event type."""
+def _profiles(events: DataFrame) -> tuple[DataFrame, int]:
+    """Every login's ``total_events`` and ``profile``, a sparse vector of its types' shares, and the number of types."""
     attributed = events.where("actor_login IS NOT NULL AND event_type IS NOT NULL")
-    types = sorted(row.event_type for row in attributed.select("event_type").distinct().take(MAX_EVENT_TYPES + 1))
-    if len(types) > MAX_EVENT_TYPES:
-        raise ValueError(f"profiles over more than {MAX_EVENT_TYPES} event types are not supported")
-    counts = [f"type_{index}" for index in range(len(types))]
-    total = F.aggregate(F.array(*counts).cast("array<bigint>"), F.expr("0L"), lambda so_far, count: so_far + count)
-    shares = ", ".join(f"{count} / total_events" for count in counts)
-    return checkpoint(
-        attributed.groupBy("actor_login")
-        .pivot("event_type", types)
-        .count()
-        .toDF("actor_login", *counts)
-        .fillna(0)
-        .withColumn("total_events", total)
-        .selectExpr("actor_login", "total_events", f"CAST(array({shares}) AS array<double>) AS profile")
+    counts = checkpoint(attributed.groupBy("actor_login", "event_type").count())
+    types = counts.groupBy("event_type").agg(F.count("*").alias("actors"), F.lit(1).alias("one"))
+    numbered = totals_before(types, [], ["event_type"], F.shiftright(F.hash("event_type"), 20), {"index": "one"})
+    index = Lookup(numbered, "event_type", "actors")
+    shares = "transform(entries.count, count -> count / total_events)"
+    actors = (
+        index.attach(counts, "int(index) AS index", spread_by="actor_login")
+        .groupBy("actor_login")
+        .agg(F.sum("count").alias("total_events"), F.expr("sort_array(collect_list((index, count))) AS entries"))
+        .selectExpr("actor_login", "total_events", f"struct(entries.index AS indices, {shares} AS values) AS profile")
     )
+    return checkpoint(actors), index.size
+
+
+def _sparse_vector(profile: str, size: int) -> Column:
+    """No SQL function builds a sparse vector, but the JSON reader can."""
+    fields = F.expr(f"struct(struct(0 AS type, {size} AS size, {profile}.indices, {profile}.values) AS vector)")
+    return F.from_json(F.to_json(fields), StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]
 
 
 def _fit(profiles: DataFrame, k: int, seed: int) -> KMeansModel:

@@ -59,7 +59,8 @@ def test_two_stories_with_nothing_in_common_are_enough_to_train_on(spark):
     saturday_night = datetime(2025, 1, 18, 23)
     hit = {"title": "a", "url": "a", "author": "a", "story_type": "ask", "score": 100, "time_posted": saturday_night}
     stories = stored_stories(spark, [hit, {"score": 1, "time_posted": NOON}, {"score": 1, "time_posted": SPLIT}])
-    assert rows_of(predict_popularity(stories, SPLIT), "probability") == [(0.5,)]
+    ((probability,),) = rows_of(predict_popularity(stories, SPLIT), "probability")
+    assert 0.25 < probability < 0.45
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
@@ -96,6 +97,23 @@ def test_few_profiles_get_a_segment_each(spark, mixes):
     assert segments == [(number,) for number in range(len(mixes)) for _ in range(2)]
 
 
+def test_actors_are_segmented_over_any_number_of_event_types(spark):
+    rare = spark.range(10_001).selectExpr("string(id % 40) AS actor_login", "'rare ' || id AS event_type")
+    usual = spark.range(10_000).selectExpr("string(id % 40) AS actor_login", "'usual ' || id % 4 AS event_type")
+    found = segment_actors(rare.union(usual)).selectExpr("int(actor_login) % 4", "segment").distinct()
+    assert sorted(segment for _, segment in rows_of(found)) == [0, 1, 2, 3]
+
+
+def test_themes_of_thousands_of_words_are_recovered_the_same_each_time(spark):
+    rng = random.Random(1)
+    titles = [" ".join(f"theme{number % 8}word{word}" for word in rng.sample(range(700), 5)) for number in range(16_000)]
+    stories = staged_stories(spark, [{"title": title} for title in [*titles, "the", "unheard"]])
+    assigned = rows_of(assign_topics(stories), "hn_id", "topic")
+    assert all(topic is not None for _, topic in assigned)
+    assert sorted(topic for _, topic in {(hn_id % 8, topic) for hn_id, topic in assigned[:-2]}) == list(range(8))
+    assert rows_of(assign_topics(stories), "hn_id", "topic") == assigned
+
+
 def test_planted_topics_are_recovered(spark):
     rng = random.Random(5)
     themes = [[f"{theme}{letter}" for letter in "abcdef"] for theme in ("space", "cooking", "музыка")]
