@@ -12,19 +12,46 @@ from pollhouse.functions import ColumnOrName
 EMPTY_PAYLOAD_SIZE = len("{}")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Unicode reserves these code points for use inside a program.
+_NUMBER_MARK = "\ufdd0\ufdd1"
 
 
 def parse_json_strictly(text: ColumnOrName, sql_type: str) -> Column:
     """The text as a value of ``sql_type``; null unless all of it is well-formed JSON of that shape.
 
     On its own, ``from_json`` ignores whatever follows the first value and reads an object as an array of one.
-    Parsing the text as a member of an envelope, followed by an end mark, rules out both.
+    Parsing the text as a member of an envelope, followed by an end mark, rules out both. The mark is a hash of the
+    text, which the text cannot forge, and the envelope may have no further members.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"value {sql_type}, complete boolean, fault string", _STRICT_JSON)
+    mark = F.xxhash64(text)
+    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"mark":'), mark.cast("string"), F.lit("}"))
+    parsed = F.from_json(envelope, f"value {sql_type}, mark bigint, fault string", _STRICT_JSON)
     # The one-element array gives the parsed value a name, so the text is parsed once.
-    sound = F.filter(F.array(parsed), lambda result: result["complete"] & F.isnull(result["fault"]))
-    return F.get(sound, 0)["value"]
+    sound = F.filter(F.array(parsed), lambda result: (result["mark"] == mark) & F.isnull(result["fault"]))
+    return F.when(F.array_size(F.json_object_keys(envelope)) == 2, F.get(sound, 0)["value"])
+
+
+def without_members(json_text: ColumnOrName) -> Column:
+    """Well-formed JSON with every string emptied and every object turned into an array. Numbers keep their places."""
+    return F.translate(F.regexp_replace(json_text, _STRING, '""'), "{}:", "[],")
+
+
+def has_fragile_numbers(json_text: ColumnOrName) -> Column:
+    """Whether the text may hold a number that Spark would spell differently when it hands nested JSON back as text."""
+    fragile = r"-0(?![.\d])|-?(?:[\d.]++[eE]|\d{8,}+\.|0\.000|\d++\.(?:\d{9}|\d+0\s*[,\]}]))"
+    return F.regexp_like(json_text, F.lit(rf"[:,\[]\s*+(?=[-\d])(?:{fragile})"))
+
+
+def shield_numbers(json_text: ColumnOrName) -> Column:
+    """Well-formed JSON with each number as a marked string, which parsing leaves as it was sent."""
+    up_to_number = rf'\G((?:[^"\d-]++|{_STRING})*+)([-+.\deE]++)'
+    return F.regexp_replace(json_text, up_to_number, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unshield_numbers(json_text: ColumnOrName) -> Column:
+    """Undo :func:`shield_numbers` in a part of its result."""
+    return F.regexp_replace(json_text, rf'"?{_NUMBER_MARK}([-+.\deE]++)"?', "$1")
 
 
 def unescape_surrogates(json_text: ColumnOrName) -> Column:

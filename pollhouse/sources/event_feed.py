@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.functions.documents import parse_json_strictly, payload_size, unescape_surrogates
+from pollhouse.functions.documents import (
+    has_fragile_numbers,
+    parse_json_strictly,
+    payload_size,
+    shield_numbers,
+    unescape_surrogates,
+    unshield_numbers,
+)
 
 DEFAULT_PAGES = 3
 
@@ -56,7 +63,15 @@ def _page_events(body: str) -> Column:
     """The events of one response; null unless it is a well-formed array.
 
     A page with a mistyped element takes a slower path, element by element, so that the others survive.
+    So do the payloads of a page whose numbers would not come through as they were sent.
     """
     elements = parse_json_strictly(body, "array<string>")
     one_by_one = F.transform(elements, lambda element: F.from_json(element, EVENT_JSON))
-    return F.coalesce(parse_json_strictly(body, f"array<{EVENT_JSON}>"), one_by_one)
+    events = F.coalesce(parse_json_strictly(body, f"array<{EVENT_JSON}>"), one_by_one)
+
+    def with_exact_payload(event: Column, shielded: Column) -> Column:
+        payload = unshield_numbers(F.from_json(shielded, "payload string")["payload"])
+        return F.when(F.isnull(shielded), event).otherwise(event.withField("payload", payload))
+
+    shielded_events = F.when(has_fragile_numbers(body), F.from_json(shield_numbers(body), "array<string>"))
+    return F.zip_with(events, F.coalesce(shielded_events, F.array()), with_exact_payload)

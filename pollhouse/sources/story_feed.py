@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.functions.documents import parse_json_strictly
+from pollhouse.functions.documents import parse_json_strictly, without_members
 from pollhouse.functions.numbers import whole_number
 
 DEFAULT_STORY_LIMIT = 100
@@ -28,7 +28,10 @@ def ranked_ids(rankings: DataFrame, limit: int = DEFAULT_STORY_LIMIT) -> DataFra
 
     An element that is not an integer uses up its place but gives no row; an unusable ranking gives none at all.
     """
-    elements = F.slice(parse_json_strictly("body", "array<variant>"), 1, limit)
+    # A variant cannot hold an object that repeats a key, and such an element must not cost the others their places.
+    simplified = F.when(F.isnotnull(parse_json_strictly("body", "array<string>")), without_members("body"))
+    elements = F.coalesce(parse_json_strictly("body", "array<variant>"), F.from_json(simplified, "array<variant>"))
+    elements = F.slice(elements, 1, limit)
     integers = "transform(elements, e -> if(schema_of_variant(e) = 'BIGINT', try_cast(e AS bigint), NULL))"
     return (
         rankings.withColumn("elements", elements)
@@ -48,13 +51,12 @@ def top_stories(rankings: DataFrame, items: DataFrame, limit: int = DEFAULT_STOR
     """
     # Spark sizes the ranked ids by the far smaller rankings they come from, and must not broadcast them.
     ranked = ranked_ids(rankings, LOOKUPS_PER_STORY * limit).hint("merge")
-    looked_up = ranked.join(items.dropDuplicates(["poll_id", "item_id"]), ["poll_id", "item_id"])
     # As a generator's output, the fields cannot be inlined into the filters, which would parse each body again.
-    item = F.inline(F.array(parse_json_strictly("body", ITEM_JSON)))
+    parsed = items.select("poll_id", "item_id", F.inline(F.array(parse_json_strictly("body", ITEM_JSON))))
+    usable = parsed.where(F.col("type").isin(*STORY_TYPES)).where("title <> ''").dropDuplicates(["poll_id", "item_id"])
     return (
-        looked_up.select("poll_id", "fetched_at", "position", "item_id", item)
-        .where(F.col("type").isin(*STORY_TYPES))
-        .where("title <> ''")
+        ranked.join(usable, ["poll_id", "item_id"])
+        .select(*ranked.columns, *parsed.columns[2:])
         .withColumn("usable_so_far", F.expr("count(*) OVER (PARTITION BY poll_id ORDER BY position)"))
         .where(f"usable_so_far <= {limit}")
         .withColumns({"id": whole_number("id", "bigint"), "time": whole_number("time", "bigint")})
