@@ -7,7 +7,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pollhouse.operators.lookup import checkpoint_sized
+from pollhouse.operators.cumulative import totals_before
+from pollhouse.operators.lookup import broadcast_if_small, checkpoint_sized
+from pollhouse.storage.scratch import checkpoint
+
+# The blocks of one key are summed in stretches of 2**14, however widely its values are spread.
+_STRETCH_BITS = 14
 
 
 def exact_percentiles(
@@ -21,14 +26,12 @@ def exact_percentiles(
     """
     blocked = rows.selectExpr(key, f"{value} AS value", f"shiftright({value}, {block_bits}) AS block")
     places = ", ".join(f"'{name}', (total * {percent} + 99) div 100 - ahead" for name, percent in percents.items())
+    counts = checkpoint(blocked.groupBy(key, "block").count())
+    stretch = F.shiftright("block", _STRETCH_BITS)
+    totals = broadcast_if_small(counts.groupBy(key).agg(F.sum("count").alias("total")))
     targets, few_targets = checkpoint_sized(
-        blocked.groupBy(key, "block")
-        .count()
-        .selectExpr(
-            "*",
-            f"sum(count) OVER (PARTITION BY {key} ORDER BY block) - count AS ahead",
-            f"sum(count) OVER (PARTITION BY {key}) AS total",
-        )
+        totals_before(counts, [key], ["block"], stretch, {"ahead": "count"})
+        .join(totals, key)
         .selectExpr(key, "block", "count", f"explode(map({places})) AS (name, place)")
         .where("place BETWEEN 1 AND count")
         .drop("count")
