@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pollhouse.dashboard.serving import PAGES, Filters, serve_page
+from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED
+from pollhouse.ingestion.polls import LoadOptions
 from pollhouse.models.catalog import MODELS, STORED
 from pollhouse.plans.data_tests import check_warehouse
 from pollhouse.plans.exchange import export_table, import_table
@@ -21,12 +24,12 @@ from pollhouse.plans.outcome import Outcome
 from pollhouse.plans.refresh import refresh
 from pollhouse.plans.serving import run_sql
 from pollhouse.plans.transform import publish_models
-from pollhouse.schemas import EVENT_PAGES, EVENT_RECORDS, EVENTS, STORY_ITEMS, STORY_RANKINGS
+from pollhouse.schemas import EVENT_RECORDS, EVENTS
 from pollhouse.session import build_session
 from pollhouse.sources.event_feed import DEFAULT_PAGES
 from pollhouse.sources.relational import SETTINGS_PREFIX, Database
 from pollhouse.sources.story_feed import DEFAULT_STORY_LIMIT
-from pollhouse.sources.tables import read_table, stream_table
+from pollhouse.sources.tables import stream_table
 from pollhouse.storage.warehouse import Warehouse
 from pollhouse.streaming import loads, summaries
 from pollhouse.streaming.runner import RunningStream
@@ -61,9 +64,10 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> list[Outcome]:
-    """Load the saved polls of both feeds."""
-    warehouse = Warehouse(spark, args.warehouse)
-    return [ingest_feeds(warehouse, args.landing, args.pages, args.stories, only_new=args.only_new)]
+    """Load the polls of both feeds that have newly landed responses."""
+    outcome = ingest_feeds(Warehouse(spark, args.warehouse), args.landing, _options(args), args.rescan)
+    outcome.report.show(truncate=60)
+    return [outcome]
 
 
 def _transform(spark: SparkSession, args: Namespace) -> list[Outcome]:
@@ -78,7 +82,7 @@ def _test(spark: SparkSession, args: Namespace) -> list[Outcome]:
 
 def _refresh(spark: SparkSession, args: Namespace) -> list[Outcome]:
     """Ingest, transform and test."""
-    return refresh(Warehouse(spark, args.warehouse), args.landing, args.pages, args.stories, only_new=args.only_new)
+    return refresh(Warehouse(spark, args.warehouse), args.landing, _options(args), args.rescan)
 
 
 def _update_summary(spark: SparkSession, args: Namespace) -> None:
@@ -98,8 +102,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Take over a stored table from a relational database."""
-    new_rows = import_table(Warehouse(spark, args.warehouse), _database(spark), STORED[args.table], args.split_by)
-    print(f"{new_rows} new rows")
+    warehouse = Warehouse(spark, args.warehouse)
+    counts = import_table(warehouse, _database(spark), STORED[args.table], args.source, args.split_by).counts
+    print(*(f"{outcome}: {count}" for outcome, count in counts.items()), sep="\n")
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -114,26 +119,39 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
     print(*table.superseded(), sep="\n")
 
 
+def _superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the folders of all tables and marts that can be expired."""
+    print(*Warehouse(spark, args.warehouse).superseded(), sep="\n")
+
+
+def _page(spark: SparkSession, args: Namespace) -> None:
+    """Answer a dashboard page from the warehouse."""
+    filters = Filters(args.event_type, args.actor, args.min_score, args.story_type, args.search)
+    _deliver(serve_page(Warehouse(spark, args.warehouse), args.page, filters), args)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a folder of Parquet tables."""
-    _deliver(ready_made_queries()[args.name](spark, args.data_dir), args)
+    """Run a ready-made query over a folder of Parquet tables, with a --param for each argument to change."""
+    arguments = {name: json.loads(value) for name, value in args.param}
+    _deliver(ready_made_queries()[args.name](spark, args.data_dir, **arguments), args)
 
 
 def _start_stream(warehouse: Warehouse, args: Namespace) -> RunningStream:
     if args.job in ("summary", "leaderboard"):
         follow = summaries.stream_summary if args.job == "summary" else summaries.stream_leaderboard
-        return follow(warehouse, warehouse.table(EVENTS).stream(args.files_per_batch), interval=args.interval)
+        return follow(warehouse, warehouse.stream(EVENTS, args.job, args.files_per_batch), interval=args.interval)
 
     if not args.landing:
         raise SystemExit(f"the {args.job} stream needs --landing")
-    landed = partial(stream_table, warehouse.spark, args.landing, files_per_batch=args.files_per_batch)
     if args.job == "timeline":
-        return summaries.stream_timeline(warehouse, landed(EVENT_RECORDS), interval=args.interval)
-    if args.job == "events":
-        pages, read_pages = landed(EVENT_PAGES), partial(read_table, warehouse.spark, args.landing, EVENT_PAGES)
-        return loads.stream_event_polls(warehouse, pages, args.pages, interval=args.interval, read_pages=read_pages)
-    read_items = partial(read_table, warehouse.spark, args.landing, STORY_ITEMS)
-    return loads.stream_story_polls(warehouse, landed(STORY_RANKINGS), read_items, args.stories, interval=args.interval)
+        records = stream_table(warehouse.spark, args.landing, EVENT_RECORDS, args.files_per_batch)
+        return summaries.stream_timeline(warehouse, records, interval=args.interval)
+    feed = EVENT_FEED if args.job == "events" else STORY_FEED
+    return loads.stream_polls(warehouse, feed, args.landing, _options(args), args.interval, args.files_per_batch)
+
+
+def _options(args: Namespace) -> LoadOptions:
+    return LoadOptions(args.pages, args.stories)
 
 
 def _database(spark: SparkSession) -> Database:
@@ -164,7 +182,7 @@ def _parser() -> ArgumentParser:
     polls.add_argument("--stories", type=int, default=DEFAULT_STORY_LIMIT, help="stories kept per poll")
     landing = ArgumentParser(add_help=False)
     landing.add_argument("landing", help="the folder of saved responses")
-    landing.add_argument("--only-new", action="store_true", help="skip the polls up to the last audited one")
+    landing.add_argument("--rescan", action="store_true", help="load all saved polls again, not only those with news")
     output = ArgumentParser(add_help=False)
     output.add_argument("--output", metavar="DIR", help="write the whole result to this new Parquet folder")
     output.add_argument("--show", type=int, default=20, metavar="N", help="otherwise print this many rows")
@@ -200,12 +218,22 @@ def _parser() -> ArgumentParser:
 
     importer = command("import", _import, warehouse)
     importer.add_argument("table", choices=STORED)
-    importer.add_argument("--split-by", metavar="COLUMN", help="an integer column to read in parallel by")
+    importer.add_argument("--split-by", metavar="COLUMN", help="an integer column that orders and splits the rows")
+    importer.add_argument("--source", metavar="TABLE", help="the table's name in the database, if it differs")
 
     command("export", _export, warehouse).add_argument("table", choices=[*STORED, *MODELS])
     command("compact", _compact, warehouse).add_argument("table", choices=STORED)
+    command("superseded", _superseded, warehouse)
+
+    page = command("page", _page, warehouse, output)
+    page.add_argument("page", choices=PAGES)
+    for name in ("--event-type", "--actor", "--story-type"):
+        page.add_argument(name, action="append", default=[], help="keep only these; may be repeated")
+    page.add_argument("--min-score", type=int, default=0, help="keep only the stories that reach this score")
+    page.add_argument("--search", default="", help="a regular expression that the listed matches must hold")
 
     query = command("query", _query, output)
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="a folder of NAME.parquet tables")
+    query.add_argument("--param", type=_assignment, action="append", default=[], metavar="NAME=JSON")
     return parser

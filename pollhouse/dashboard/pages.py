@@ -25,7 +25,7 @@ def home_page(events: DataFrame, stories: DataFrame, runs: DataFrame) -> DataFra
         [
             _kpis(overview_kpis(events, stories, runs)),
             volumes.selectExpr("metric AS figure", "string(run) AS label", "double(records) AS value"),
-            _figure("type_share", category_share(events, "event_type", TYPES_IN_PIE), "value", "share"),
+            figure("type_share", category_share(events, "event_type", TYPES_IN_PIE), "value", "share"),
         ]
     )
 
@@ -45,12 +45,12 @@ def events_page(events: DataFrame) -> DataFrame:
             # By using the counts, this shares its scan and shuffle with the list of actors.
             _kpis(actors.selectExpr("count_if(events > 0) AS unique_actors")),
             _kpis(events.selectExpr("count(DISTINCT repo_name) AS unique_repos")),
-            _figure("type", types, "event_type", "events"),
-            _figure("type_share", with_share(types, "event_type", "events"), "event_type", "share"),
-            _figure("day", days, "event_day", "events"),
-            _figure("hour", hours, "lpad(event_hour, 2, '0')", "events"),
-            _figure("day_type", day_types, "event_day || '|' || event_type", "events"),
-            _figure("actor", most_frequent(actors, "actor_login", "events", ACTORS_SHOWN), "actor_login", "events"),
+            figure("type", types, "event_type", "events"),
+            figure("type_share", with_share(types, "event_type", "events"), "event_type", "share"),
+            figure("day", days, "event_day", "events"),
+            figure("hour", hours, "lpad(event_hour, 2, '0')", "events"),
+            figure("day_type", day_types, "event_day || '|' || event_type", "events"),
+            figure("actor", most_frequent(actors, "actor_login", "events", ACTORS_SHOWN), "actor_login", "events"),
         ]
     )
 
@@ -70,11 +70,11 @@ def stories_page(stories: DataFrame) -> DataFrame:
         [
             _kpis(total.selectExpr("nvl(max(stories), 0) AS stories", *figures)),
             _kpis(authors.selectExpr("count(*) AS unique_authors")),
-            _figure("day_stories", days, "posted_day", "stories"),
-            _figure("day_avg_score", days, "posted_day", "avg_score"),
-            _figure("type", types, "story_type", "stories"),
-            _figure("type_share", with_share(types, "story_type", "stories"), "story_type", "share"),
-            _figure("domain", most_frequent(domains, "domain", "stories", DOMAINS_SHOWN), "domain", "stories"),
+            figure("day_stories", days, "posted_day", "stories"),
+            figure("day_avg_score", days, "posted_day", "avg_score"),
+            figure("type", types, "story_type", "stories"),
+            figure("type_share", with_share(types, "story_type", "stories"), "story_type", "share"),
+            figure("domain", most_frequent(domains, "domain", "stories", DOMAINS_SHOWN), "domain", "stories"),
         ]
     )
 
@@ -85,15 +85,16 @@ def combined_page(events: DataFrame, stories: DataFrame, runs: DataFrame) -> Dat
     return stack(
         [
             _kpis(platform_kpis(events, stories)),
-            _figure("type", types, "event_type", "events"),
-            _figure("type_share", with_share(types, "event_type", "events", TYPES_IN_PIE), "event_type", "share"),
-            _figure("domain_share", category_share(stories, "domain", DOMAINS_SHOWN), "value", "share"),
-            _figure("runs", run_figures.per_status(runs), "pipeline || '|' || status", "runs"),
+            figure("type", types, "event_type", "events"),
+            figure("type_share", with_share(types, "event_type", "events", TYPES_IN_PIE), "event_type", "share"),
+            figure("domain_share", category_share(stories, "domain", DOMAINS_SHOWN), "value", "share"),
+            figure("runs", run_figures.per_status(runs), "pipeline || '|' || status", "runs"),
         ]
     )
 
 
-def _figure(name: str, rows: DataFrame, label: str, value: str) -> DataFrame:
+def figure(name: str, rows: DataFrame, label: str, value: str) -> DataFrame:
+    """The rows as the figure ``name``; ``label`` and ``value`` are SQL over them."""
     return rows.selectExpr(f"'{name}' AS figure", f"string({label}) AS label", f"double({value}) AS value")
 
 

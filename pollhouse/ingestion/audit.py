@@ -6,13 +6,13 @@ import logging
 import uuid
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.functions.times import time_literal, utc_now
 from pollhouse.ingestion.feeds import Feed
-from pollhouse.ingestion.writers import insert_absent
 from pollhouse.schemas import AUDIT_LOG
 from pollhouse.storage.table import ParquetTable
 from pollhouse.storage.warehouse import Warehouse
@@ -22,14 +22,15 @@ logger = logging.getLogger(__name__)
 _COUNTS = ("fetched", "inserted", "skipped")
 
 
-def log_polls(warehouse: Warehouse, feed: Feed, outcomes: DataFrame, started_at: datetime) -> bool:
-    """Append a row for each poll that has none yet, and tell whether that worked.
+def log_polls(warehouse: Warehouse, feed: Feed, outcomes: DataFrame, started_at: datetime, polls: str) -> bool:
+    """Give each poll one row with these counts, and tell whether that worked.
 
     ``outcomes`` has ``poll_id``, ``fetched``, ``inserted``, ``skipped`` and ``error_message``. A row's id is a
-    hash of feed and poll, so a replayed poll finds its row and adds no second one.
+    hash of feed and poll, so a reloaded poll finds its row and adds no second one. ``polls`` is SQL on
+    ``poll_id`` that holds for all of them and narrows that search.
     """
     identified = outcomes.withColumn("id", F.xxhash64(F.lit(feed.name), "poll_id"))
-    return _log(warehouse, feed, identified, started_at, write=insert_absent)
+    return _log(warehouse, feed, identified, started_at, write=partial(_revise, polls))
 
 
 def log_load(
@@ -58,9 +59,10 @@ def poll_audit(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(AUDIT_LOG).read().where("poll_id IS NOT NULL")
 
 
-def last_audited_poll(warehouse: Warehouse, feed: Feed) -> int | None:
-    """The feed's latest poll whose load ran to its end, if there is one."""
-    return poll_audit(warehouse).where(F.col("pipeline") == feed.name).agg(F.max("poll_id")).first()[0]
+def _revise(polls: str, table: ParquetTable, rows: DataFrame) -> DataFrame:
+    """Upsert the rows that say something else than the stored ones, whose times a mere replay leaves alone."""
+    facts = ["id", "status", *(f"records_{count}" for count in _COUNTS)]
+    return table.upsert(rows.join(table.read().where(polls), facts, "left_anti"))
 
 
 def _log(
@@ -75,7 +77,7 @@ def _log(
         "poll_id",
         f"'{feed.name}' AS pipeline",
         f"'{feed.origin}' AS source",
-        *(f"if(error_message IS NULL, try_cast({count} AS int), 0) AS records_{count}" for count in _COUNTS),
+        *(f"try_cast({count} AS int) AS records_{count}" for count in _COUNTS),
         "if(error_message IS NULL, 'success', 'failed') AS status",
         "error_message",
     ).withColumns({"started_at": time_literal(started_at), "finished_at": time_literal(utc_now())})

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pollhouse.functions.text import WHITE_SPACE
-from pollhouse.schemas import EVENTS, STORIES, TableSpec
+from pollhouse.schemas import EVENT_PAGES, EVENTS, STORIES, STORY_ITEMS, STORY_RANKINGS, TableSpec
 
 
 @dataclass(frozen=True)
@@ -16,6 +16,7 @@ class Feed:
     Attributes:
         name: The feed's name in validation reports, and its ``pipeline`` in the audit log.
         origin: Its ``source`` in the audit log.
+        responses: Its tables of saved responses. The first has a row for every poll.
         table: The stored table that it is loaded into.
         mutable: The columns that a later sighting of a stored key overwrites; none if rows never change.
         lacks_id: Whether a record has no usable id.
@@ -26,6 +27,7 @@ class Feed:
 
     name: str
     origin: str
+    responses: tuple[TableSpec, ...]
     table: TableSpec
     mutable: tuple[str, ...]
     lacks_id: str
@@ -37,6 +39,7 @@ class Feed:
 EVENT_FEED = Feed(
     name="github_events",
     origin="github_api",
+    responses=(EVENT_PAGES,),
     table=EVENTS,
     mutable=(),
     lacks_id="nvl(id, '') = ''",
@@ -48,6 +51,7 @@ EVENT_FEED = Feed(
 STORY_FEED = Feed(
     name="hn_stories",
     origin="hackernews_api",
+    responses=(STORY_RANKINGS, STORY_ITEMS),
     table=STORIES,
     mutable=("score", "comment_count", "ingested_at"),
     lacks_id="nvl(id, 0) = 0",

@@ -4,14 +4,14 @@ The outcome is that of applying the polls one after another, each all or nothing
 loaded together. That is possible because a poll fails only on its own content. The responses are parsed once
 into a staged table, from which the rows, the validation findings and the audit rows are written.
 
-A load can be stopped anywhere and run again. Every write skips what is there already, and the stored rows
-name the poll that inserted them, so audit rows written by a later run still get the right counts.
+A poll can be loaded again at any time, after a stop or because more of it has landed. The stored rows name the
+poll that inserted them, so its one audit row always gets the right counts.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,28 +22,57 @@ from pollhouse.ingestion import audit, validation
 from pollhouse.ingestion.constraints import conform, refusal
 from pollhouse.ingestion.conversion import event_rows, story_rows
 from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED, Feed
-from pollhouse.ingestion.writers import insert_absent, store
+from pollhouse.ingestion.writers import store
+from pollhouse.operators.lookup import broadcast_if_small
+from pollhouse.operators.merge import among, few_values
 from pollhouse.operators.summaries import stack
 from pollhouse.schemas import VALIDATION_ISSUES, VALIDATION_REPORTS
 from pollhouse.session import run_together
 from pollhouse.sources.event_feed import DEFAULT_PAGES, poll_events
 from pollhouse.sources.story_feed import DEFAULT_STORY_LIMIT, top_stories
-from pollhouse.storage.scratch import staged
+from pollhouse.sources.tables import read_table_or_nothing
+from pollhouse.storage.scratch import checkpoint, checkpoint_measured, staged
 from pollhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 _JUDGEMENT = ("batch_id", "seq", "id", "verdict", "reason")
+_REPORTED = ("total", "valid", "invalid", "duplicates_removed")
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How many event pages and stories a poll has, and the time that stored rows get; by default the present."""
+
+    max_pages: int = DEFAULT_PAGES
+    story_limit: int = DEFAULT_STORY_LIMIT
+    load_time: datetime | None = None
 
 
 @dataclass(frozen=True)
 class PollLoad:
-    """The totals of one load. The audit log and the validation tables have the figures of each poll."""
+    """The totals and the validation issues of one load.
+
+    ``records`` counts those of all polls, and ``total`` and the counts after it only those of polls that did not fail.
+    The audit log and the validation tables have the figures of each poll.
+    """
 
     feed: str
-    records: int
+    polls: int
     failed_polls: int
+    records: int
+    total: int
+    valid: int
+    invalid: int
+    duplicates_removed: int
+    inserted: int
     audited: bool
+    issues: DataFrame = field(repr=False)
+
+    @property
+    def skipped(self) -> int:
+        """The valid records that added no row, story updates included."""
+        return self.valid - self.inserted
 
 
 def judged_events(pages: DataFrame, max_pages: int = DEFAULT_PAGES) -> DataFrame:
@@ -80,6 +109,22 @@ def load_story_polls(
     return _load(warehouse, STORY_FEED, rankings, judged_stories(rankings, items, limit), load_time)
 
 
+def load_saved_polls(
+    warehouse: Warehouse, feed: Feed, landing_dir: str, options: LoadOptions, polls: DataFrame | None = None
+) -> PollLoad:
+    """Load the polls whose ``poll_id`` is in ``polls``, or all, from everything that has been saved of them."""
+    saved = [read_table_or_nothing(warehouse.spark, landing_dir, spec) for spec in feed.responses]
+    if polls is not None and (listed := few_values(polls, "poll_id")) is not None:
+        saved = [rows.where(among("poll_id", listed)) for rows in saved]
+    elif polls is not None:
+        wanted = broadcast_if_small(polls.select("poll_id").distinct())
+        in_range = F.col("poll_id").between(*wanted.selectExpr("min(poll_id)", "max(poll_id)").first())
+        saved = [rows.where(in_range).join(wanted, "poll_id", "left_semi") for rows in saved]
+    if feed is EVENT_FEED:
+        return load_event_polls(warehouse, *saved, options.max_pages, options.load_time)
+    return load_story_polls(warehouse, *saved, options.story_limit, options.load_time)
+
+
 def _load(
     warehouse: Warehouse, feed: Feed, responses: DataFrame, judged: DataFrame, load_time: datetime | None
 ) -> PollLoad:
@@ -88,21 +133,42 @@ def _load(
     with staged(_with_poll_errors(judged, feed)) as records:
         accepted = records.where("verdict = 'valid' AND error_message IS NULL")
         rows = conform(accepted, feed.table, load_time or started_at, "batch_id")
-        (total, failed_polls, first_poll, last_poll), *_ = run_together(
+        inserted, (reports, totals, issues) = run_together(
             warehouse.spark,
-            records.selectExpr("count(*)", "count_if(fails_poll)", "min(batch_id)", "max(batch_id)").first,
-            lambda: store(warehouse, feed, rows, "batch_id", poll_id=F.col("batch_id")),
-            lambda: insert_absent(warehouse.table(VALIDATION_REPORTS), validation.report(records, feed)),
-            lambda: insert_absent(warehouse.table(VALIDATION_ISSUES), validation.issues(records, feed)),
+            lambda: store(warehouse, feed, rows, "batch_id", poll_id=F.col("batch_id")).count(),
+            lambda: _record_findings(warehouse, feed, responses, records),
         )
-        # This reads one column, and Parquet statistics skip the files that other polls wrote.
-        stored = warehouse.table(feed.table).read().where(F.col("first_poll_id").between(first_poll, last_poll))
-        audited = audit.log_polls(warehouse, feed, _poll_outcomes(responses, records, stored), started_at)
-    load = PollLoad(feed.name, total, failed_polls, audited)
+    # Parquet statistics skip the files that other polls wrote.
+    in_range = f"BETWEEN {totals.pop('first_poll')} AND {totals.pop('last_poll')}"
+    stored = warehouse.table(feed.table).read().where(f"first_poll_id {in_range}")
+    audited = audit.log_polls(warehouse, feed, _poll_outcomes(reports, stored), started_at, f"poll_id {in_range}")
+    load = PollLoad(feed.name, **totals, inserted=inserted, audited=audited, issues=issues)
     logger.info("%s", load)
     return load
 
 
+def _record_findings(
+    warehouse: Warehouse, feed: Feed, responses: DataFrame, records: DataFrame
+) -> tuple[DataFrame, dict[str, int], DataFrame]:
+    """Replace the report and issues of every poll that has a response, even if it gave no records."""
+    facts = stack([responses.selectExpr("poll_id AS batch_id"), records.select("batch_id", "verdict", "error_message")])
+    reports, totals = checkpoint_measured(
+        validation.report(facts, feed, F.min("error_message").alias("error_message")),
+        polls="count(*)",
+        failed_polls="count(error_message)",
+        records="nvl(sum(total), 0)",
+        **{count: f"nvl(sum(if(error_message IS NULL, {count}, 0)), 0)" for count in _REPORTED},
+        first_poll="nvl(min(batch_id), 0)",
+        last_poll="nvl(max(batch_id), 0)",
+    )
+    _, issues = run_together(
+        warehouse.spark,
+        lambda: warehouse.table(VALIDATION_REPORTS).upsert(reports),
+        lambda: warehouse.table(VALIDATION_ISSUES).upsert(checkpoint(validation.issues(records, feed)), reports),
+    )
+    return reports, totals, issues.select(*VALIDATION_ISSUES.columns)
+
+
 def _with_poll_errors(judged: DataFrame, feed: Feed) -> DataFrame:
     """Mark a poll's first valid record that the table cannot hold, and give all its records that ``error_message``."""
     fault = "if(verdict = 'valid' AND refusal IS NOT NULL, struct(seq, refusal), NULL)"
@@ -117,22 +183,17 @@ def _with_poll_errors(judged: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def _poll_outcomes(responses: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The counts and the error of every poll that has a response, even if it gave no records."""
-    facts = [
-        responses.selectExpr("poll_id", "true AS responded"),
-        records.selectExpr("batch_id AS poll_id", "verdict = 'valid' AS valid", "error_message"),
-        stored.selectExpr("first_poll_id AS poll_id", "true AS stored"),
-    ]
+def _poll_outcomes(reports: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each reported poll's audit counts. ``inserted`` covers all its loads, and the others this one."""
     return (
-        stack(facts)
-        .groupBy("poll_id")
+        stack([reports, stored.selectExpr("first_poll_id AS batch_id")])
+        .groupBy(F.col("batch_id").alias("poll_id"))
         .agg(
-            F.expr("any(responded) AS responded"),
-            F.expr("count(valid) AS fetched"),
-            F.expr("count(stored) AS inserted"),
-            F.expr("count_if(valid) - count(stored) AS skipped"),
+            F.expr("sum(if(error_message IS NULL, total, 0)) AS fetched"),
+            F.expr("sum(if(error_message IS NULL, valid, 0)) AS accepted"),
+            F.expr("count_if(total IS NULL) AS inserted"),
             F.expr("min(error_message) AS error_message"),
         )
-        .where("responded")
+        .where("fetched IS NOT NULL")
+        .withColumn("skipped", F.expr("greatest(accepted - inserted, 0)"))
     )

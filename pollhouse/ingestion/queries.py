@@ -12,6 +12,7 @@ from pollhouse.functions import documents
 from pollhouse.ingestion import constraints, conversion, polls, validation
 from pollhouse.ingestion.batches import LoadCounts, load_batch, load_batch_audited
 from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED, Feed
+from pollhouse.ingestion.repos import load_seen_repos
 from pollhouse.operators.checks import null_counts, repeated_values
 from pollhouse.operators.summaries import small_frame, stack
 from pollhouse.schemas import (
@@ -34,6 +35,7 @@ from pollhouse.storage.warehouse import Warehouse
 
 # Loads into a copy stamp their rows with this fixed time, so that their results can be reproduced.
 TRIAL_LOAD_TIME = datetime(2025, 4, 8)
+TRIAL_OPTIONS = polls.LoadOptions(load_time=TRIAL_LOAD_TIME)
 
 _RECORDS = ((EVENT_FEED, EVENT_RECORDS), (STORY_FEED, STORY_RECORDS))
 _BATCHES = ((EVENT_FEED, EVENT_BATCH), (STORY_FEED, STORY_BATCH))
@@ -159,6 +161,13 @@ def ingest_stories(spark: SparkSession, data_dir: str, load_time: datetime = TRI
     return warehouse.read(STORIES)
 
 
+def load_repos(spark: SparkSession, data_dir: str, load_time: datetime = TRIAL_LOAD_TIME) -> DataFrame:
+    """The repository table after the repositories seen in the stored events have been added."""
+    warehouse = Warehouse.copy_of(spark, data_dir, EVENTS, REPOS)
+    load_seen_repos(warehouse, load_time)
+    return warehouse.read(REPOS)
+
+
 def _load_both_batches(warehouse: Warehouse, data_dir: str) -> list[LoadCounts]:
     spark = warehouse.spark
     loads = (

@@ -7,7 +7,7 @@ copy makes a sound second copy a duplicate, and neither is loaded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.ingestion.feeds import Feed
@@ -41,13 +41,17 @@ def valid_records(records: DataFrame, feed: Feed) -> DataFrame:
     return keep_first(identified, ["batch_id", "id"], ["seq"]).where(f"NOT ({feed.defect})")
 
 
-def report(judged: DataFrame, feed: Feed) -> DataFrame:
-    """Each batch's ``total`` and its ``valid``, ``invalid`` and ``duplicates_removed`` records."""
+def report(judged: DataFrame, feed: Feed, *more: Column) -> DataFrame:
+    """Each batch's ``total`` and its ``valid``, ``invalid`` and ``duplicates_removed`` records.
+
+    A row without a verdict only makes its batch appear. ``more`` are further aggregates.
+    """
     return judged.groupBy(F.lit(feed.name).alias("source"), "batch_id").agg(
-        F.expr("count(*) AS total"),
+        F.expr("count(verdict) AS total"),
         F.expr("count_if(verdict = 'valid') AS valid"),
         F.expr("count_if(verdict = 'invalid') AS invalid"),
         F.expr("count_if(verdict = 'duplicate') AS duplicates_removed"),
+        *more,
     )
 
 

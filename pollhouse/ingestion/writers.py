@@ -1,4 +1,4 @@
-"""The ways rows enter a keyed table. Each is one all-or-nothing write whose size follows the batch."""
+"""The ways rows enter a keyed table. Each is one all-or-nothing write whose cost follows the batch."""
 
 from __future__ import annotations
 
@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame
 
 from pollhouse.ingestion.feeds import Feed
 from pollhouse.operators.dedup import keep_first
-from pollhouse.operators.merge import absent_rows, merged_rows, within_key_range
+from pollhouse.operators.merge import absent_rows, few_values, merged_rows
 from pollhouse.storage.table import ParquetTable
 from pollhouse.storage.warehouse import Warehouse
 
 
+def stored_near(table: ParquetTable, rows: DataFrame) -> DataFrame:
+    """The part of the table that can hold the keys of ``rows``: their buckets, or for a backfill all of it."""
+    return table.read(few_values(rows, table.bucket))
+
+
 def insert_absent(table: ParquetTable, rows: DataFrame) -> DataFrame:
     """Append those of the rows, one per key, whose key is not stored. Returns the inserted rows."""
     return table.append(absent_rows(table.read(), rows, table.key))
@@ -23,9 +28,10 @@ def store(warehouse: Warehouse, feed: Feed, rows: DataFrame, order: str, poll_id
     the poll that brought each row, or null; it is stored as the row's lineage.
     """
     table = warehouse.table(feed.table)
-    stored = within_key_range(table.read(), rows, table.key[0])
-    rows = rows.withColumns({field.name: poll_id for field in feed.table.lineage})
+    lineage = {field.name: poll_id for field in feed.table.lineage}
+    stored, rows = stored_near(table, rows).select(*feed.table.columns, *lineage), rows.withColumns(lineage)
     if not feed.mutable:
         return table.append(absent_rows(stored, keep_first(rows, table.key, [order]), table.key))
-    written = table.upsert(merged_rows(stored, rows, table.key, order, feed.mutable, version="last_poll_id"))
-    return absent_rows(stored, written, table.key)
+    changes = merged_rows(stored, rows, table.key, order, feed.mutable, version="last_poll_id", stamp="ingested_at")
+    table.create()
+    return table.upsert(changes).where("is_new").drop("is_new")

@@ -17,13 +17,14 @@ from pollhouse.storage.warehouse import Warehouse
 class Model:
     """A function of the stored tables and models named in ``inputs``. Marts are tables and the rest are views.
 
-    ``key`` is what a mart that can be updated in part is updated by.
+    ``key`` and ``bucket`` are what a mart that can be updated in part is updated by.
     """
 
     layer: str
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     key: tuple[str, ...] = ()
+    bucket: str = "0"
 
     @property
     def kind(self) -> str:
@@ -40,7 +41,9 @@ MODELS = {
     "int_repo_activity": Model("intermediate", intermediate.repo_activity, ("stg_github_events",)),
     "int_actor_activity": Model("intermediate", intermediate.actor_activity, ("stg_github_events",)),
     "int_hn_domain_stats": Model("intermediate", intermediate.domain_stats, ("stg_hn_stories",)),
-    "mart_github_summary": Model("marts", marts.github_summary, ("stg_github_events",), key=("event_date",)),
+    "mart_github_summary": Model(
+        "marts", marts.github_summary, ("stg_github_events",), ("event_date",), "unix_date(to_date(event_date))"
+    ),
     "mart_repo_leaderboard": Model("marts", marts.repo_leaderboard, ("stg_github_events",)),
     "mart_hn_summary": Model("marts", marts.story_summary, ("stg_hn_stories",)),
     "mart_hn_top_stories": Model("marts", marts.stories_with_domain_stats, ("stg_hn_stories",)),
@@ -62,7 +65,7 @@ def compute(warehouse: Warehouse, name: str) -> DataFrame:
 
 def mart_table(warehouse: Warehouse, name: str) -> ParquetTable:
     """The table that a mart is published in."""
-    return warehouse.mart(name, MODELS[name].key)
+    return warehouse.mart(name, MODELS[name].key, MODELS[name].bucket)
 
 
 def rebuild_mart(warehouse: Warehouse, name: str) -> DataFrame:

@@ -6,19 +6,23 @@ so a small load streams past a huge table without shuffling it; a backfill becom
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MOST_LISTED = 2000
 
-def within_key_range(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows from the batch's smallest key to its largest, which are looked up at once.
 
-    The bounds reach the Parquet scan. Feeds hand out rising ids, so a load skips the files of older ones.
-    """
-    smallest, largest = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(smallest, largest))
+def few_values(rows: DataFrame, integer: str) -> list[int] | None:
+    """The distinct non-null values of an SQL expression, or None if they are too many to list in a filter."""
+    values = rows.selectExpr(f"{integer} AS value").dropna().distinct().limit(_MOST_LISTED + 1).collect()
+    return [value for (value,) in values] if len(values) <= _MOST_LISTED else None
+
+
+def among(integer: str, values: Collection[int]) -> str:
+    """SQL for whether an expression has one of the values. On a column, it reaches the Parquet scan."""
+    return f"({integer} IN ({', '.join(f'{value}L' for value in sorted(values))}))" if values else "false"
 
 
 def stored_matches(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,27 +36,36 @@ def absent_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
 
 
 def merged_rows(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], order: str, mutable: Sequence[str], version: str
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    order: str,
+    mutable: Sequence[str],
+    version: str,
+    stamp: str,
 ) -> DataFrame:
     """The new state of every key that the batch changes, as if its rows were applied one by one in ``order``.
 
     The ``mutable`` columns come from the key's last batch row. The others come from the stored row, nulls
-    included, or else from the first batch row. A key whose stored ``version`` has reached that of the batch is
-    left out, so a replay changes nothing. A null version always applies.
+    included, or else from the first batch row. ``is_new`` tells which. A key is left out if its stored ``version``
+    is higher than the batch's, or equal with nothing but the ``stamp`` to change. A null version always applies.
     """
     fixed = [name for name in stored.columns if name not in (*key, *mutable, version)]
     incoming = batch.groupBy(*key).agg(
         F.min_by(F.struct(*fixed), order).alias("first_row"),
         F.max_by(F.struct(*mutable, version), order).alias("last_row"),
     )
-    known = stored_matches(stored, batch, key).select(*key, F.struct(*fixed).alias("stored_row"), version)
+    figures = [name for name in mutable if name != stamp]
+    known = stored_matches(stored, batch, key).select(*key, F.struct(*fixed).alias("stored_row"), version, *figures)
+    unchanged = " AND ".join(f"last_row.{name} <=> {name}" for name in figures)
     return (
         incoming.join(known, list(key), "left")
-        .where(f"(last_row.{version} <= {version}) IS NOT TRUE")
+        .where(f"(last_row.{version} < {version} OR last_row.{version} = {version} AND {unchanged}) IS NOT TRUE")
         .selectExpr(
             *key,
             *(f"coalesce(stored_row, first_row).{name} AS {name}" for name in fixed),
             *(f"last_row.{name}" for name in mutable),
             f"coalesce(last_row.{version}, {version}) AS {version}",
+            "stored_row IS NULL AS is_new",
         )
     )

@@ -3,73 +3,82 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from datetime import datetime
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pollhouse.functions.times import utc_now
 from pollhouse.ingestion import audit
 from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED, Feed
-from pollhouse.ingestion.polls import PollLoad, load_event_polls, load_story_polls
+from pollhouse.ingestion.polls import LoadOptions, PollLoad, load_saved_polls
+from pollhouse.operators.summaries import small_frame, stack
 from pollhouse.plans.outcome import Outcome
-from pollhouse.schemas import EVENT_PAGES, STORY_ITEMS, STORY_RANKINGS, TableSpec
+from pollhouse.schemas import VALIDATION_ISSUES
 from pollhouse.session import describe_error, run_together
-from pollhouse.sources.event_feed import DEFAULT_PAGES
-from pollhouse.sources.story_feed import DEFAULT_STORY_LIMIT
-from pollhouse.sources.tables import read_table
+from pollhouse.sources.tables import table_path
+from pollhouse.storage import files
 from pollhouse.storage.warehouse import Warehouse
+from pollhouse.streaming.loads import stream_polls
 
 logger = logging.getLogger(__name__)
 
+TOTALS = ("polls", "failed_polls", "total", "valid", "invalid", "duplicates_removed", "inserted", "skipped")
 
-def ingest_feeds(
-    warehouse: Warehouse,
-    landing_dir: str,
-    max_pages: int = DEFAULT_PAGES,
-    story_limit: int = DEFAULT_STORY_LIMIT,
-    load_time: datetime | None = None,
-    only_new: bool = False,
-) -> Outcome:
-    """Load the saved responses in ``landing_dir``. The report is the audit rows of the warehouse's polls.
-
-    A feed that breaks down gets a failed audit row and does not stop the other. The job counts as failed
-    if a feed or any single poll did.
-
-    With ``only_new``, polls up to the last audited one are not read again, so a scheduled run does not grow with
-    the history. It then misses their late responses, which a run without it picks up.
+_REPORT = f"pipeline string, {' bigint, '.join(TOTALS)} bigint, status string, error string, audited boolean"
+
+
+@dataclass(frozen=True)
+class IngestOutcome(Outcome):
+    """The outcome of one run, with the validation ``issues`` of the polls that it loaded.
+
+    The report has a row per feed: its ``pipeline``, the run's own ``TOTALS``, its ``status``, the ``error`` if it broke
+    down, and whether it was ``audited``.
     """
-    spark = warehouse.spark
 
-    def responses(feed: Feed, *specs: TableSpec) -> list[DataFrame]:
-        saved = [read_table(spark, landing_dir, spec) for spec in specs]
-        done = audit.last_audited_poll(warehouse, feed) if only_new else None
-        return saved if done is None else [table.where(F.col("poll_id") > done) for table in saved]
+    issues: DataFrame | None = None
 
-    def events() -> PollLoad:
-        (pages,) = responses(EVENT_FEED, EVENT_PAGES)
-        return load_event_polls(warehouse, pages, max_pages, load_time)
 
-    def stories() -> PollLoad:
-        rankings, items = responses(STORY_FEED, STORY_RANKINGS, STORY_ITEMS)
-        return load_story_polls(warehouse, rankings, items, story_limit, load_time)
+def ingest_feeds(
+    warehouse: Warehouse, landing_dir: str, options: LoadOptions = LoadOptions(), rescan: bool = False
+) -> IngestOutcome:
+    """Load every poll of which a response has landed in ``landing_dir`` since the last run, however late.
 
+    Other polls are not parsed again, unless ``rescan`` asks for all. A feed that breaks down gets a failed audit row,
+    does not stop the other, and is taken up again by the next run. The job counts as failed if a feed or any single
+    poll did. A failed audit write is only a warning, and a rescan makes up for it.
+    """
     warehouse.create_tables()
-    event_failures, story_failures = run_together(
-        spark,
-        lambda: _failures_of(warehouse, EVENT_FEED, events),
-        lambda: _failures_of(warehouse, STORY_FEED, stories),
-    )
-    return Outcome("ingest", audit.poll_audit(warehouse), event_failures | story_failures).logged()
+    feeds = (EVENT_FEED, STORY_FEED)
+    runs = run_together(warehouse.spark, *(partial(_run, warehouse, f, landing_dir, options, rescan) for f in feeds))
+    report, failures, warnings, issues = [], {}, {}, [warehouse.read(VALIDATION_ISSUES).limit(0)]
+    for feed, (loads, error) in zip(feeds, runs):
+        totals = {name: sum(getattr(load, name) for load in loads) for name in TOTALS}
+        if error or totals["failed_polls"]:
+            failures[feed.name] = error or f"{totals['failed_polls']} of its polls failed"
+        if not (audited := all(load.audited for load in loads)):
+            warnings[feed.name] = "its audit rows could not be written; rescan to add them"
+        status = "failed" if feed.name in failures else "success"
+        report.append({"pipeline": feed.name, **totals, "status": status, "error": error, "audited": audited})
+        issues += [load.issues for load in loads]
+    report = small_frame(warehouse.spark, _REPORT, report)
+    return IngestOutcome("ingest", report, failures, warnings, stack(issues)).logged()
 
 
-def _failures_of(warehouse: Warehouse, feed: Feed, load: Callable[[], PollLoad]) -> dict[str, str]:
-    started_at = utc_now()
+def _run(
+    warehouse: Warehouse, feed: Feed, landing_dir: str, options: LoadOptions, rescan: bool
+) -> tuple[list[PollLoad], str | None]:
+    """The loads that one feed completed, and the error that ended it, if any."""
+    started_at, loads = utc_now(), []
     try:
-        failed_polls = load().failed_polls
+        if not files.exists(warehouse.spark, path := table_path(landing_dir, feed.responses[0])):
+            raise FileNotFoundError(f"nothing has been saved at {path}")
+        if rescan:
+            loads.append(load_saved_polls(warehouse, feed, landing_dir, options))
+        else:
+            stream_polls(warehouse, feed, landing_dir, options, on_load=loads.append).query.awaitTermination()
     except Exception as error:
         logger.exception("could not load %s", feed.name)
         audit.log_load(warehouse, feed, started_at, error_message=describe_error(error))
-        return {feed.name: describe_error(error)}
-    return {feed.name: f"{failed_polls} of its polls failed"} if failed_polls else {}
+        return loads, describe_error(error)
+    return loads, None

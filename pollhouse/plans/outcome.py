@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -13,29 +14,32 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Outcome:
-    """The result of one job: its ``report`` table, if it got that far, and why each failed part failed."""
+    """The result of one job: its ``report`` table, if it got that far, and why each failed part failed.
+
+    ``warnings`` tell what went wrong without failing the job.
+    """
 
     job: str
     report: DataFrame | None = None
     failures: Mapping[str, str] = field(default_factory=dict)
+    warnings: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def succeeded(self) -> bool:
         """Whether every part of the job did."""
         return not self.failures
 
-    def logged(self) -> Outcome:
+    def logged(self) -> Self:
         """Write the outcome to the log and return it."""
-        logger.log(logging.INFO if self.succeeded else logging.ERROR, "%s", self)
+        logger.log(logging.ERROR if self.failures else logging.WARNING if self.warnings else logging.INFO, "%s", self)
         return self
 
-    def require_success(self) -> Outcome:
+    def require_success(self) -> Self:
         """Return the outcome, or raise if any part failed."""
         if not self.succeeded:
             raise RuntimeError(str(self))
         return self
 
     def __str__(self) -> str:
-        if self.succeeded:
-            return f"{self.job} succeeded"
-        return f"{self.job} failed: " + "; ".join(f"{part}: {why}" for part, why in self.failures.items())
+        remarks = "; ".join(f"{part}: {why}" for part, why in [*self.failures.items(), *self.warnings.items()])
+        return f"{self.job} {'succeeded' if self.succeeded else 'failed'}" + (f": {remarks}" if remarks else "")

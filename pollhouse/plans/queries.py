@@ -9,8 +9,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pollhouse.ingestion.queries import TRIAL_LOAD_TIME
+from pollhouse.dashboard.serving import PAGES, Filters, serve_page
+from pollhouse.ingestion.audit import poll_audit
+from pollhouse.ingestion.polls import LoadOptions
+from pollhouse.ingestion.queries import TRIAL_LOAD_TIME, TRIAL_OPTIONS
 from pollhouse.models.catalog import mart_table
+from pollhouse.operators.summaries import stack
 from pollhouse.plans import incremental
 from pollhouse.plans.data_tests import check_warehouse
 from pollhouse.plans.ingest import ingest_feeds
@@ -29,15 +33,30 @@ OWNER_ACTIVITY_SQL = """
     GROUP BY repo_owner
 """
 OWNER_ACTIVITY_PARAMETERS = MappingProxyType({"kind": "PullRequestEvent", "since": datetime(2025, 2, 1)})
+EXAMPLE_FILTERS = Filters(
+    event_types=("PushEvent", "IssueCommentEvent"),
+    actors=("vorlo-sync[bot]", "quenbuild[bot]", "mirzavel"),
+    min_score=50,
+    story_types=("story", "ask"),
+    search="cache|café|^mirza",
+)
 
 
 def ingest_all(
     spark: SparkSession, data_dir: str, max_pages: int = DEFAULT_PAGES, story_limit: int = DEFAULT_STORY_LIMIT
 ) -> DataFrame:
-    """Load the saved polls of both feeds and return the audit row of each poll."""
-    outcome = ingest_feeds(_copy(spark, data_dir), data_dir, max_pages, story_limit, TRIAL_LOAD_TIME)
+    """Load the saved polls of both feeds and return the audit row of each poll.
+
+    A feed that broke down, or whose audit rows could not be written, has a failed row without a poll that says so.
+    """
+    warehouse = _copy(spark, data_dir)
+    report = ingest_feeds(warehouse, data_dir, LoadOptions(max_pages, story_limit, TRIAL_LOAD_TIME)).report
+    troubles = report.where("error IS NOT NULL OR NOT audited").selectExpr(
+        "pipeline", "'failed' AS status", "nvl(error, 'the audit rows could not be written') AS error_message"
+    )
     counts = ("records_fetched", "records_inserted", "records_skipped")
-    return outcome.report.select("pipeline", "poll_id", "source", *counts, "status", "error_message")
+    audited = poll_audit(warehouse).select("pipeline", "poll_id", "source", *counts, "status", "error_message")
+    return stack([audited, troubles])
 
 
 def materialize_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +74,27 @@ def run_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, transform and test, and return the daily activity as published afterwards."""
     warehouse = _copy(spark, data_dir)
-    refresh(warehouse, data_dir, load_time=TRIAL_LOAD_TIME)
+    refresh(warehouse, data_dir, TRIAL_OPTIONS)
     return mart_table(warehouse, "mart_combined_activity").read()
 
 
+def serve_dashboard(spark: SparkSession, data_dir: str, filters: Filters = EXAMPLE_FILTERS) -> DataFrame:
+    """Load both feeds and serve all four pages from that warehouse, before its marts are built and after."""
+    warehouse = _copy(spark, data_dir)
+
+    def served(situation: str) -> list[DataFrame]:
+        return [
+            serve_page(warehouse, page, filters).selectExpr(f"'{situation}' AS situation", f"'{page}' AS page", "*")
+            for page in PAGES
+        ]
+
+    ingest_feeds(warehouse, data_dir, TRIAL_OPTIONS)
+    without_marts = served("raw")
+    publish_models(warehouse).require_success()
+    # The volumes of the latest runs follow the clock.
+    return stack(without_marts + served("mart")).where("figure NOT IN ('records_fetched', 'records_inserted')")
+
+
 def incremental_github_summary(
     spark: SparkSession, data_dir: str, loaded_since: datetime = datetime(2025, 3, 31)
 ) -> DataFrame:

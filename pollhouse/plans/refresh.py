@@ -4,27 +4,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from datetime import datetime
 
+from pollhouse.ingestion.polls import LoadOptions
 from pollhouse.plans.data_tests import check_warehouse
 from pollhouse.plans.ingest import ingest_feeds
 from pollhouse.plans.outcome import Outcome
 from pollhouse.plans.transform import publish_models
 from pollhouse.session import describe_error
-from pollhouse.sources.event_feed import DEFAULT_PAGES
-from pollhouse.sources.story_feed import DEFAULT_STORY_LIMIT
 from pollhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
 
 def refresh(
-    warehouse: Warehouse,
-    landing_dir: str,
-    max_pages: int = DEFAULT_PAGES,
-    story_limit: int = DEFAULT_STORY_LIMIT,
-    load_time: datetime | None = None,
-    only_new: bool = False,
+    warehouse: Warehouse, landing_dir: str, options: LoadOptions = LoadOptions(), rescan: bool = False
 ) -> list[Outcome]:
     """Run the three stages in order and return the outcome of each. The options are those of the load.
 
@@ -32,7 +25,7 @@ def refresh(
     be repeated, so after a stop the whole job is simply run again.
     """
     return [
-        _attempt("ingest", lambda: ingest_feeds(warehouse, landing_dir, max_pages, story_limit, load_time, only_new)),
+        _attempt("ingest", lambda: ingest_feeds(warehouse, landing_dir, options, rescan)),
         _attempt("transform", lambda: publish_models(warehouse)),
         _attempt("test", lambda: check_warehouse(warehouse)),
     ]

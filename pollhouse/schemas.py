@@ -7,6 +7,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+# A table with this column stores each row's bucket in it, which lets scans skip the other buckets' data.
+BUCKET_COLUMN = "key_bucket"
+
 
 @dataclass(frozen=True)
 class Field:
@@ -28,9 +31,10 @@ class Field:
 class TableSpec:
     """A table's name, columns and key.
 
-    Two kinds of columns are stored but hidden from readers. The ``lineage`` records which poll wrote a row.
+    Three kinds of columns are stored but hidden from readers. The ``lineage`` records which poll wrote a row.
     Each time in ``pruned_by`` has its date beside it as ``NAME_day``, because Spark can skip Parquet data by
-    date but not by zoneless time.
+    date but not by zoneless time. ``bucket`` is SQL for the range of keys that a row belongs to; a load reads and
+    rewrites only the buckets of its own keys.
     """
 
     name: str
@@ -38,6 +42,7 @@ class TableSpec:
     key: tuple[str, ...] = ()
     lineage: tuple[Field, ...] = ()
     pruned_by: tuple[str, ...] = ()
+    bucket: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -47,7 +52,8 @@ class TableSpec:
     @property
     def hidden(self) -> tuple[Field, ...]:
         """The hidden columns."""
-        return (*self.lineage, *(Field(f"{time}_day", "date") for time in self.pruned_by))
+        days = (Field(f"{time}_day", "date") for time in self.pruned_by)
+        return (*self.lineage, *days, *([Field(BUCKET_COLUMN, "bigint")] if self.bucket else []))
 
     def ddl(self, hidden: bool = False) -> str:
         """The schema as a DDL string, with or without the hidden columns."""
@@ -150,6 +156,8 @@ EVENTS = TableSpec(
     key=("event_id",),
     lineage=(Field("first_poll_id", "bigint"),),
     pruned_by=("ingested_at", "created_at"),
+    # Ids are mostly rising numbers. Any others are hashed to buckets of their own.
+    bucket="nvl(shiftright(try_cast(event_id AS bigint), 20), -1 - pmod(hash(event_id), 1024))",
 )
 
 REPOS = TableSpec(
@@ -186,6 +194,7 @@ STORIES = TableSpec(
     ),
     key=("hn_id",),
     lineage=(Field("first_poll_id", "bigint"), Field("last_poll_id", "bigint")),
+    bucket="pmod(shiftright(nvl(hn_id, 0), 17), 16384)",
 )
 
 AUDIT_LOG = TableSpec(
@@ -204,6 +213,7 @@ AUDIT_LOG = TableSpec(
     ),
     key=("id",),
     lineage=(Field("poll_id", "bigint"),),
+    bucket="nvl(pmod(shiftright(poll_id, 14), 16384), -1)",
 )
 
 STORED_TABLES = (EVENTS, REPOS, STORIES, AUDIT_LOG)
@@ -221,12 +231,14 @@ VALIDATION_REPORTS = TableSpec(
         Field("duplicates_removed", "bigint"),
     ),
     key=("source", "batch_id"),
+    bucket="pmod(shiftright(batch_id, 14), 16384)",
 )
 
 VALIDATION_ISSUES = TableSpec(
     "validation_issues",
     (Field("source", "string"), Field("seq", "bigint"), Field("batch_id", "bigint"), Field("message", "string")),
-    key=("source", "batch_id", "seq"),
+    key=VALIDATION_REPORTS.key,
+    bucket=VALIDATION_REPORTS.bucket,
 )
 
 DATA_TEST_RESULTS = TableSpec(
@@ -239,3 +251,5 @@ DATA_TEST_RESULTS = TableSpec(
         Field("passed", "boolean"),
     ),
 )
+
+FINDINGS = (VALIDATION_REPORTS, VALIDATION_ISSUES, DATA_TEST_RESULTS)

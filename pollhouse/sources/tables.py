@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pollhouse.schemas import TableSpec
-from pollhouse.storage.files import escape_glob, stream_pattern, stream_reader
+from pollhouse.storage.files import escape_glob, exists, stream_pattern, stream_reader
 
 
 def table_path(data_dir: str, spec: TableSpec) -> str:
@@ -18,6 +18,13 @@ def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.ddl()).parquet(escape_glob(table_path(data_dir, spec)))
 
 
+def read_table_or_nothing(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """As :func:`read_table`, but without rows if no file of the table has landed yet."""
+    if exists(spark, table_path(data_dir, spec)):
+        return read_table(spark, data_dir, spec)
+    return spark.createDataFrame([], spec.ddl()).limit(0)
+
+
 def stream_table(spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
     """A table of a data folder as a stream of its files, oldest first, each delivered once."""
     reader = stream_reader(spark, files_per_batch).schema(spec.ddl())

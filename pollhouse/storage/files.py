@@ -44,6 +44,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = locate(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"could not create {path}")
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     """Give a file or folder a name that is not in use."""
     file_system, location = locate(spark, path)
@@ -68,7 +75,10 @@ def stream_pattern(path: str) -> str:
     return f"{folder}{slash}{{{name}}}"
 
 
-def folders_holding(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The sorted names of the folders directly below ``parent`` that hold a file called ``file_name``."""
-    file_system, pattern = locate(spark, f"{escape_glob(parent)}/*/{file_name}")
-    return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
+def matching(spark: SparkSession, parent: str, pattern: str) -> list[str]:
+    """The paths below ``parent`` that match a glob pattern. They leave the JVM in one piece, however many they are."""
+    file_system, location = locate(spark, f"{escape_glob(parent)}/{pattern}")
+    if not (found := file_system.globStatus(location)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0").split("\0")

@@ -4,46 +4,55 @@ Plain Parquet cannot be overwritten while it is read, and a stopped overwrite lo
 goes to a new numbered folder, which counts once Spark has marked it complete::
 
     hn_stories_raw/0000000001-full-3f2a91c0/
-    hn_stories_raw/0000000002-upsert-b81e07d4/
+    hn_stories_raw/0000000002-upsert-b81e07d4/bucket=612/
+    hn_stories_raw/shelf-00000001/0000000100-upsert-07d4b81e/bucket=613/
+
+An upsert writes the buckets that it touches anew, so reading never needs a join. Folders lie on shelves of a hundred,
+and readers look only as far back as the last complete copy of the table.
 
 Nothing is changed in place or removed. One process writes to a table at a time.
 """
 
 from __future__ import annotations
 
+import json
 import re
 import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pollhouse.operators.merge import among
+from pollhouse.schemas import BUCKET_COLUMN
 from pollhouse.storage import files
+from pollhouse.storage.scratch import checkpoint_measured
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
-
-# Readers join pending upserts to the rest of the table, so after this many the table is written anew.
-MAX_PENDING_UPSERTS = 32
+FULL, COMPACT, APPEND, UPSERT = "full", "compact", "append", "upsert"
 
-_FOLDER_NAME = re.compile(rf"(?P<number>\d+)-(?P<kind>{FULL}|{APPEND}|{UPSERT})-\w+")
+_SHELF_SIZE = 100
 _MARKER = "_SUCCESS"
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_NUMBER = "_write_number"
+_ENTRY = re.compile(rf"/((\d+)-({FULL}|{COMPACT}|{APPEND}|{UPSERT})-\w+)/(?:{_MARKER}|bucket=(-?\d+))$")
 
 
 class _Write(NamedTuple):
     number: int
     kind: str
     path: str
+    buckets: frozenset[int] = frozenset()
 
 
 class ParquetTable:
     """The table in the folder ``path``.
 
-    Without a ``schema`` it is taken from the files. ``key`` names the columns that :meth:`upsert` matches on.
+    Without a ``schema`` it is taken from the files. ``key`` names the columns that :meth:`upsert` matches on, and
+    ``bucket`` is SQL for a non-null integer that is equal for equal keys and mostly for keys that are written together.
     ``seed`` is existing Parquet data that the table starts out with; it is read in place and never changed.
     ``sort_columns`` maps column names to SQL; every write computes them and sorts its files by them.
     """
@@ -54,22 +63,25 @@ class ParquetTable:
         path: str,
         schema: StructType | str | None = None,
         key: Sequence[str] = (),
+        bucket: str = "0",
         seed: str | None = None,
         sort_columns: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.bucket = f"bigint({bucket})"
         if isinstance(schema, str):
             schema = StructType.fromDDL(schema)
         self._schema = schema.toNullable() if schema else None
+        self._stores_buckets = bool(schema) and BUCKET_COLUMN in schema.names
         self._seed = seed
         self._sort_columns = dict(sort_columns or {})
         self._lock = threading.RLock()
 
     def exists(self) -> bool:
         """Whether the table has been created, with or without rows."""
-        return bool(self._writes())
+        return bool(self._seed) or any(self._newest_first())
 
     def create(self) -> None:
         """Create the table with its declared schema and no rows, unless it exists."""
@@ -77,80 +89,122 @@ class ParquetTable:
             if not self.exists():
                 self.replace(self.read())
 
-    def read(self, flag_upserts: str | None = None) -> DataFrame:
-        """The rows as of now; later writes do not show in the returned frame.
+    def read(self, buckets: Collection[int] | None = None, flag_upserts: str | None = None) -> DataFrame:
+        """The rows as of now, of all buckets or of the given ones; later writes do not show in the returned frame.
 
-        ``flag_upserts`` names an extra column that is true for rows upserted since the last full write.
+        ``flag_upserts`` names an extra column that is true in the buckets upserted since the last full write.
         """
-        return self._combine(self._live_writes(), flag_upserts)
+        return self._combine(self._live_writes(), buckets, flag_upserts)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The seed and all appended rows as a stream, for a table with a declared schema that only grows.
+    def stream(self, origin_file: str, files_per_batch: int | None = None) -> DataFrame:
+        """All rows of a table that has a declared schema and only grows, as a stream.
 
-        It reads the appends even once they are compacted, so they must not be expired before it has.
+        A new stream starts from the live complete copy and follows the appends after it. It notes that copy in
+        ``origin_file``, so that a restart ignores later compactions. Folders must not expire before it has read them.
         """
+        if not (origin := files.read_text(self.spark, origin_file)):
+            copies = [(write.number, write.path) for write in self._live_writes() if write.kind in (FULL, COMPACT)]
+            files.write_text(self.spark, origin_file, origin := json.dumps(copies[0] if copies else (0, None)))
+        first_number, copy = json.loads(origin)
         reader = files.stream_reader(self.spark, files_per_batch).schema(self._schema)
-        appended = reader.parquet(f"{files.escape_glob(self.path)}/[0-9]*-{APPEND}-*")
-        return appended.union(reader.parquet(files.stream_pattern(self._seed))) if self._seed else appended
+        appends = f"[0-9]*-{APPEND}-*"
+        number = rf"bigint(regexp_extract(_metadata.file_path, r'(\d+)-{APPEND}-\w+/[^/]*$'))"
+        appended = reader.parquet(f"{files.escape_glob(self.path)}/{{{appends},shelf-*/{appends}}}")
+        appended = appended.where(f"{number} >= {first_number}")
+        return appended.union(reader.parquet(files.stream_pattern(copy))) if copy else appended
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as read back. They may be computed from the table."""
-        return self._write(FULL, rows)
+        return self._scan([self._write(FULL, rows)], self._schema or rows.schema)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are new and return them as read back."""
-        return self._write(APPEND, rows)
+        return self._scan([self._write(APPEND, rows)], self._schema or rows.schema)
+
+    def upsert(self, rows: DataFrame, clearing: DataFrame | None = None) -> DataFrame:
+        """Put ``rows`` in the place of all stored rows with their keys, and return them as computed.
 
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Replace the rows of only those keys that occur in ``rows``, and return the new ones as read back."""
+        ``clearing`` may name the keys instead: those of ``rows``, and others that are to be left without any.
+        """
         if not self.key:
             raise ValueError(f"the table at {self.path} has no key to upsert on")
         with self._lock:
-            live = self._live_writes()
-            if sum(write.kind == UPSERT for write in live) >= MAX_PENDING_UPSERTS:
-                self.compact()
-            return self._write(UPSERT if live else FULL, rows)
+            if not self.exists():
+                return self.replace(rows)
+            keys, touched = checkpoint_measured(clearing or rows, buckets=f"collect_set({self.bucket})")
+            rows = rows if clearing else keys
+            if touched["buckets"]:
+                same_key = F.struct(*self.key).alias("_key")
+                kept = self.read(touched["buckets"]).select("*", same_key).join(keys.select(same_key), "_key", "anti")
+                revised = kept.drop("_key").unionByName(rows, allowMissingColumns=True)
+                self._write(UPSERT, revised, buckets=touched["buckets"])
+        return rows
 
     def compact(self) -> None:
         """Rewrite the table as one folder, which any Parquet reader can use.
 
-        It supersedes only the writes that it has read, so it may run beside the process that writes the table.
+        It supersedes only the writes that it has read, so it may run beside the writer and beside other compactions.
         """
         if live := self._live_writes():
-            self._write(FULL, self._combine(live), number=live[-1].number + 1)
+            self._write(COMPACT, self._combine(live), number=live[0].number + 1)
 
     def superseded(self) -> list[str]:
         """Folders that new readers no longer use, for a retention job to expire."""
-        live = self._live_writes()
-        return [write.path for write in self._writes() if write not in live and write.path != self._seed]
-
-    def _writes(self) -> list[_Write]:
-        writes = [_Write(0, FULL, self._seed)] if self._seed else []
-        for name in files.folders_holding(self.spark, self.path, _MARKER):
-            if parts := _FOLDER_NAME.fullmatch(name):
-                writes.append(_Write(int(parts["number"]), parts["kind"], f"{self.path}/{name}"))
-        return writes
+        live, used, replaced = self._live_writes(), {self._seed}, set()
+        for write in live:
+            if write.kind != UPSERT or write.buckets - replaced:
+                used.add(write.path)
+            replaced |= write.buckets
+        unused = (write for write in self._newest_first() if write.path not in used)
+        return sorted(write.path for write in unused if live and write.number < live[0].number)
+
+    def _newest_first(self) -> Iterator[_Write]:
+        """The complete writes. A compaction shares its number with the next write, and comes before it."""
+        shelves = (path.rpartition("/")[2] for path in files.matching(self.spark, self.path, "shelf-*"))
+        for shelf in [*(f"{self.path}/{name}" for name in sorted(shelves, reverse=True)), self.path]:
+            contents = defaultdict(set)
+            for path in files.matching(self.spark, shelf, f"{{[0-9]*/{_MARKER},[0-9]*-{UPSERT}-*/bucket=*}}"):
+                if entry := _ENTRY.search(path):
+                    contents[int(entry[2]), entry[3], f"{shelf}/{entry[1]}"].add(entry[4] and int(entry[4]))
+            writes = [_Write(*folder, frozenset(held - {None})) for folder, held in contents.items() if None in held]
+            yield from sorted(writes, key=lambda write: (write.number, write.kind != COMPACT, write.path), reverse=True)
+        if self._seed:
+            yield _Write(0, FULL, self._seed)
 
     def _live_writes(self) -> list[_Write]:
-        writes = self._writes()
-        last_full = max((write.number for write in writes if write.kind == FULL), default=0)
-        return [write for write in writes if write.number >= last_full]
-
-    def _combine(self, live: list[_Write], flag_upserts: str | None = None) -> DataFrame:
-        rows = self._scan([write.path for write in live if write.kind != UPSERT], self._schema)
-        upserts = [write.path for write in live if write.kind == UPSERT]
-        if not upserts:
-            return rows.withColumn(flag_upserts, F.lit(False)) if flag_upserts else rows
-
-        revised = self._scan(upserts, StructType(list(rows.schema)).add(_NUMBER, "long"))
-        kept = rows.join(revised.select(*self.key), self.key, "left_anti").select(*rows.columns)
-        if len(upserts) > 1:
-            newest = F.max(_NUMBER).over(Window.partitionBy(*self.key))
-            revised = revised.withColumn("_newest", newest).where(f"{_NUMBER} = _newest")
-        revised = revised.select(*rows.columns)
-        if flag_upserts:
-            kept, revised = kept.withColumn(flag_upserts, F.lit(False)), revised.withColumn(flag_upserts, F.lit(True))
-        return kept.union(revised)
+        """The writes from the newest back to the one complete copy that they build on."""
+        live = []
+        for write in self._newest_first():
+            live.append(write)
+            if write.kind in (FULL, COMPACT):
+                break
+        return live
+
+    def _combine(
+        self, live: list[_Write], wanted: Collection[int] | None = None, flag_upserts: str | None = None
+    ) -> DataFrame:
+        rewritten, alike = {}, defaultdict(list)
+        for write in live:
+            if write.kind == UPSERT:
+                rewritten = {bucket: f"{write.path}/bucket={bucket}" for bucket in write.buckets} | rewritten
+            else:
+                # A seed lacks the stored bucket, so none of it can be skipped until the table is compacted.
+                bucket_sql = BUCKET_COLUMN if self._stores_buckets and write.path != self._seed else self.bucket
+                is_filtered = rewritten or wanted is not None
+                alike[frozenset(rewritten), bucket_sql if is_filtered else None].append(write.path)
+
+        parts = []
+        for (replaced, bucket_sql), paths in alike.items() or [((frozenset(), self.bucket), [])]:
+            rows = self._scan(paths, self._schema)
+            if wanted is not None:
+                rows = rows.where(among(bucket_sql, set(wanted) - replaced))
+            elif replaced:
+                rows = rows.where(f"NOT {among(bucket_sql, replaced)}")
+            parts.append((rows, False))
+        if paths := [path for bucket, path in rewritten.items() if wanted is None or bucket in wanted]:
+            parts.append((self._scan(paths, parts[0][0].schema), True))
+        flagged = (rows.withColumn(flag_upserts, F.lit(flag)) if flag_upserts else rows for rows, flag in parts)
+        return reduce(DataFrame.union, flagged)
 
     def _scan(self, paths: list[str], schema: StructType | None) -> DataFrame:
         if paths:
@@ -161,20 +215,27 @@ class ParquetTable:
         # The limit lets the optimizer see that the frame is empty and drop joins against it.
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _write(self, kind: str, rows: DataFrame, number: int | None = None) -> DataFrame:
-        if self._sort_columns:
-            rows = rows.withColumns({name: F.expr(sql) for name, sql in self._sort_columns.items()})
-            rows = rows.sortWithinPartitions(*self._sort_columns)
+    def _write(self, kind: str, rows: DataFrame, number: int | None = None, buckets: Collection[int] = ()) -> str:
+        derived = self._sort_columns | ({BUCKET_COLUMN: self.bucket} if self._stores_buckets else {})
+        rows = rows.withColumns({name: F.expr(sql) for name, sql in derived.items()})
         if self._schema:
             rows = rows.to(self._schema)
+        folders = ["bucket"] if kind == UPSERT else []
+        if folders:
+            rows = rows.withColumn("bucket", F.expr(self.bucket))
+        if folders or self._stores_buckets:
+            rows = rows.hint("rebalance", *folders or [BUCKET_COLUMN])
+        if derived:
+            rows = rows.sortWithinPartitions(*folders, *derived)
         with self._lock:
-            number = number or max((write.number for write in self._writes()), default=0) + 1
+            number = number or next((write.number for write in self._newest_first()), 0) + 1
+            shelf = f"{self.path}/shelf-{number // _SHELF_SIZE:08d}" if number >= _SHELF_SIZE else self.path
             name = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-            path = f"{self.path}/{name}"
-            # Streams do not wait for the marker, so an append stays out of their sight until it is complete.
-            written_to = f"{self.path}/_{name}" if kind == APPEND else path
-            numbered = rows.withColumn(_NUMBER, F.expr(f"{number}L")) if kind == UPSERT else rows
-            numbered.write.option(_WRITE_MARKER, "true").parquet(written_to)
+            # Streams do not wait for the marker, and an emptied bucket needs a folder that Spark does not write.
+            path, written_to = f"{shelf}/{name}", f"{shelf}/{'_' if kind in (APPEND, UPSERT) else ''}{name}"
+            rows.write.option(_WRITE_MARKER, "true").parquet(written_to, partitionBy=folders)
+            for bucket in buckets:
+                files.make_folder(self.spark, f"{written_to}/bucket={bucket}")
             if written_to != path:
                 files.rename(self.spark, written_to, path)
-        return self._scan([path], rows.schema)
+        return path

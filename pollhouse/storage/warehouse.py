@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pollhouse.schemas import STORED_TABLES, TableSpec
+from pollhouse.schemas import FINDINGS, STORED_TABLES, TableSpec
 from pollhouse.session import run_together
 from pollhouse.sources.tables import table_path
 from pollhouse.storage import files, scratch
@@ -63,6 +63,7 @@ class Warehouse:
                 f"{self.root}/{spec.name}",
                 spec.ddl(hidden=True),
                 spec.key,
+                spec.bucket or "0",
                 seed=self._seeds.get(spec.name),
                 sort_columns={f"{time}_day": f"to_date({time})" for time in spec.pruned_by},
             )
@@ -82,9 +83,21 @@ class Warehouse:
         candidates = self.table(spec).read().where(stored_day.isNull() | (stored_day >= first_day))
         return _visible(candidates.where(F.to_date(time) >= first_day), spec)
 
-    def mart(self, name: str, key: Sequence[str] = (), schema: StructType | None = None) -> ParquetTable:
+    def mart(
+        self, name: str, key: Sequence[str] = (), bucket: str = "0", schema: StructType | None = None
+    ) -> ParquetTable:
         """A derived table. Without a ``schema``, it has that of the query that built it."""
-        return ParquetTable(self.spark, f"{self.root}/marts/{name}", schema, key)
+        return ParquetTable(self.spark, f"{self.root}/marts/{name}", schema, key, bucket)
+
+    def stream(self, spec: TableSpec, stream_name: str, files_per_batch: int | None = None) -> DataFrame:
+        """All rows, past and future, of a table that only grows, as the input of the stream of that name."""
+        return self.table(spec).stream(f"{self.progress_folder(stream_name)}.origin.json", files_per_batch)
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables and marts that new readers no longer use, for a retention job to expire."""
+        marts = (self.mart(path.rpartition("/")[2]) for path in files.matching(self.spark, self.root, "marts/*"))
+        tables = [*map(self.table, STORED_TABLES + FINDINGS), *marts]
+        return [path for table in tables for path in table.superseded()]
 
     def progress_folder(self, stream_name: str) -> str:
         """Where a stream saves its progress. It lies with the tables, so that they move together."""

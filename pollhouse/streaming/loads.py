@@ -1,69 +1,44 @@
-"""Loading polls as they land. Each micro-batch is a batch load, so the stored table is the only state.
+"""Loading polls as their responses land, in any order and however late.
 
-Polls must land in order, any number at a time. A poll's audit row has the counts of its first load.
+The stream only tells which polls have a newly landed response. Each micro-batch loads those polls from all that has
+been saved of them, so the stored tables are the only state besides the list of files seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from pollhouse.ingestion.polls import PollLoad, load_event_polls, load_story_polls
-from pollhouse.operators.merge import stored_matches, within_key_range
-from pollhouse.schemas import EVENTS, STORIES
-from pollhouse.sources.event_feed import DEFAULT_PAGES
-from pollhouse.sources.story_feed import DEFAULT_STORY_LIMIT
+from pollhouse.ingestion.feeds import Feed
+from pollhouse.ingestion.polls import LoadOptions, PollLoad, load_saved_polls
+from pollhouse.sources.tables import stream_table
 from pollhouse.storage.warehouse import Warehouse
 from pollhouse.streaming.runner import RunningStream, start_stream
 
 
-def stream_event_polls(
-    warehouse: Warehouse,
-    pages: DataFrame,
-    max_pages: int = DEFAULT_PAGES,
-    load_time: datetime | None = None,
-    interval: str | None = None,
-    read_pages: Callable[[], DataFrame] | None = None,
-) -> RunningStream:
-    """Keep inserting the new events of a stream of saved pages.
-
-    A page is of no use without those before it. Unless polls land whole, give ``read_pages``, which reads all
-    pages saved so far; each micro-batch is then completed with the other pages of its polls.
-    """
-
-    def load(landed: DataFrame, _batch_id: int) -> None:
-        if read_pages:
-            landed = stored_matches(within_key_range(read_pages(), landed, "poll_id"), landed, ["poll_id"])
-        _require_audit(load_event_polls(warehouse, landed, max_pages, load_time))
-
-    return RunningStream(start_stream(warehouse, "event_polls", pages, load, interval), lambda: warehouse.read(EVENTS))
+def require_audit(load: PollLoad) -> None:
+    """A stream never returns to a finished batch, so it stops here and writes the missing rows on its restart."""
+    if not load.audited:
+        raise RuntimeError(f"the polls of {load.feed} are stored, but their audit rows could not be written")
 
 
-def stream_story_polls(
+def stream_polls(
     warehouse: Warehouse,
-    rankings: DataFrame,
-    read_items: Callable[[], DataFrame],
-    limit: int = DEFAULT_STORY_LIMIT,
-    load_time: datetime | None = None,
+    feed: Feed,
+    landing_dir: str,
+    options: LoadOptions = LoadOptions(),
     interval: str | None = None,
+    files_per_batch: int | None = None,
+    on_load: Callable[[PollLoad], None] = require_audit,
 ) -> RunningStream:
-    """Keep merging the stories of a stream of saved rankings.
-
-    A poll's items must have landed before its ranking. ``read_items`` is called for every micro-batch, so that
-    it sees the latest files; only those that hold the batch's polls are read.
-    """
-
-    def load(landed: DataFrame, _batch_id: int) -> None:
-        items = within_key_range(read_items(), landed, "poll_id")
-        _require_audit(load_story_polls(warehouse, landed, items, limit, load_time))
-
-    query = start_stream(warehouse, "story_polls", rankings, load, interval)
-    return RunningStream(query, lambda: warehouse.read(STORIES))
+    """Keep the feed's table current with the files that land in ``landing_dir``. ``on_load`` gets each load."""
+    landed = (stream_table(warehouse.spark, landing_dir, spec, files_per_batch) for spec in feed.responses)
+    polls = reduce(DataFrame.union, (responses.select("poll_id") for responses in landed))
 
+    def load(touched: DataFrame, _batch_id: int) -> None:
+        on_load(load_saved_polls(warehouse, feed, landing_dir, options, touched))
 
-def _require_audit(load: PollLoad) -> None:
-    """A stream never returns to a finished batch, so it stops here and writes the missing rows on its restart."""
-    if not load.audited:
-        raise RuntimeError(f"the polls of {load.feed} are stored, but their audit rows could not be written")
+    query = start_stream(warehouse, f"{feed.name}_landings", polls, load, interval)
+    return RunningStream(query, lambda: warehouse.read(feed.table))

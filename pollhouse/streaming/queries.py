@@ -2,31 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from pollhouse.ingestion.queries import TRIAL_LOAD_TIME
-from pollhouse.schemas import EVENT_PAGES, EVENT_RECORDS, EVENTS, STORIES, STORY_ITEMS, STORY_RANKINGS
-from pollhouse.sources.tables import read_table, stream_table
+from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED
+from pollhouse.ingestion.queries import TRIAL_OPTIONS
+from pollhouse.schemas import EVENT_RECORDS, EVENTS, STORIES
+from pollhouse.sources.tables import stream_table
 from pollhouse.storage.warehouse import Warehouse
 from pollhouse.streaming import loads, summaries
 
 
-def stream_ingest_events(spark: SparkSession, data_dir: str, load_time: datetime = TRIAL_LOAD_TIME) -> DataFrame:
+def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event table after the saved pages have been loaded as a stream."""
     warehouse = Warehouse.copy_of(spark, data_dir, EVENTS)
-    pages = stream_table(spark, data_dir, EVENT_PAGES)
-    return loads.stream_event_polls(warehouse, pages, load_time=load_time).drained()
+    return loads.stream_polls(warehouse, EVENT_FEED, data_dir, TRIAL_OPTIONS).drained()
 
 
-def stream_merge_stories(spark: SparkSession, data_dir: str, load_time: datetime = TRIAL_LOAD_TIME) -> DataFrame:
-    """The story table after the saved rankings have been merged in as a stream."""
+def stream_merge_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The story table after the saved rankings and items have been merged in as a stream."""
     warehouse = Warehouse.copy_of(spark, data_dir, STORIES)
-    rankings = stream_table(spark, data_dir, STORY_RANKINGS)
-    read_items = partial(read_table, spark, data_dir, STORY_ITEMS)
-    return loads.stream_story_polls(warehouse, rankings, read_items, load_time=load_time).drained()
+    return loads.stream_polls(warehouse, STORY_FEED, data_dir, TRIAL_OPTIONS).drained()
 
 
 def stream_github_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_START_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -49,7 +52,7 @@ def start_stream(
     """
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", warehouse.progress_folder(name))
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _defaults(rows.sparkSession, STATE_STORE_DEFAULTS):
+    with _START_LOCK, _defaults(rows.sparkSession, STATE_STORE_DEFAULTS):
         return writer.foreachBatch(apply_batch).start()
 
 

@@ -24,9 +24,12 @@ def stream_summary(warehouse: Warehouse, events: DataFrame, interval: str | None
     name, key = "live_github_summary", ["event_date", "event_type"]
     distinct = {"unique_actors": "actor_login", "unique_repo_owners": "repo_owner"}
     summary = _running_counts(attributed_events(staged_events(events)), key, distinct)
-    table = warehouse.mart(name, key, summary.schema)
-    query = start_stream(warehouse, name, summary, lambda changed, _batch_id: table.upsert(changed), interval)
-    return RunningStream(query, table.read)
+    table = warehouse.mart(name, schema=summary.schema)
+
+    def update(changed: DataFrame, _batch_id: int) -> None:
+        table.replace(keep_last(changed.unionByName(table.read()), key, ["total_events"]))
+
+    return RunningStream(start_stream(warehouse, name, summary, update, interval), table.read)
 
 
 def stream_leaderboard(

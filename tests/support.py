@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -170,5 +171,11 @@ def unwritable(folder: str) -> Iterator[None]:
         blocker.unlink()
 
 
+def expire(folders: Iterable[str]) -> None:
+    """Remove folders of a test's own warehouse, as a retention job would."""
+    for folder in folders:
+        shutil.rmtree(folder)
+
+
 def _body(value) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value)

@@ -8,17 +8,28 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pollhouse import cli
+from pollhouse.ingestion.audit import poll_audit
 from pollhouse.models.catalog import MODELS, compute, mart_table, rebuild_mart
 from pollhouse.plans import incremental
 from pollhouse.plans.data_tests import check_warehouse
+from pollhouse.plans.exchange import import_table
 from pollhouse.plans.ingest import ingest_feeds
 from pollhouse.plans.refresh import refresh
 from pollhouse.plans.serving import run_sql, serve
 from pollhouse.plans.transform import publish_models
-from pollhouse.schemas import AUDIT_LOG, DATA_TEST_RESULTS, EVENT_PAGES, EVENTS, STORIES, STORY_ITEMS, STORY_RANKINGS
+from pollhouse.schemas import (
+    AUDIT_LOG,
+    DATA_TEST_RESULTS,
+    EVENT_PAGES,
+    EVENTS,
+    STORIES,
+    STORY_ITEMS,
+    STORY_RANKINGS,
+    VALIDATION_REPORTS,
+)
 from pollhouse.sources.relational import Database
 from pollhouse.storage.warehouse import Warehouse
-from tests.support import LOAD_TIME, NOON, event, item, page, ranking, rows_of, settings, table_of, write_table
+from tests.support import LOAD_TIME, NOON, event, frame, item, page, ranking, rows_of, settings, table_of, write_table
 
 LEADERBOARD = "mart_repo_leaderboard"
 
@@ -46,17 +57,68 @@ def test_a_feed_that_breaks_down_does_not_stop_the_other(warehouse, landing):
     assert audited == [("github_events", "failed"), ("hn_stories", "success")]
 
 
-def test_a_scheduled_run_reads_only_new_polls_and_a_full_one_catches_up(warehouse, landing):
-    def ingest(**options):
-        assert ingest_feeds(warehouse, landing, **options).succeeded
-        return [event_id for (event_id,) in rows_of(warehouse.read(EVENTS), "event_id")]
+def test_a_scheduled_run_loads_just_the_polls_with_news_however_late(warehouse, landing):
+    def ingest(*pages, **options):
+        write_table(landing, EVENT_PAGES, pages)
+        outcome = ingest_feeds(warehouse, landing, **options).require_success()
+        totals = rows_of(outcome.report, "pipeline", "polls", "total", "inserted", "skipped")[0][1:]
+        return totals, rows_of(outcome.issues, "batch_id")
 
+    land_story_poll(landing)
+    assert ingest(page(2, 1, [event("b")]), page(3, 1, [event("c"), event("x", type="")])) == ((2, 3, 2, 0), [(3,)])
+    assert ingest(page(1, 1, [event("late poll")]), page(2, 2, [event("late page")])) == ((2, 3, 2, 1), [])
+    assert ingest() == ((0, 0, 0, 0), [])
+    assert ingest(rescan=True) == ((3, 5, 0, 4), [(3,)])
+    assert rows_of(warehouse.read(EVENTS), "event_id") == [("b",), ("c",), ("late page",), ("late poll",)]
+    audited = poll_audit(warehouse).where("pipeline = 'github_events'")
+    assert rows_of(audited, "poll_id", "records_fetched", "records_inserted") == [(1, 1, 1), (2, 2, 2), (3, 2, 1)]
+    assert rows_of(warehouse.read(VALIDATION_REPORTS), "batch_id", "total") == [(1, 1), (1, 1), (2, 2), (3, 2)]
+
+
+def test_a_failed_audit_write_is_reported_without_failing_the_run(warehouse, landing, monkeypatch):
     land_event_poll(landing)
     land_story_poll(landing)
-    assert ingest(only_new=True) == ["1"]
-    write_table(landing, EVENT_PAGES, [page(1, 2, [event("late")]), page(2, 1, [event("new")])])
-    assert ingest(only_new=True) == ["1", "new"]
-    assert ingest() == ["1", "late", "new"]
+    monkeypatch.setattr(warehouse.table(AUDIT_LOG), "upsert", None)
+    outcome = ingest_feeds(warehouse, landing)
+    assert outcome.succeeded and "audit rows" in str(outcome)
+    assert rows_of(outcome.report, "inserted", "audited") == [(1, False)] * 2
+
+
+def test_pages_are_served_from_the_loaded_warehouse_with_and_without_marts(spark, warehouse, landing, tmp_path):
+    def served(*arguments):
+        output = str(tmp_path / f"page-{len(list(tmp_path.iterdir()))}")
+        assert cli.main(["page", warehouse.root, *arguments, "--output", output], spark) == 0
+        shown = "figure IN ('match', 'actor_choice') OR label IN ('total_events', 'stories', 'avg_score')"
+        return rows_of(spark.read.parquet(output).where(shown))
+
+    logins = [("1", "ann", "PushEvent"), ("2", "bob", "PushEvent"), ("3", "cy", "WatchEvent")]
+    events = [event(key, type=kind, actor={"login": login}) for key, login, kind in logins]
+    write_table(landing, EVENT_PAGES, [page(1, 1, events)])
+    write_table(landing, STORY_RANKINGS, [ranking(1, [5, 6, 7])])
+    write_table(landing, STORY_ITEMS, [item(1, 5, score=3), item(1, 6, score=20), item(1, 7, score=40)])
+    for command in ("ingest", "refresh"):
+        assert cli.main([command, warehouse.root, landing], spark) == 0
+        stories = served("stories", "--min-score", "10", "--search", "STORY [56]")
+        assert stories == [("kpi", "avg_score", 30), ("kpi", "stories", 2), ("match", "6", 1)]
+    assert served("events", "--event-type", "PushEvent", "--actor", "bob", "--search", "^b") == [
+        ("actor_choice", "ann", 1),
+        ("actor_choice", "bob", 1),
+        ("kpi", "total_events", 1),
+        ("match", "2", 1),
+    ]
+
+
+def test_an_import_refuses_and_counts_what_breaks_the_rules(spark, warehouse, tmp_path):
+    store_events(warehouse, {"event_id": "old"})
+    rows = [(1, "a", None), (2, "a", "x" * 65), (4, "a", "second"), (3, "a", "first")]
+    rows += [(5, "old", ""), (6, None, "x" * 65)]
+    database = Database.embedded(spark, tmp_path)
+    database.write(frame(spark, "id long, event_id string, event_type string", rows), "earlier")
+    first, second = (import_table(warehouse, database, EVENTS, "earlier", "id") for _ in range(2))
+    outcomes = [outcome for _, outcome in rows_of(first.rows, "source_id", "outcome")]
+    assert outcomes == ["null_value", "too_long", "imported", "repeated_key", "stored_key", "null_value"]
+    assert second.counts == {"null_value": 2, "too_long": 1, "repeated_key": 1, "stored_key": 2, "imported": 0}
+    assert rows_of(warehouse.read(EVENTS), "event_id", "event_type") == [("a", "first"), ("old", "PushEvent")]
 
 
 def test_refresh_carries_on_after_a_failed_stage(warehouse, landing):
@@ -146,7 +208,7 @@ def test_the_summary_update_replaces_only_touched_days(spark, warehouse):
         summary = incremental.update_summary(warehouse, LOAD_TIME)
         assert rows_of(summary.drop("refreshed")) == rows_of(compute(warehouse, incremental.SUMMARY))
         assert rows_of(summary, "total_events", "unique_actors", "refreshed") == [(1, 1, False), (2, 1, True)]
-    rewritten = spark.read.parquet(f"{mart_table(warehouse, incremental.SUMMARY).path}/*-upsert-*")
+    rewritten = spark.read.parquet(f"{mart_table(warehouse, incremental.SUMMARY).path}/*-upsert-*/bucket=*")
     assert set(rows_of(rewritten, "event_date")) == {(datetime(2025, 1, 15),)}
 
 

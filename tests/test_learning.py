@@ -106,7 +106,7 @@ def test_actors_are_segmented_over_any_number_of_event_types(spark):
 
 def test_themes_of_thousands_of_words_are_recovered_the_same_each_time(spark):
     rng = random.Random(1)
-    titles = [" ".join(f"theme{number % 8}word{word}" for word in rng.sample(range(700), 5)) for number in range(16_000)]
+    titles = [" ".join(f"theme{n % 8}word{word}" for word in rng.sample(range(700), 5)) for n in range(16_000)]
     stories = staged_stories(spark, [{"title": title} for title in [*titles, "the", "unheard"]])
     assigned = rows_of(assign_topics(stories), "hn_id", "topic")
     assert all(topic is not None for _, topic in assigned)

@@ -96,7 +96,7 @@ def test_event_polls_load_all_or_nothing_and_a_replay_adds_nothing(spark, wareho
         assert rows_of(audit.poll_audit(warehouse), "poll_id", *COUNTS) == EVENT_AUDIT
         assert rows_of(warehouse.read(VALIDATION_ISSUES), "batch_id", "message") == [(1, "Missing event_type for id=b")]
         reports = rows_of(warehouse.read(VALIDATION_REPORTS), "batch_id", "total", "invalid")
-        assert reports == [(1, 2, 1), (2, 2, 0), (4, 3, 0)]
+        assert reports == [(1, 2, 1), (2, 2, 0), (3, 0, 0), (4, 3, 0)]
     assert "actor_login" in audit.poll_audit(warehouse).where("status = 'failed'").first().error_message
 
 
@@ -114,7 +114,7 @@ def test_a_page_saved_late_is_picked_up_by_the_next_run(spark, warehouse):
     load_event_polls(warehouse, table_of(spark, EVENT_PAGES, pages))
     load_event_polls(warehouse, table_of(spark, EVENT_PAGES, [*pages, page(1, 2, [event("b")])]))
     assert rows_of(warehouse.read(EVENTS), "event_id") == [("a",), ("b",), ("c",)]
-    assert audit.poll_audit(warehouse).count() == 1
+    assert rows_of(audit.poll_audit(warehouse), *COUNTS) == [(3, 3, 0, "success")]
 
 
 def test_story_polls_apply_in_order_and_an_old_one_cannot_undo_them(spark, warehouse):

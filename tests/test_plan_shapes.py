@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from pollhouse.dashboard import queries as dashboard
 from pollhouse.ingestion import queries as ingestion
 from pollhouse.ingestion.polls import judged_events, judged_stories
+from pollhouse.ingestion.writers import stored_near
 from pollhouse.insights import queries as insights
 from pollhouse.models import marts
 from pollhouse.models import queries as models
-from pollhouse.operators.merge import absent_rows, within_key_range
+from pollhouse.operators import percentiles
+from pollhouse.operators.merge import absent_rows
 from pollhouse.schemas import EVENT_BATCH, EVENT_PAGES, EVENTS, STORY_ITEMS, STORY_RANKINGS
 from pollhouse.sources.tables import read_table
-from tests.support import NOON, settings, table_of
+from tests.support import NOON, rows_of, settings, table_of
 
 
 @pytest.fixture
@@ -70,7 +72,8 @@ def test_event_polls_are_parsed_judged_and_typed_with_one_shuffle(spark, tiny_di
 
 def test_each_story_response_is_parsed_once(spark, tiny_dir, plan_of):
     stories = judged_stories(read_table(spark, tiny_dir, STORY_RANKINGS), read_table(spark, tiny_dir, STORY_ITEMS))
-    assert plan_of(stories).count("from_json(") == 2
+    assert plan_of(stories).count("from_json(StructField(value,StructType") == 1
+    assert plan_of(stories).count("from_json(StructField(value,ArrayType(VariantType") == 1
 
 
 def test_a_small_load_does_not_shuffle_a_large_table(spark, tiny_dir, sample_dir, plan_of):
@@ -81,18 +84,42 @@ def test_a_small_load_does_not_shuffle_a_large_table(spark, tiny_dir, sample_dir
     assert re.search(rf"BroadcastHashJoin .* LeftSemi.*\n{key_scan}", plan)
 
 
-def test_old_files_are_skipped_by_day_and_by_key(spark, warehouse):
-    def rows_scanned(rows):
-        execution = rows._jdf.queryExecution()
-        execution.toRdd().count()
-        return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+def rows_scanned(rows):
+    execution = rows._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
+
+def test_old_files_are_skipped_by_day(spark, warehouse):
     for day in range(3):
         moment = NOON + timedelta(days=day)
         events = [{"event_id": f"{day}{number}", "created_at": moment, "ingested_at": moment} for number in range(10)]
-        latest = warehouse.table(EVENTS).append(table_of(spark, EVENTS, events))
+        warehouse.table(EVENTS).append(table_of(spark, EVENTS, events))
 
     assert rows_scanned(warehouse.read(EVENTS)) == 30
     for time in EVENTS.pruned_by:
         assert rows_scanned(warehouse.read_from_day(EVENTS, time, F.lit(moment.date()))) == 10
-    assert rows_scanned(within_key_range(warehouse.read(EVENTS), latest, "event_id")) == 10
+
+
+def test_a_poll_with_an_old_and_a_junk_id_scans_only_their_files(spark, warehouse):
+    def events(*ids):
+        return table_of(spark, EVENTS, [{"event_id": str(event_id)} for event_id in ids])
+
+    table = warehouse.table(EVENTS)
+    for load in range(20):
+        table.append(events(f"junk {load}", *range(load * 7_000_000, load * 7_000_000 + 49)))
+    poll = events(7, "junk 5", 133_000_001, 133_000_100, "new junk")
+    assert rows_scanned(stored_near(table, poll)) == 150
+    new = absent_rows(stored_near(table, poll), poll, EVENTS.key)
+    assert rows_of(new, "event_id") == [("133000100",), ("new junk",)]
+
+
+def test_percentiles_of_one_widely_spread_key_use_no_window_over_all_its_blocks(spark, monkeypatch):
+    planned, checkpoint_sized = [], percentiles.checkpoint_sized
+    monkeypatch.setattr(percentiles, "checkpoint_sized", lambda rows: planned.append(rows) or checkpoint_sized(rows))
+    five_years = spark.range(1, 100_001).selectExpr("1 AS day", "id * 1577000000 AS lag")
+    found = percentiles.exact_percentiles(five_years, "day", "lag", {"p50": 50, "p99": 99})
+    assert rows_of(found) == [(1, 50_000 * 1577000000, 99_000 * 1577000000)]
+    plan = planned[0]._jdf.queryExecution().toString()
+    windows = re.findall(r"windowspecdefinition\((.*?)specifiedwindowframe", plan)
+    assert windows and all("_block" in window for window in windows)

@@ -19,6 +19,7 @@ WITHOUT_SQL = {
     "actor_segments",
     "story_popularity_model",
     "story_topics",
+    "serve_dashboard",
 }
 
 
@@ -29,6 +30,6 @@ def test_query_matches_its_sql(spark, request, name, folder):
     assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, portable_sql(name))
 
 
-@pytest.mark.parametrize("name", sorted(WITHOUT_SQL))
+@pytest.mark.parametrize("name", sorted(WITHOUT_SQL - {"serve_dashboard"}))
 def test_other_queries_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

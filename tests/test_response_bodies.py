@@ -22,7 +22,8 @@ def test_an_element_that_repeats_a_key_costs_only_its_own_place(spark):
 
 
 def test_numbers_in_payloads_keep_their_spelling(spark):
-    numbers = ["12345678.5", "0.0001", "1705312800.123", "1.50", "1e3", "-2.5E-7", "-0", "0.12345678901234567890", "2.5"]
+    numbers = ["12345678.5", "0.0001", "1705312800.123", "1.50", "1e3", "-2.5E-7", "-0"]
+    numbers += ["0.12345678901234567890", "2.5"]
     payloads = [f'{{"n":[{number},true,null],"text":"é \\":{number}"}}' for number in numbers] + numbers
     pages = [page(poll, 1, f'[{{"id": 7, "payload": {payload}}}, null]') for poll, payload in enumerate(payloads)]
     pages = table_of(spark, EVENT_PAGES, pages)

@@ -6,17 +6,17 @@ from types import SimpleNamespace
 import pytest
 
 from pollhouse.schemas import EVENTS, REPOS, STORED_TABLES
-from pollhouse.storage import scratch, table
+from pollhouse.storage import files, scratch
 from pollhouse.storage.table import ParquetTable
 from pollhouse.storage.warehouse import Warehouse
-from tests.support import frame, rows_of, settings, table_of, write_table
+from tests.support import expire, frame, rows_of, settings, table_of, write_table
 
 SCHEMA = "key int, value string"
 
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    return ParquetTable(spark, str(tmp_path / "odd [name] {1}*"), SCHEMA, ["key"])
+    return ParquetTable(spark, str(tmp_path / "odd [name] {1}*"), SCHEMA, ["key"], bucket="key")
 
 
 def test_missing_table_reads_as_empty_only_if_its_schema_is_declared(spark, keyed, tmp_path):
@@ -69,17 +69,61 @@ def test_readers_keep_their_state_while_the_table_is_rewritten_from_itself(spark
     assert (rows_of(before), rows_of(keyed.read())) == ([(1, "a")], [(1, "A")])
 
 
-def test_pending_upserts_are_folded_in(spark, keyed, monkeypatch):
-    monkeypatch.setattr(table, "MAX_PENDING_UPSERTS", 2)
-    for number in range(4):
-        keyed.upsert(frame(spark, SCHEMA, [(0, str(number)), (number + 1, "new")]))
-    assert rows_of(keyed.read()) == [(0, "3"), (1, "new"), (2, "new"), (3, "new"), (4, "new")]
-    assert len(keyed.superseded()) == 3
-    assert all(Path(path).exists() for path in keyed.superseded())
+def test_small_upserts_rewrite_only_their_buckets_and_reading_needs_no_join(spark, tmp_path):
+    ranged = ParquetTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], bucket="key div 100")
+    ranged.replace(frame(spark, SCHEMA, [(key, "old") for key in range(1000)]))
+    for number in range(40):
+        ranged.upsert(frame(spark, SCHEMA, [(999, str(number)), (1000 + number, "new")]))
+    expected = [*((key, "old") for key in range(999)), (999, "39"), *((key, "new") for key in range(1000, 1040))]
+    assert rows_of(ranged.read()) == expected
+    assert "Join" not in ranged.read()._jdf.queryExecution().executedPlan().toString()
+    assert len(list(Path(ranged.path).iterdir())) == 41
+    assert {path.name for path in Path(ranged.path).glob("*-upsert-*/bucket=*")} == {"bucket=9", "bucket=10"}
+    assert len(ranged.superseded()) == 39
+    expire(ranged.superseded())
+    assert rows_of(ranged.read()) == expected
+
+
+def test_an_upsert_can_leave_keys_without_rows(spark, keyed):
+    keyed.replace(frame(spark, SCHEMA, [(1, "a"), (2, "b"), (3, "c")]))
+    keyed.upsert(frame(spark, SCHEMA, [(2, "d")]), clearing=frame(spark, "key int", [(1,), (2,)]))
+    keyed.upsert(frame(spark, SCHEMA, []), clearing=frame(spark, "key int", [(3,)]))
+    assert rows_of(keyed.read()) == [(2, "d")]
+
+
+def test_overlapping_compactions_leave_each_key_once(spark, keyed, monkeypatch):
+    other = ParquetTable(spark, keyed.path, SCHEMA, keyed.key, "key")
+    other.append(frame(spark, SCHEMA, [(1, "a"), (2, "b")]))
+    write = keyed._write
+
+    def write_after_the_other(*arguments, **options):
+        other.compact()
+        other.upsert(frame(spark, SCHEMA, [(2, "c")]))
+        return write(*arguments, **options)
+
+    monkeypatch.setattr(keyed, "_write", write_after_the_other)
+    keyed.compact()
+    assert rows_of(keyed.read()) == [(1, "a"), (2, "c")]
+
+
+def test_opening_a_table_does_not_walk_its_history(spark, warehouse, monkeypatch):
+    live = warehouse.mart("live")
+    for number in range(100, 5000):
+        folder = Path(live.path, f"shelf-{number // 100:08d}", f"{number:010d}-full-00000000")
+        folder.mkdir(parents=True)
+        (folder / "_SUCCESS").touch()
+    live.replace(frame(spark, SCHEMA, [(1, "a")]))
+    live.append(frame(spark, SCHEMA, [(2, "b")]))
+    assert len(warehouse.superseded()) == 4900
+
+    listings, matching = [], files.matching
+    monkeypatch.setattr(files, "matching", lambda *arguments: listings.append(arguments) or matching(*arguments))
+    assert rows_of(live.read()) == [(1, "a"), (2, "b")]
+    assert len(listings) == 2
 
 
 def test_compaction_keeps_what_another_process_writes_meanwhile(spark, keyed, monkeypatch):
-    writer = ParquetTable(spark, keyed.path, SCHEMA, keyed.key)
+    writer = ParquetTable(spark, keyed.path, SCHEMA, keyed.key, "key")
     writer.append(frame(spark, SCHEMA, [(1, "old"), (2, "old")]))
     write = keyed._write
 

@@ -8,9 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from pollhouse import cli
 from pollhouse.ingestion.audit import poll_audit
+from pollhouse.ingestion.feeds import EVENT_FEED, STORY_FEED
+from pollhouse.ingestion.polls import LoadOptions
 from pollhouse.portable_sql import expand, portable_sql
 from pollhouse.schemas import AUDIT_LOG, EVENT_PAGES, EVENT_RECORDS, EVENTS, STORIES, STORY_ITEMS, STORY_RANKINGS
-from pollhouse.sources.tables import read_table, stream_table
+from pollhouse.sources.tables import stream_table
 from pollhouse.storage.warehouse import Warehouse
 from pollhouse.streaming import loads, summaries
 from pollhouse.streaming.runner import STATE_STORE_DEFAULTS
@@ -18,6 +20,7 @@ from tests.support import (
     LOAD_TIME,
     assert_matches_sql,
     event,
+    expire,
     page,
     read_records,
     rows_of,
@@ -26,6 +29,7 @@ from tests.support import (
     write_table,
 )
 
+OPTIONS = LoadOptions(load_time=LOAD_TIME)
 AUDIT_COLUMNS = "poll_id, records_fetched, records_inserted, records_skipped, status, error_message"
 
 
@@ -64,8 +68,7 @@ def assert_audited_as_in_a_batch(warehouse, data_dir, feed):
 
 def test_event_polls(spark, odd_dir, landing):
     warehouse = Warehouse.copy_of(spark, odd_dir, EVENTS)
-    pages = stream_table(spark, landing, EVENT_PAGES, files_per_batch=1)
-    start = partial(loads.stream_event_polls, warehouse, pages, load_time=LOAD_TIME)
+    start = partial(loads.stream_polls, warehouse, EVENT_FEED, landing, OPTIONS, files_per_batch=1)
     groups = thirds(read_records(odd_dir, EVENT_PAGES), "poll_id")
     result = run_in_steps(warehouse, start, partial(write_table, landing, EVENT_PAGES), groups)
     assert_matches_sql(result, odd_dir, portable_sql("ingest_events"))
@@ -81,9 +84,7 @@ def test_story_polls(spark, odd_dir, landing):
         write_table(landing, STORY_RANKINGS, rankings)
 
     warehouse = Warehouse.copy_of(spark, odd_dir, STORIES)
-    rankings = stream_table(spark, landing, STORY_RANKINGS, files_per_batch=1)
-    read_items = partial(read_table, spark, landing, STORY_ITEMS)
-    start = partial(loads.stream_story_polls, warehouse, rankings, read_items, load_time=LOAD_TIME)
+    start = partial(loads.stream_polls, warehouse, STORY_FEED, landing, OPTIONS, files_per_batch=1)
     result = run_in_steps(warehouse, start, land, thirds(read_records(odd_dir, STORY_RANKINGS), "poll_id"))
     assert_matches_sql(result, odd_dir, portable_sql("ingest_stories"))
     assert_audited_as_in_a_batch(warehouse, odd_dir, "hn_stories")
@@ -111,7 +112,7 @@ def test_a_late_leader_brings_its_whole_history_from_the_event_table(spark, land
         return [{"event_id": "any", "event_type": "PushEvent", "repo_name": name} for name in names]
 
     def leader():
-        stream = summaries.stream_leaderboard(warehouse, table.stream(), k=1)
+        stream = summaries.stream_leaderboard(warehouse, warehouse.stream(EVENTS, "leaderboard"), k=1)
         return rows_of(stream.drained(), "repo_name", "total_events")
 
     write_table(landing, EVENTS, events("early", "early", "late"))
@@ -123,9 +124,25 @@ def test_a_late_leader_brings_its_whole_history_from_the_event_table(spark, land
     assert leader() == [("late", 3)]
 
 
+def test_a_new_live_summary_includes_compacted_and_expired_history(spark, warehouse, monkeypatch):
+    def store(*names):
+        events = [{"event_id": "any", "event_type": "PushEvent", "repo_name": name} for name in names]
+        warehouse.table(EVENTS).append(table_of(spark, EVENTS, events))
+
+    monkeypatch.setattr("pollhouse.storage.table._SHELF_SIZE", 3)
+    store("old", "old", "new")
+    warehouse.table(EVENTS).compact()
+    expire(warehouse.superseded())
+    store("old")
+    warehouse.table(EVENTS).compact()
+    store("new")
+    stream = summaries.stream_leaderboard(warehouse, warehouse.stream(EVENTS, "leaderboard"))
+    assert rows_of(stream.drained(), "repo_name", "total_events") == [("new", 2), ("old", 3)]
+
+
 def test_a_stream_stops_rather_than_lose_audit_rows(spark, warehouse, landing):
     write_table(landing, EVENT_PAGES, [page(1, 1, [event("a")])])
-    start = partial(loads.stream_event_polls, warehouse, stream_table(spark, landing, EVENT_PAGES))
+    start = partial(loads.stream_polls, warehouse, EVENT_FEED, landing)
     with unwritable(warehouse.table(AUDIT_LOG).path), pytest.raises(StreamingQueryException, match="audit rows"):
         start().drained()
     assert rows_of(start().drained(), "event_id") == [("a",)]
