@@ -11,6 +11,7 @@ The result is right however the edges are divided, so Spark is free to split a h
 from __future__ import annotations
 
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 
@@ -18,20 +19,24 @@ from pollhouse.operators.contraction import local_roots
 from pollhouse.operators.lookup import Lookup
 from pollhouse.storage.scratch import checkpoint, checkpoint_measured
 
+# The more edges a task sees, the more it merges. So the number of tasks shrinks with the graph.
+_LINKS_PER_TASK = 100_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Every ``node`` of the undirected edges with its ``component``, which is some node of that component.
 
     ``src`` and ``dst`` are non-null text. Give a lone node an edge to itself.
     """
-    levels = []
+    levels, tasks = [], None
     for seed in count():
-        merges, found = checkpoint_measured(_merges(edges, seed), links="count_if(root <> component)")
+        merges, found = checkpoint_measured(_merges(edges, seed, tasks), links="count_if(root <> component)")
         levels.append(merges.where("is_first").select("node", "component"))
         if not found["links"]:
             break
         both_ways = "stack(2, root, component, component, root) AS (src, dst)"
         edges = merges.where("root <> component").selectExpr(both_ways).distinct()
+        tasks = ceil(found["links"] / _LINKS_PER_TASK)
 
     components = levels.pop()
     for level in reversed(levels):
@@ -39,9 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
+def _merges(edges: DataFrame, seed: int, tasks: int | None) -> DataFrame:
     """Each node's roots, one from every task that saw it, and the one among them that becomes its ``component``."""
-    prioritised = edges.hint("rebalance", "src").selectExpr(
+    by_node = edges.hint("rebalance", "src")
+    prioritised = (by_node.coalesce(tasks) if tasks else by_node).selectExpr(
         "src", "dst", f"xxhash64({seed}, src) AS src_priority", f"xxhash64({seed}, dst) AS dst_priority"
     )
     # A task's roots depend on the order of its edges, so they are saved rather than recomputed after a failure.
