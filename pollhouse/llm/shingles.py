@@ -12,7 +12,7 @@ from pollhouse.llm import arrays
 from pollhouse.llm.blocks import Blocks, Tally, Totals
 from pollhouse.llm.text import BETWEEN_SPACES, Words
 
-_SETS = "doc_id long, size long, digest binary, n_shared long, list_cost long, prefix array<long>, shared array<long>"
+_SETS = "doc_id long, size long, digest binary, n_shared long, list_cost long, prefix_size int, shared array<long>"
 
 
 def shingle_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -22,8 +22,8 @@ def shingle_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     distinct ones, ``digest`` is a 128-bit hash of the set, and ``n_shared`` counts those that other documents hold too.
 
     A set with too few of those cannot be similar to any other and gets empty arrays. For the rest, ``shared`` lists
-    them from the rarest up, and ``prefix`` is so much of its beginning that any two similar sets have their first two
-    common shingles there. ``list_cost`` is the work of posting the prefix in inverted lists and sorting those.
+    them from the rarest up, and any two similar sets have their first two common shingles within its first
+    ``prefix_size``. ``list_cost`` is the work of posting that prefix in inverted lists and sorting those.
     """
     blocks = Blocks(documents)
     # A shortened key may overstate a frequency. The order is still the same in all sets, which is all that matters.
@@ -84,7 +84,7 @@ def _described(doc_ids: pa.ChunkedArray, sets: _Sets, frequencies: np.ndarray, p
             "digest": arrays.binary_array(digest.T.copy().reshape(-1), 16 * np.arange(len(size) + 1)),
             "n_shared": n_shared,
             "list_cost": list_cost.astype(np.int64),
-            "prefix": arrays.list_array(hashes[prefix].view(np.int64), prefix_size),
+            "prefix_size": prefix_size.astype(np.int32),
             "shared": arrays.list_array(hashes[shared].view(np.int64), listed),
         }
     )

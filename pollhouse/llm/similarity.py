@@ -53,17 +53,18 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75, boundar
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     with staged(shingle_sets(documents, words, percent)) as sets:
-        originals = checkpoint(
-            sets.where("size(prefix) > 0")
-            .groupBy("digest", "size", "n_shared", "list_cost", "prefix")
-            .agg(F.min("doc_id").alias("doc_id"))
+        originals = (
+            sets.where("prefix_size > 0")
+            .groupBy("digest", "size", "n_shared", "list_cost", "prefix_size")
+            .agg(F.min("doc_id").alias("doc_id"), F.any_value("shared").alias("shared"))
         )
-        if boundary is None:
-            boundary = _cheapest_boundary(originals, percent)
-        links, components = _connect(_postings(originals, boundary, percent), sets, percent)
-        classes = originals.join(components, "doc_id", "left").selectExpr("digest", "doc_id AS original", "component")
-        members = sets.select("doc_id", "size", "digest").join(broadcast_if_small(classes), "digest", "left")
-        members = members.selectExpr(
+        with staged(originals) as originals:
+            if boundary is None:
+                boundary = _cheapest_boundary(originals, percent)
+            links, components = _connect(_postings(originals, boundary, percent), originals, percent)
+            classes = originals.join(components, "doc_id", "left")
+            classes = broadcast_if_small(classes.selectExpr("digest", "doc_id AS original", "component"))
+        members = sets.join(classes, "digest", "left").selectExpr(
             "doc_id",
             "size AS n_shingles",
             "nvl(original, doc_id) AS original_id",
@@ -76,7 +77,7 @@ def _cheapest_boundary(originals: DataFrame, percent: int) -> int:
     """The size that minimises the cost of the subsets below it plus that of the lists that sets above it need."""
     size_classes = (
         originals.groupBy(F.expr("ceil(pow(2, floor(4 * log2(size)) / 4)) AS size"))
-        .agg(F.expr("sum(pow(size(prefix), 2) - size(prefix)) / 2 AS subsets"), F.expr("sum(list_cost) AS lists"))
+        .agg(F.expr("sum(pow(prefix_size, 2) - prefix_size) / 2 AS subsets"), F.expr("sum(list_cost) AS lists"))
         .collect()
     )
 
@@ -94,13 +95,13 @@ def _postings(originals: DataFrame, boundary: int, percent: int) -> DataFrame:
     A small set also enters the inverted lists if it could match a large one, or match with a single shingle.
     """
     least_overlap = f"({percent} * size + 99) div 100"
-    shingles = originals.selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+    shingles = originals.selectExpr("*", "posexplode(slice(shared, 1, prefix_size)) AS (place, shingle)")
     singles = shingles.where(
         f"(100 * size >= {percent * boundary} OR {least_overlap} < 2) AND n_shared - place >= {least_overlap}"
     ).selectExpr("shingle AS signature", "doc_id", "size", "n_shared - place AS room")
     subsets = (
         shingles.where(f"size < {boundary}")
-        .withColumn("rarer", F.expr("explode(slice(prefix, 1, place))"))
+        .withColumn("rarer", F.expr("explode(slice(shared, 1, place))"))
         .selectExpr("xxhash64(rarer, shingle) AS signature", "doc_id", "size", "n_shared - place + 1 AS room")
     )
     reach = f"{100 + percent} * room div {percent} - size AS reach"
@@ -175,8 +176,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame
     pairs = candidates.selectExpr("least(doc_id, other_id) AS left_id", "greatest(doc_id, other_id) AS right_id")
     wanted = broadcast_if_small(pairs.distinct().withColumn("doc_id", F.expr("explode(array(left_id, right_id))")))
     return (
-        sets.where("size(shared) > 0")
-        .join(wanted, "doc_id")
+        sets.join(wanted, "doc_id")
         .groupBy("left_id", "right_id")
         .agg(F.expr("sum(size) AS sizes"), F.expr("collect_list(shared) AS both"))
         .withColumn("overlap", F.expr("bigint(size(array_intersect(both[0], both[1])))"))
