@@ -70,7 +70,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
     are each scanned. No documents give no rows.
     """
     rules = signature_rules() if rules is None else list(rules)
-    scans = named_texts(documents).mapInArrow(partial(_scan, rules, to_arrow_schema(StructType.fromDDL(_SCANS))), _SCANS)
+    schema = StructType.fromDDL(_SCANS)
+    scans = named_texts(documents).mapInArrow(partial(_scan, rules, to_arrow_schema(schema)), schema)
     counted = F.expr("filter(detections, found -> found.is_base OR NOT found.is_suppressed)")
     labels, score = F.sort_array(F.array_distinct(counted["label"])), F.zeroifnull(F.array_max(counted["priority"]))
     return scans.withColumns({"labels": labels, "score": score / 100})

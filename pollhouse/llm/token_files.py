@@ -34,7 +34,8 @@ from pollhouse.storage.files import escape_glob
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_TOKENIZE_BYTES = 5 * 2**20
+_SEGMENT_BYTES = 8 * 2**20
+_TOKENIZE_BYTES = 4 * 2**20
 
 _SEGMENTS = "segment int, doc_ids array<long>, n_tokens array<long>, blocks array<binary>"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
@@ -46,7 +47,7 @@ def write_tokens(
     end_id: int,
     tokenizer_file: str | None = None,
     block_ids: int = 2048,
-    file_bytes: int = 14 * 2**20,
+    file_bytes: int = 32 * 2**20,
 ) -> None:
     """Tokenize every ``text``, append ``end_id`` to each, and write the ids to the new folder ``path``.
 
@@ -64,7 +65,7 @@ def write_tokens(
     segments = (
         texts.repartitionByRange(max(1, ceil(total_bytes(named_texts(documents)) / file_bytes)), "doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_encode_segments, shared, block_ids, 2 * file_bytes), _SEGMENTS)
+        .mapInArrow(partial(_encode_segments, shared, block_ids), _SEGMENTS)
     )
     segments.withColumn("part", F.spark_partition_id()).write.parquet(path, compression="none")
 
@@ -81,14 +82,12 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     return segments.join(broadcast_if_small(starts), ["part", "segment"]).mapInArrow(_decode_segments, _DOCUMENTS)
 
 
-def _encode_segments(
-    shared: Broadcast, block_ids: int, segment_bytes: int, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _encode_segments(shared: Broadcast, block_ids: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, and with it the pieces that it has tokenized.
     if "tokenizer" not in shared.value:
         shared.value["tokenizer"] = MemoizingTokenizer(*shared.value["settings"])
     tokenizer = shared.value["tokenizer"]
-    for number, rows in enumerate(text_chunks(batches, segment_bytes)):
+    for number, rows in enumerate(text_chunks(batches, _SEGMENT_BYTES)):
         chunks = text_chunks(rows.to_batches(), _TOKENIZE_BYTES)
         ids, n_tokens = map(np.concatenate, zip(*(tokenizer.encode(chunk["text"]) for chunk in chunks)))
         blocks = encode_blocks([ids[start : start + block_ids] for start in range(0, len(ids), block_ids)])

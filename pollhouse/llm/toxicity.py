@@ -141,7 +141,8 @@ def _find_cues(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
             document, is_toxic = arrays.owners(words.counts), chunk["toxic"].to_numpy() == 1
             for word, hashes in _features(words):
                 hashes, feature = arrays.numbered(hashes)
-                feature, holder = np.divmod(arrays.distinct(feature * np.int64(len(chunk)) + document[word]), len(chunk))
+                pairs = arrays.distinct(feature * np.int64(len(chunk)) + document[word])
+                feature, holder = np.divmod(pairs, len(chunk))
                 in_toxic = np.bincount(feature[is_toxic[holder]], minlength=len(hashes))
                 columns = [hashes.view(np.int64), in_toxic, np.bincount(feature) - in_toxic]
                 yield pa.record_batch(columns, names=["feature", "t", "c"])

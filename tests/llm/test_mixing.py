@@ -50,7 +50,8 @@ def test_each_leaf_takes_a_prefix_of_its_seeded_epochs(spark, either_join):
 
 
 def test_a_small_corpus_is_drawn_as_often_as_allowed(spark):
-    mix = mix_sources(documents(spark, [(1, "en", "a", "x y"), (2, "en", "b", "")]), Recipe(tokens=10**14, max_epochs=2))
+    rows = [(1, "en", "a", "x y"), (2, "en", "b", "")]
+    mix = mix_sources(documents(spark, rows), Recipe(tokens=10**14, max_epochs=2))
     assert rows_of(mix.draws, "doc_id", "epoch") == [(1, 0), (1, 1)]
 
 

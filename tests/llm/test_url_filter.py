@@ -86,7 +86,8 @@ def test_classes_follow_long_chains_and_hubs(spark):
 
 
 def test_query_judges_the_sample(spark, sample_dir):
-    expected = [(page_id, *by_own_rule(url)) for page_id, url in sorted(read_rows(sample_dir, "pages", "page_id", "url"))]
+    urls = sorted(read_rows(sample_dir, "pages", "page_id", "url"))
+    expected = [(page_id, *by_own_rule(url)) for page_id, url in urls]
     assert rows_of(queries.url_verdicts(spark, sample_dir), "page_id", "host", "path", "rule", "verdict") == expected
 
 
