@@ -22,8 +22,6 @@ LEVELS = ("domain", "lang", "source")
 
 # Weights are whole millionths, so that budgets add up exactly.
 _WEIGHT_UNITS = 10**6
-# A leaf's shuffled order is cut into 2**14 stretches, so no window holds a whole source.
-_STRETCH_SHIFT = 64 - 14
 
 
 @dataclass(frozen=True)
@@ -61,7 +59,7 @@ class Mix(NamedTuple):
     Attributes:
         draws: A row for each time a document is drawn: ``doc_id``, ``epoch`` from 0, the three levels, ``n_tokens`` and
             ``sort_key``, which orders the documents within an epoch.
-        budgets: A row per leaf: the three levels, the tokens that are ``available`` in one epoch, and its ``budget``.
+        budgets: A row per leaf: the three levels, its ``rows``, the tokens ``available`` in them, and its ``budget``.
     """
 
     draws: DataFrame
@@ -92,7 +90,7 @@ def mix_sources(documents: DataFrame, recipe: Recipe, n_tokens: Column | None =
         tokens="nvl(sum(n_tokens), 0)",
     )
     size = round(totals["tokens"] * recipe.corpus_share) if recipe.tokens is None else recipe.tokens
-    leaves = checkpoint(rows.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("available")))
+    leaves = checkpoint(rows.groupBy(*LEVELS).agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("available")))
     budgets = broadcast_if_small(_leaf_budgets(leaves, size, recipe))
     return Mix(_draws(rows.join(budgets, list(LEVELS)), recipe.seed), budgets)
 
@@ -119,14 +117,14 @@ def _share_out(nodes: DataFrame, parent: tuple[str, ...], level: str) -> DataFra
     those before it left. The others split the rest by weight, rounded so that the parts add up.
     """
     siblings = f"PARTITION BY {', '.join(parent)}" if parent else ""
-    in_order = f"{siblings} ORDER BY capacity / weight, {level} ROWS BETWEEN"
-    so_far, from_here = f"{in_order} UNBOUNDED PRECEDING AND CURRENT ROW", f"{in_order} CURRENT ROW AND UNBOUNDED FOLLOWING"
+    so_far = f"{siblings} ORDER BY capacity / weight, {level} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    weight_left = f"sum(weight) OVER ({siblings}) - sum(weight) OVER ({so_far}) + weight"
 
     def times(one: str, other: str) -> str:
         return f"(CAST({one} AS decimal(18)) * CAST({other} AS decimal(18)))"
 
     left = f"budget - sum(capacity) OVER ({so_far}) + capacity"
-    is_full = f"{times('capacity', f'sum(weight) OVER ({from_here})')} <= {times(left, 'weight')}"
+    is_full = f"{times('capacity', weight_left)} <= {times(left, 'weight')}"
     share = f"{times('rest', 'upto')} div open_weight - {times('rest', 'upto - weight')} div open_weight"
     return (
         nodes.withColumn("is_full", F.expr(is_full))
@@ -141,7 +139,10 @@ def _share_out(nodes: DataFrame, parent: tuple[str, ...], level: str) -> DataFra
 
 
 def _draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Whole epochs need no order. Only the last, partial one is summed up, stretch by stretch."""
+    """Whole epochs need no order. Only the last, partial one is summed up, stretch by stretch.
+
+    A leaf has about as many stretches as each has rows, so no window holds more than the square root of a source.
+    """
     rows = rows.where("budget > 0").withColumn("whole_epochs", F.expr("budget div greatest(available, 1)"))
     sort_key = F.xxhash64(F.lit(seed), "epoch", "doc_id")
     whole = rows.where("whole_epochs > 0").withColumn("epoch", F.expr("explode(sequence(0, int(whole_epochs) - 1))"))
@@ -150,7 +151,7 @@ def _draws(rows: DataFrame, seed: int) -> DataFrame:
         .where("rest > 0")
         .withColumn("sort_key", sort_key)
     )
-    order, stretch = ["sort_key", "doc_id", "n_tokens"], F.shiftright("sort_key", _STRETCH_SHIFT)
+    order, stretch = ["sort_key", "doc_id", "n_tokens"], F.expr("shiftright(sort_key, 63 - int(log2(rows) / 2))")
     last = totals_before(last, LEVELS, order, stretch, {"before": "n_tokens"}).where("before < rest")
     columns = ["doc_id", "epoch", *LEVELS, "n_tokens", "sort_key"]
     return whole.withColumn("sort_key", sort_key).select(*columns).union(last.select(*columns))
