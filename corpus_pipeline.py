@@ -18,12 +18,11 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pollhouse.llm.mixing import mix_sources
 from pollhouse.llm.queries import RECIPE, contamination, read_corpus_table, toxicity, written_tokens
+from pollhouse.llm.selection import one_row_each, with_ids, without_ids
 from pollhouse.llm.similarity import near_copies
-from pollhouse.operators.lookup import broadcast_if_small
 from pollhouse.session import build_session
 from pollhouse.storage.scratch import checkpoint, new_folder, staged
 
@@ -32,26 +31,22 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that a classifier trained on the labelled ones rejects."""
-    return _without(docs, toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).where("predicted = 1"))
+    return without_ids(docs, toxicity(docs, read_corpus_table(spark, sf_dir, "labels")).where("predicted = 1"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies, and of its rows the greatest text."""
-    firsts = near_copies(docs).members.where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts.hint("merge"), "doc_id", "left_semi")
-    place = F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text DESC)")
-    return rows.withColumn("place", place).where("place = 1").select("row.*")
+    return one_row_each(docs, near_copies(docs).members.where("doc_id = component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
-    return _without(docs, contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    return without_ids(docs, contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")).where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the recipe draws. It runs for one epoch, so that no copies come back."""
-    drawn = mix_sources(docs, replace(RECIPE, max_epochs=1)).draws
-    return docs.join(drawn.select("doc_id").hint("merge"), "doc_id", "left_semi").to(docs.schema)
+    return with_ids(docs, mix_sources(docs, replace(RECIPE, max_epochs=1)).draws)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, path: str | None = None) -> DataFrame:
@@ -88,10 +83,5 @@ def main() -> None:
     run(build_session(), args.data_dir, stages).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    rejected = broadcast_if_small(rejected.select("doc_id"))
-    return docs.where("doc_id IS NOT NULL").join(rejected, "doc_id", "left_anti").to(docs.schema)
-
-
 if __name__ == "__main__":
     main()
