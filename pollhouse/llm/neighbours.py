@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pollhouse.llm.blocks import shuffle_partitions
 from pollhouse.storage.scratch import checkpoint_measured
@@ -22,6 +23,7 @@ from pollhouse.storage.scratch import checkpoint_measured
 # Half the width of a window, as a multiple of the search radius.
 _HALF_WIDTH = 1.2
 _SMALLEST_RADIUS = 1 / 64
+_HEAD_START = 1.02
 
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -63,7 +65,7 @@ def nearest_neighbours(
     vectors = vectors.withColumn("batch", F.expr(f"explode(sequence(0L, {batches - 1}))")).repartition(tasks, *cell)
     queries = queries.withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}))")).repartition(tasks, *cell)
     cells = vectors.groupBy(*cell).cogroup(queries.groupBy(*cell))
-    found = cells.applyInArrow(lambda indexed, asked: search(indexed, asked), "query_id long, vec_id long, score double")
+    found = cells.applyInArrow(lambda indexed, asked: search(indexed, asked), from_arrow_schema(_FOUND))
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
     return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
@@ -98,7 +100,7 @@ class CollisionIndex:
         self.first_places = np.arange(projections) * len(ids)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
-        """The best ``k`` of each query. Each starts from the radius that the query before it turned out to need."""
+        """The best ``k`` of each query. Each starts just beyond the radius that the one before it needed."""
         radius, rows, scores = _SMALLEST_RADIUS, [], []
         for query_id, query, norm in zip(query_ids, queries, _norms(queries)):
             centres = self.directions[:, :-1] @ (query / norm) + self.origins
@@ -106,13 +108,13 @@ class CollisionIndex:
             while True:
                 new = np.flatnonzero(self.frequent(centres, radius) & ~is_seen)
                 is_seen[new] = True
-                best, score = np.append(best, new), np.append(score, (self.vectors[new] * query).sum(axis=1))
-                best, score = self._top(best, score, k)
+                verified = np.einsum("ij,j->i", self.vectors.take(new, axis=0), query)
+                best, score = self._top(np.append(best, new), np.append(score, verified), k)
                 needed = sqrt(max(2 - 2 * score[-1] / self.scale / norm, 0)) if len(best) == k else 2
                 if not needed > radius or radius >= 2:
                     break
                 radius = min(2 * radius, needed)
-            radius = max(_SMALLEST_RADIUS, needed)
+            radius = max(_SMALLEST_RADIUS, _HEAD_START * needed)
             rows.append(best)
             scores.append(score)
         query_ids = np.repeat(query_ids, [len(best) for best in rows])
