@@ -175,16 +175,16 @@ def _compare_passages(length: int, blocks: int, batches: Iterable[pa.RecordBatch
         doc_id, shift = passages["doc_id"].to_numpy()[passage], (passages["start"].to_numpy() - offsets[:-1])[passage]
         windows = suffix_array(data)
         windows = windows[windows + length < offsets[passage[windows] + 1]]
-        first, counts = _equal_neighbours(data, windows, length)
+        window_at = np.ndarray(len(data) - length, f"S{length}", data, strides=1)
+        first, counts = arrays.runs(window_at[windows])
         is_repeat = doc_id[windows] > np.repeat(np.minimum.reduceat(doc_id[windows], first), counts)
         starts, ends = arrays.merged_intervals(windows[is_repeat], windows[is_repeat] + length)
         yield repeated(doc_id[starts], starts + shift[starts], ends - starts)
 
         is_open = ~is_repeat & passages["is_salted"].to_numpy()[passage[windows]]
         windows, (first, counts) = windows[is_open], arrays.runs(arrays.owners(counts)[is_open])
-        content = np.lib.stride_tricks.sliding_window_view(data, length)[windows[first]]
         sizes = np.full(len(first), length)
-        undecided = arrays.binary_array(content.reshape(-1), arrays.offsets_of(sizes))
+        undecided = arrays.binary_array(window_at[windows[first]].view(np.uint8), arrays.offsets_of(sizes))
         yield findings(doc_id[windows[first]], arrays.list_array(windows + shift[windows], counts), sizes, undecided)
 
 
@@ -209,17 +209,6 @@ def _is_later_copy(passages: pa.Table) -> np.ndarray:
     return doc_id > first_id[content]
 
 
-def _equal_neighbours(data: np.ndarray, windows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of equal windows among sorted ones, compared several bytes at a time."""
-    step = 8 if length >= 8 else 1
-    bytes_at = np.ndarray(len(data) - step + 1, f"u{step}", data, strides=1)
-    differs = np.zeros(len(windows), bool)
-    for offset in [*range(0, length - step, step), length - step]:
-        content = bytes_at[windows + offset]
-        differs[1:] |= content[1:] != content[:-1]
-    return arrays.runs(np.cumsum(differs))
-
-
 def _cut(block: pa.Table, repeats: pa.Table) -> pa.Table:
     joined, offsets = concatenated(block["text"], b"\0")
     document = np.searchsorted(block["doc_id"].to_numpy(), repeats["doc_id"].to_numpy())
