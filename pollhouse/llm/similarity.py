@@ -6,7 +6,8 @@ meet in the inverted lists of single shingles. The size that parts the two is th
 
 One list may hold a third of the corpus. So its members are first compared with a pivot only, which joins a group of
 near copies in linear time. Lists that lie within one component are then closed. In the others, every pair that could
-still join two components is verified, so the components are exactly those of the full join.
+still join two components is verified, so the components are exactly those of the full join. A caller
+that needs the links themselves can ask for all of them, and long lists are then cut into tiles of bounded size.
 """
 
 from __future__ import annotations
@@ -24,14 +25,19 @@ from pollhouse.storage.scratch import checkpoint, checkpoint_measured, staged
 # Each set is no larger than the other can match if they have nothing in common before this signature.
 _WITHIN_REACH = "size <= other.reach AND other.size <= reach AND component <> other.component"
 
+# A tile pairs about this many members of a list with as many others.
+_TILE_MEMBERS = 512
+
 
 class NearCopies(NamedTuple):
     """The outcome of :func:`near_copies`.
 
     Attributes:
         members: Per document, ``doc_id``, ``n_shingles``, ``original_id`` (the smallest id with the same set) and
-            ``component_id`` (the smallest id that links reach).
-        links: Verified pairs of originals that span the components: ``left_id``, ``right_id``, ``similarity``.
+            ``component_id`` (the smallest id that links reach). With ``every_link``, also ``n_links``, the number of
+            other documents that it links with, exact copies included.
+        links: Verified pairs of originals: ``left_id``, ``right_id``, ``similarity``. They span the components, and
+            with ``every_link`` they are all that there are.
         boundary: The size from which sets were treated as large.
     """
 
@@ -40,11 +46,14 @@ class NearCopies(NamedTuple):
     boundary: int
 
 
-def near_copies(documents: DataFrame, words: int = 5, percent: int = 75, boundary: int | None = None) -> NearCopies:
+def near_copies(
+    documents: DataFrame, words: int = 5, percent: int = 75, boundary: int | None = None, every_link: bool = False
+) -> NearCopies:
     """Link the documents whose sets of shingles have a Jaccard similarity of at least ``percent``.
 
     Words lie between ASCII white space in ``text``, with A-Z in lower case. A text of fewer than ``words`` words is one
-    shingle. ``boundary`` overrides the estimated one and never changes the components.
+    shingle. ``boundary`` overrides the estimated one and never changes the components. Nor does ``every_link``,
+    which lists all links between different sets; their number grows with the square of a group of near copies.
 
     A null, empty or blank text has no shingles and links with nothing. A similarity of exactly ``percent`` links. Rows
     without a ``doc_id`` are left out, and rows that share one count once, with the greatest text. No documents give
@@ -61,7 +70,8 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75, boundar
         with staged(originals) as originals:
             if boundary is None:
                 boundary = _cheapest_boundary(originals, percent)
-            links, components = _connect(_postings(originals, boundary, percent), originals, percent)
+            connect = _connect_fully if every_link else _connect
+            links, components = connect(_postings(originals, boundary, percent), originals, percent)
             classes = originals.join(components, "doc_id", "left")
             classes = broadcast_if_small(classes.selectExpr("digest", "doc_id AS original", "component"))
         members = sets.join(classes, "digest", "left").selectExpr(
@@ -70,7 +80,8 @@ def near_copies(documents: DataFrame, words: int = 5, percent: int = 75, boundar
             "nvl(original, doc_id) AS original_id",
             "coalesce(component, original, doc_id) AS component_id",
         )
-        return NearCopies(checkpoint(members), links, boundary)
+        members = checkpoint(members)
+    return NearCopies(_with_link_counts(members, links) if every_link else members, links, boundary)
 
 
 def _cheapest_boundary(originals: DataFrame, percent: int) -> int:
@@ -126,6 +137,31 @@ def _connect(postings: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFr
     return links, components
 
 
+def _connect_fully(postings: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """As :func:`_connect`, with every link. A list is a square of tiles, and each pair meets in exactly one."""
+    postings = checkpoint(_open_lists(postings).drop("other"))
+    sides = postings.groupBy("signature").agg(F.expr(f"int(ceil(count(*) / {_TILE_MEMBERS})) AS side"))
+    postings = postings.join(broadcast_if_small(sides), "signature")
+    own, each = "pmod(hash(doc_id), side)", "explode(sequence(0, side - 1))"
+    rows = postings.selectExpr("*", f"{own} AS tile_row", f"{each} AS tile_column")
+    columns = postings.selectExpr(
+        "signature", "struct(doc_id, size, reach, component) AS other", f"{each} AS tile_row", f"{own} AS tile_column"
+    )
+    meetings = rows.join(columns.hint("merge"), ["signature", "tile_row", "tile_column"]).where("doc_id < other.doc_id")
+    links = checkpoint(_verified(_with_every_pivot(meetings), sets, percent))
+    return links, broadcast_if_small(_smallest_reachable(links))
+
+
+def _with_link_counts(members: DataFrame, links: DataFrame) -> DataFrame:
+    """A document links with its own exact copies and with every copy of the originals that its own links with."""
+    copies = broadcast_if_small(members.groupBy(F.col("original_id").alias("other_id")).count())
+    ends = links.selectExpr("stack(2, left_id, right_id, right_id, left_id) AS (original_id, other_id)")
+    near = ends.join(copies, "other_id").select("original_id", "count")
+    exact = copies.where("count > 1").selectExpr("other_id AS original_id", "count - 1")
+    counts = broadcast_if_small(near.union(exact).groupBy("original_id").agg(F.sum("count").alias("n_links")))
+    return members.join(counts, "original_id", "left").selectExpr(*members.columns, "nvl(n_links, 0) AS n_links")
+
+
 def _open_lists(postings: DataFrame) -> DataFrame:
     """The postings that may still join two components, each with the pivot of its list as ``other``.
 

@@ -1,18 +1,19 @@
 """The Jaccard join against the comparison of all pairs."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 
 import pytest
 
-from pollhouse.llm import queries
+from pollhouse.llm import queries, similarity
 from pollhouse.llm.similarity import near_copies
 from pollhouse.portable_sql import portable_sql
 from tests.llm.support import ODD_TEXTS, corpus, edited, greatest_texts, prose, smallest_connected, spaced_words
 from tests.support import assert_matches_sql, rows_of, settings
 
 
-def brute_force(rows, size, percent):
+def sets_and_links(rows, size, percent):
     sets = {}
     for doc_id, text in greatest_texts(rows).items():
         words = spaced_words(text)
@@ -22,6 +23,11 @@ def brute_force(rows, size, percent):
         for one, other in combinations(sets, 2)
         if sets[one] and 100 * len(sets[one] & sets[other]) >= percent * len(sets[one] | sets[other])
     ]
+    return sets, links
+
+
+def brute_force(rows, size, percent):
+    sets, links = sets_and_links(rows, size, percent)
     return [(doc_id, len(sets[doc_id]), first) for doc_id, first in smallest_connected(sets, links).items()]
 
 
@@ -40,6 +46,26 @@ def test_components_are_exact_wherever_the_boundary_lies(spark, size, percent, b
     assert found.links.where(f"similarity < {percent / 100}").isEmpty()
 
 
+@pytest.mark.parametrize("size, percent, boundary", [(5, 75, None), (1, 70, 8)])
+def test_every_link_is_listed_once_and_counted(spark, monkeypatch, size, percent, boundary):
+    monkeypatch.setattr(similarity, "_TILE_MEMBERS", 7)
+    rng = random.Random(size)
+    base = prose(rng, 90)
+    texts = [*ODD_TEXTS, *ODD_TEXTS, base, base, base, "a b c d e f g", "A b c d e f g h"]
+    texts += [edited(rng, base, rng.randrange(1, 4), vocabulary=2) for _ in range(50)]
+    texts += [prose(rng, rng.randrange(1, 14), vocabulary=16) for _ in range(200)]
+    rows = [*zip(rng.sample(range(-900, 900), len(texts)), texts), (None, base)]
+    found = near_copies(corpus(spark, rows + rows[:20]), size, percent, boundary, every_link=True)
+
+    sets, links = sets_and_links(rows, size, percent)
+    copies = {other for one, other in links if sets[one] == sets[other]}
+    counts = Counter(chain.from_iterable(links))
+    assert rows_of(found.links, "left_id", "right_id") == [link for link in links if copies.isdisjoint(link)]
+    assert rows_of(found.members, "doc_id", "component_id", "n_links") == [
+        (doc_id, first, counts[doc_id]) for doc_id, first in smallest_connected(sets, links).items()
+    ]
+
+
 def test_a_large_group_of_near_copies_needs_few_links(spark):
     rng = random.Random(3)
     base = prose(rng, 200)
@@ -53,5 +79,6 @@ def test_query_matches_its_sql(spark, tiny_dir):
     assert_matches_sql(queries.near_copy_groups(spark, tiny_dir), tiny_dir, portable_sql("near_copy_groups"))
 
 
-def test_no_documents_give_no_rows(spark):
-    assert near_copies(corpus(spark, [])).members.collect() == []
+@pytest.mark.parametrize("every_link", [False, True])
+def test_no_documents_give_no_rows(spark, every_link):
+    assert near_copies(corpus(spark, []), every_link=every_link).members.collect() == []
