@@ -119,6 +119,24 @@ def unpack(packed: bytes, dtype: type = np.int64) -> np.ndarray:
     return values.reshape(-1).view(dtype)
 
 
+def to_varints(values: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """Non-negative integers in LEB128, seven bits to a byte, and their offsets in those bytes."""
+    sizes = np.ones(len(values), np.int64)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 1 << bits
+    offsets = offsets_of(sizes)
+    digits = (values.repeat(sizes) >> 7 * ranges(0, sizes)).astype(np.uint8) | 128
+    digits[offsets[1:] - 1] &= 127
+    return digits.tobytes(), offsets
+
+
+def from_varints(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The integers given to :func:`to_varints`, and their offsets in the bytes."""
+    digits = np.frombuffer(data, np.uint8)
+    offsets = np.append(0, np.flatnonzero(digits < 128) + 1)
+    return np.diff(offsets_of((digits & 127) << 7 * ranges(0, np.diff(offsets)))[offsets]), offsets
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The byte strings between consecutive offsets, without copying them."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]

@@ -3,7 +3,7 @@
 Every block starts from a blank model and carries a checksum, so it can be read and verified on its own::
 
     CRC-32 of the rest | ids | bytes of the alphabet    three little-endian 32-bit integers
-    alphabet                                            gaps between the block's distinct ids, packed
+    alphabet                                            gaps and runs of the block's distinct ids, as varints
     code                                                big-endian 32-bit words
 
 Coding is serial within a block. So all blocks of a call advance together, one id per array operation. All arithmetic
@@ -15,10 +15,11 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
-from pollhouse.llm.arrays import offsets_of, pack, ranges, runs, unpack
+from pollhouse.llm.arrays import from_varints, offsets_of, ranges, runs, to_varints
 
 _STEP_BITS = 14
 MAX_BLOCK_IDS = 1 << _STEP_BITS
@@ -54,7 +55,8 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
     low, width = np.zeros(len(blocks), np.int64), np.full(len(blocks), _WIDE)
     words = np.zeros((len(blocks), len(symbols) * _PROBABILITY_BITS // _WORD_BITS + 3), np.int64)
     cursor = np.arange(len(blocks)) * words.shape[1]
-    lengths, codes = np.array([len(block) for block in blocks]), {}
+    lengths, first_word = np.array([len(block) for block in blocks]), cursor.copy()
+    n_settled, last_low = np.zeros((2, len(blocks)), np.int64)
     last_steps, output = set(lengths.tolist()), words.reshape(-1)
 
     for step, row in enumerate(symbols, 1):
@@ -69,19 +71,22 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
         low[narrow] = (settled & (_NARROW - 1)) << _WORD_BITS
         width[narrow] <<= _WORD_BITS
         if step in last_steps:
-            for lane in np.flatnonzero(lengths == step):
-                codes[lane] = _finished_code(output[lane * words.shape[1] : cursor[lane]], low[lane])
+            ended = lengths == step
+            n_settled[ended], last_low[ended] = (cursor - first_word)[ended], low[ended]
 
-    return [_framed(length, alphabets[lane], codes[lane]) for lane, length in enumerate(lengths)]
+    strips = (slice(lane, lane + _STRIP) for lane in range(0, len(blocks), _STRIP))
+    codes = (code for lanes in strips for code in _finished_codes(words[lanes], n_settled[lanes], last_low[lanes]))
+    return list(map(_framed, lengths.tolist(), _packed_alphabets(alphabets), codes))
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
     """The ids of any blocks, whichever were written together. Raises :class:`CorruptBlock`."""
     lengths, alphabets, codes = zip(*map(_unframed, blocks))
+    alphabets = _unpacked_alphabets(alphabets)
     symbols = np.empty((max(lengths), len(blocks)), np.uint16)
     model = _Model([len(alphabet) for alphabet in alphabets], symbols)
-    words = np.concatenate(codes, dtype=np.uint32)
-    cursor = offsets_of([len(code) for code in codes])[:-1] + 2
+    words = np.frombuffer(b"".join(codes), ">u4").astype(np.uint32)
+    cursor = offsets_of([len(code) // 4 for code in codes])[:-1] + 2
     value, width = words[cursor - 2].astype(np.int64) << _WORD_BITS | words[cursor - 1], np.full(len(blocks), _WIDE)
     last_steps = set(lengths)
 
@@ -101,7 +106,7 @@ def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:
             ended = np.equal(lengths, step)
             value[ended], cursor[ended] = 0, len(words)
 
-    return [alphabet[own[:length]] for alphabet, own, length in zip(alphabets, _transposed(symbols), lengths)]
+    return [alphabet.take(own[:length]) for alphabet, own, length in zip(alphabets, _transposed(symbols), lengths)]
 
 
 class _Model:
@@ -113,6 +118,7 @@ class _Model:
 
     A symbol is an id's place in its block's alphabet. ``history`` has a row of symbols per step, and only its earlier
     rows are read. Guesses and weights have a row for order 1 and one for order 2. Conditions are masks of all ones.
+    Lookups never leave their tables; ``wrap`` is merely the fastest mode of ``take``.
     """
 
     def __init__(self, alphabet_sizes: Sequence[int], history: np.ndarray) -> None:
@@ -131,15 +137,15 @@ class _Model:
         """Work out the distribution of the next symbol."""
         if self._step == self._next_recount:
             self._recount()
-        self._guesses = guesses = self._followers[self._contexts].astype(np.int32)
+        self._guesses = guesses = self._followers.take(self._contexts, mode="wrap").astype(np.int32)
         self._set = self._first_set + (self._was_right & 2 | (guesses[0] == guesses[1])).astype(np.int64)
-        self._weights = weights = self._weight_sets[self._set]
+        self._weights = weights = self._weight_sets.take(self._set, mode="wrap")
         self._per_count = (_CERTAIN - weights[0] - weights[1] >> 16) * self._per_total >> 8
 
     def symbol_at(self, point: np.ndarray) -> np.ndarray:
         """The symbol whose interval holds ``point``. A guess's weight lies at the start of its symbol's interval."""
         guesses, weights, point = self._guesses, self._weights, point.astype(np.int32)
-        passed = point - (self._entries[guesses + self._first_entry] & 0xFFFF) * self._per_count
+        passed = point - (self._entries.take(guesses + self._first_entry, mode="wrap") & 0xFFFF) * self._per_count
         two_first = guesses[1] - guesses[0] >> 31
         passed[0] -= weights[1] & two_first
         passed[1] -= weights[0] & ~two_first
@@ -147,7 +153,8 @@ class _Model:
         if self._symbol_of_count is None:
             symbols = ranges(np.zeros_like(self._first_entry), self._alphabet_sizes).astype(np.uint16)
             self._symbol_of_count = np.repeat(symbols, self._counts)
-        return self._symbol_of_count[(point - passed[0] - passed[1]) // self._per_count + self._first_count]
+        count = (point - passed[0] - passed[1]) // self._per_count
+        return self._symbol_of_count.take(count + self._first_count, mode="wrap")
 
     def observe(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and size of the symbol's interval. The model then learns from it."""
@@ -159,7 +166,7 @@ class _Model:
         distance = self._guesses - symbol
         is_below = distance >> 31
         is_right = distance - 1 >> 31 ^ is_below
-        below, own, entry = weights & is_below, weights & is_right, self._entries[self._contexts[0]]
+        below, own, entry = weights & is_below, weights & is_right, self._entries.take(self._contexts[0], mode="wrap")
         start = (entry & 0xFFFF) * self._per_count + below[0] + below[1]
         size = (entry >> 16) * self._per_count + own[0] + own[1]
 
@@ -202,30 +209,52 @@ def _transposed(matrix: np.ndarray) -> np.ndarray:
     return np.concatenate(list(strips), axis=1)
 
 
-def _finished_code(settled: np.ndarray, low: np.int64) -> bytes:
-    """Align what the encoder shifted out to whole words and let the carries ripple through."""
-    spare = _WORD_BITS - _NARROW_BITS
-    settled = np.append(settled, low >> _NARROW_BITS)
-    words = np.append(settled >> spare, low & (_NARROW - 1))
-    words[1:] += (settled & (2**spare - 1)) << _NARROW_BITS
+def _finished_codes(settled: np.ndarray, counts: np.ndarray, low: np.ndarray) -> list[bytes]:
+    """Align the ``counts`` values that each lane shifted out to whole words and let the carries ripple through."""
+    spare, lanes, places = _WORD_BITS - _NARROW_BITS, np.arange(len(counts)), np.arange(counts.max() + 2)
+    settled = np.where(places < counts[:, None], settled[:, : len(places)], 0)
+    settled[lanes, counts] = low >> _NARROW_BITS
+    words = settled >> spare
+    words[lanes, counts + 1] = low & (_NARROW - 1)
+    words[:, 1:] += (settled[:, :-1] & (2**spare - 1)) << _NARROW_BITS
     while (carries := words >> _WORD_BITS).any():
         words &= 2**_WORD_BITS - 1
-        words[:-1] += carries[1:]
-    return words.astype(">u4").tobytes()
-
-
-def _framed(length: int, alphabet: np.ndarray, code: bytes) -> bytes:
-    gaps = pack(np.diff(alphabet, prepend=0))
-    body = struct.pack(_SIZES, length, len(gaps)) + gaps + code
+        words[:, :-1] += carries[:, 1:]
+    return [own[: count + 2].tobytes() for own, count in zip(words.astype(">u4"), counts.tolist())]
+
+
+def _packed_alphabets(alphabets: Sequence[np.ndarray]) -> list[bytes]:
+    """Each array of ascending ids as varints: ``2 * gap`` for one id, or ``2 * n + 1`` for the next n ids in a row."""
+    ids, firsts = np.concatenate(alphabets), offsets_of([len(alphabet) for alphabet in alphabets])
+    gaps = np.diff(ids, prepend=0)
+    gaps[firsts[:-1]] = ids[firsts[:-1]]
+    is_entry = (gaps != 1) | (np.roll(gaps, 1) != 1)
+    is_entry[firsts[:-1]] = True
+    entries = np.flatnonzero(is_entry)
+    gaps, run_lengths = gaps[entries], np.diff(entries, append=len(ids))
+    data, offsets = to_varints(np.where(gaps == 1, 2 * run_lengths + 1, 2 * gaps))
+    return [data[start:end] for start, end in pairwise(offsets[np.searchsorted(entries, firsts)].tolist())]
+
+
+def _unpacked_alphabets(packed: Sequence[bytes]) -> list[np.ndarray]:
+    entries, offsets = from_varints(b"".join(packed))
+    is_run, amounts = entries & 1 > 0, entries >> 1
+    counts = np.where(is_run, amounts, 1)
+    totals = offsets_of(np.where(is_run, 1, amounts).repeat(counts)).astype(np.uint32)
+    firsts = offsets_of(counts)[np.searchsorted(offsets, offsets_of([len(own) for own in packed]))]
+    return [totals[start + 1 : end + 1] - totals[start] for start, end in pairwise(firsts.tolist())]
+
+
+def _framed(length: int, alphabet: bytes, code: bytes) -> bytes:
+    body = struct.pack(_SIZES, length, len(alphabet)) + alphabet + code
     return zlib.crc32(body).to_bytes(4, "little") + body
 
 
-def _unframed(block: bytes) -> tuple[int, np.ndarray, np.ndarray]:
-    """A block's number of ids, its alphabet and its code, followed by a zero word."""
+def _unframed(block: bytes) -> tuple[int, bytes, bytes]:
+    """A block's number of ids, its packed alphabet and its code, followed by a zero word."""
     checksum, body = block[:4], block[4:]
     if not body or zlib.crc32(body).to_bytes(4, "little") != checksum:
         raise CorruptBlock("a block of token ids does not match its checksum")
     length, alphabet_bytes = struct.unpack_from(_SIZES, body)
     code_start = struct.calcsize(_SIZES) + alphabet_bytes
-    alphabet = np.cumsum(unpack(body[struct.calcsize(_SIZES) : code_start])).astype(np.uint32)
-    return length, alphabet, np.frombuffer(body[code_start:] + bytes(4), ">u4")
+    return length, body[struct.calcsize(_SIZES) : code_start], body[code_start:] + bytes(4)

@@ -72,6 +72,14 @@ def concatenated(texts: pa.Array | pa.ChunkedArray, separator: bytes = b"") -> t
     return separator.join([*texts.to_numpy(zero_copy_only=False), b""]), offsets_of(lengths)
 
 
+def string_hashes(strings: pa.BinaryArray) -> np.ndarray:
+    """A 64-bit hash of each non-null byte string."""
+    _, offsets, data = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int32, len(strings) + 1, 4 * strings.offset).astype(np.int64)
+    padded = np.frombuffer(b"".join([data, bytes(8)]), np.uint8)
+    return Words(padded, offsets[:-1], np.diff(offsets), np.ones(len(strings), np.int64)).hashes()
+
+
 class Words(NamedTuple):
     """The words of a batch of texts: where they lie in ``data``, and how many each text has."""
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from array import array
 from codecs import charmap_decode
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from pollhouse.llm import arrays
-from pollhouse.llm.text import concatenated
+from pollhouse.llm.text import concatenated, string_hashes
 
 # A byte that UTF-8 never uses. It follows every text, and its piece stands for the end id.
 _TEXT_END = b"\xff"
@@ -27,6 +28,10 @@ _BYTE_ALPHABET = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE
 _LETTER, _WORD_START, _BLANK, _NEWLINE, _STOP = 1, 2, 4, 8, 16
 # The first bytes of all white space beyond ASCII.
 _SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# Punctuation ends a word, except that which special tokens are commonly spelled with.
+_STOPS = frozenset(punctuation) - set("<|>[]/_-")
+# The letters from À to ÿ share their first byte with just two signs.
+_ACCENT_LEAD, _TIMES, _, _DIVIDED = "×÷".encode()
 
 
 def _byte_class(byte: int) -> int:
@@ -34,7 +39,7 @@ def _byte_class(byte: int) -> int:
         return _LETTER | _WORD_START
     if 0xC2 <= byte <= 0xF4 and byte not in _SPACE_LEADS:
         return _WORD_START
-    return {" ": _BLANK, "\n": _BLANK | _NEWLINE}.get(chr(byte), _STOP * (chr(byte) in ".,;:!?"))
+    return {" ": _BLANK, "\n": _BLANK | _NEWLINE}.get(chr(byte), _STOP * (chr(byte) in _STOPS))
 
 
 _BYTE_CLASSES = bytes(map(_byte_class, range(256)))
@@ -60,26 +65,35 @@ class MemoizingTokenizer:
         is_cut[offsets] = is_cut[offsets[1:] - 1] = True
         cuts = np.flatnonzero(is_cut)
         piece = self._numbers(arrays.binary_array(np.frombuffer(joined, np.uint8), cuts))
-        starts = self._id_offsets[piece]
-        counts = self._id_offsets[piece + 1] - starts
-        return self._ids[arrays.ranges(starts, counts)], np.add.reduceat(counts, np.searchsorted(cuts, offsets[:-1]))
+        starts = self._id_offsets.take(piece)
+        counts = self._id_offsets[1:].take(piece) - starts
+        ids = self._ids.take(arrays.ranges(starts, counts))
+        return ids, np.add.reduceat(counts, np.searchsorted(cuts, offsets[:-1]))
 
     def _forget(self) -> None:
         self._pieces = pa.array([_TEXT_END])
+        self._sorted_hashes, self._place_of_hash = string_hashes(self._pieces), np.zeros(1, np.int32)
         self._ids, self._id_offsets = np.array([self._end_id], np.uint32), np.array([0, 1])
 
     def _numbers(self, pieces: pa.Array) -> np.ndarray:
-        """Each piece's place in the memory, which first takes in those that it lacks."""
+        """Each piece's place in the memory, which first takes in those that it lacks. The last piece ends a text."""
         if self._pieces.nbytes > _MEMORY_BYTES:
             self._forget()
         coded = pieces.dictionary_encode()
-        own = pc.index_in(self._pieces, value_set=coded.dictionary).fill_null(-1).to_numpy()
-        numbers = np.full(len(coded.dictionary), -1)
-        numbers[own[own >= 0]] = np.flatnonzero(own >= 0)
-        new = np.flatnonzero(numbers < 0)
-        numbers[new] = len(self._pieces) + np.arange(len(new))
-        self._learn(coded.dictionary.take(new))
-        return numbers[coded.indices.to_numpy()]
+        hashes, indices = string_hashes(coded.dictionary), coded.indices.to_numpy()
+        by_hash, numbers = np.argsort(hashes), np.empty(len(hashes), np.int64)
+        slots = np.searchsorted(self._sorted_hashes, hashes[by_hash])
+        numbers[by_hash] = self._place_of_hash.take(slots, mode="clip")
+        numbers[indices[-1:]] = 0
+        # The hash only suggests a piece. Comparing the bytes keeps the ids exact.
+        is_new = pc.not_equal(self._pieces.take(numbers), coded.dictionary).to_numpy(zero_copy_only=False)[by_hash]
+        new, slots = by_hash[is_new], slots[is_new]
+        in_text_order = np.sort(new)
+        numbers[in_text_order] = len(self._pieces) + np.arange(len(new))
+        self._learn(coded.dictionary.take(in_text_order))
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots, hashes[new])
+        self._place_of_hash = np.insert(self._place_of_hash, slots, numbers[new])
+        return numbers.take(indices)
 
     def _learn(self, pieces: pa.Array) -> None:
         if self._tokenizer is None:
@@ -105,7 +119,9 @@ def _word_cuts(text: bytes) -> np.ndarray:
     before, here, after = classes[:-2], classes[1:-1], classes[2:]
     is_cut = (here & _BLANK > 0) & (after & _WORD_START > 0)
     is_cut |= (before & _NEWLINE > 0) & (here & _WORD_START > 0)
-    is_cut |= (before & _LETTER > 0) & (here & (_STOP | _BLANK) > 0)
+    data, follows_word = np.frombuffer(text, np.uint8), before & _LETTER > 0
+    follows_word[2:] |= (data[:-1] == _ACCENT_LEAD) & (data[1:] != _TIMES) & (data[1:] != _DIVIDED)
+    is_cut |= follows_word & (here & (_STOP | _BLANK) > 0)
     return is_cut
 
 
@@ -115,7 +131,7 @@ def _splits_at_words(definition: dict) -> bool:
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition.get("normalizer") or splitter.get("add_prefix_space")
     spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,;:!?")
+        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & {*" \n", *_STOPS}
         for token in definition.get("added_tokens", [])
     )
     starts_a_word = any(

@@ -15,11 +15,13 @@ from tokenizers import Tokenizer
 
 from pollhouse.llm import queries, tokenizing
 from pollhouse.llm.range_coder import MAX_BLOCK_IDS, CorruptBlock, decode_blocks, encode_blocks
+from pollhouse.llm.text import string_hashes
 from pollhouse.llm.token_files import DEFAULT_TOKENIZER, read_tokens, write_tokens
 from tests.llm.support import ODD_TEXTS, corpus, prose, read_rows
 from tests.support import rows_of
 
 FRAGMENTS = [*"ab1 \n\t.,!'<é漢\u00a0\u2003\u0085", "  ", "\n\n", "'s", "'ll", "the", "...", "<|endoftext|>"]
+FRAGMENTS += [*'ßÀÿ×÷#$")(|-_', "'re"]
 
 
 def definition(name=DEFAULT_TOKENIZER):
@@ -46,6 +48,14 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name, monkeypatch):
         assert [own.tolist() for own in np.split(ids, np.cumsum(counts)[:-1])] == expected
 
 
+def test_pieces_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(tokenizing, "string_hashes", lambda pieces: string_hashes(pieces) % 3)
+    rng, plain = random.Random(2), Tokenizer.from_str(definition())
+    memoizing = tokenizing.MemoizingTokenizer(definition(), 2)
+    for text in (prose(rng, 200, vocabulary=300) for _ in range(4)):
+        assert memoizing.encode(pa.array([text.encode()]))[0].tolist() == [*plain.encode(text).ids, 2]
+
+
 @settings(deadline=None, max_examples=50)
 @given(st.lists(st.lists(st.integers(0, 3) | st.integers(0, 2**32 - 1), min_size=1, max_size=300), min_size=1))
 def test_blocks_come_back_together_or_alone(blocks):
