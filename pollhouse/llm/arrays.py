@@ -65,14 +65,28 @@ def distinct(values: np.ndarray) -> np.ndarray:
 
 def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct values in ascending order, and the index among them of each given value."""
-    order = np.argsort(values)
-    values = values[order]
+    order, values = _sorted_hashes(values) if values.dtype == np.uint64 else (np.argsort(values), np.sort(values))
     starts, lengths = runs(values)
     numbers = np.empty(len(values), np.int32)
     numbers[order] = owners(lengths)
     return values[starts], numbers
 
 
+def _sorted_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of 64-bit hashes, and the hashes in that order.
+
+    Each one's index takes the place of its last bits, because sorting is several times faster than ``argsort``.
+    """
+    index_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    order = (np.sort(hashes & ~index_bits | np.arange(len(hashes), dtype=np.uint64)) & index_bits).view(np.int64)
+    hashes = hashes.take(order)
+    if (hashes[1:] < hashes[:-1]).any():
+        # Some hashes differ in those last bits only.
+        mended = np.argsort(hashes, kind="stable")
+        order, hashes = order[mended], hashes[mended]
+    return order, hashes
+
+
 def find(haystack: np.ndarray, needles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each needle's index in a sorted array, and whether it is there at all."""
     places = np.searchsorted(haystack, needles)
