@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pollhouse.llm.arrays import binary_array, offsets_of, owners, pair_hash, ranges, scramble, slices
@@ -31,11 +31,28 @@ ALPHANUMERIC = _word_rule(byte for byte in range(128) if not chr(byte).isalnum()
 # What a row weighs besides its text, so that batches of empty texts are bounded too.
 ROW_BYTES = 16
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have the session send Python batches of about ``BATCH_BYTES``, unless it names a size of its own.
+
+    Spark's default suits short rows. A batch of texts fills tens of megabytes, and each task holds several copies of it
+    outside the heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def named_texts(documents: DataFrame, *carried: Column) -> DataFrame:
-    """``doc_id`` and ``text`` as UTF-8 bytes. Rows without an id are left out, and a null text is empty."""
+    """``doc_id`` and ``text`` as UTF-8 bytes, which reach Python as :func:`bound_batches` arranges.
+
+    Rows without an id are left out, and a null text is empty.
+    """
+    bound_batches(documents.sparkSession)
     text = F.expr("binary(nvl(string(text), '')) AS text")
     return documents.select(F.expr("bigint(doc_id) AS doc_id"), text, *carried).where("doc_id IS NOT NULL")
 
