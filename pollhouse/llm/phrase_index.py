@@ -8,7 +8,7 @@ stored, it answers for any number of benchmarks without the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 from math import ceil
 from typing import NamedTuple
 
@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from pollhouse.llm import arrays
 from pollhouse.llm.blocks import BLOCK_BYTES, total_bytes
+from pollhouse.llm.memory import releasing
 from pollhouse.llm.text import ALPHANUMERIC, Words, named_texts, text_chunks
 from pollhouse.storage.files import escape_glob
 from pollhouse.storage.scratch import checkpoint
 
 # Windows are intersected in slices whose rarest lists hold this many postings together.
-_SLICE_POSTINGS = 2**20
+_SLICE_POSTINGS = 2**18
 
 _SEGMENTS = "doc_ids array<long>, n_words array<long>, terms binary, term_sizes binary, postings binary"
 _MATCH = "struct<start: long, end: long, item_id: string, is_exact: boolean>"
@@ -39,7 +40,7 @@ def build_index(documents: DataFrame, path: str, segment_bytes: int = BLOCK_BYTE
     Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. A null text has none.
     Rows without a ``doc_id`` are left out, and rows that share one are each indexed.
     """
-    segments = named_texts(documents).mapInArrow(partial(_index_segments, segment_bytes), _SEGMENTS)
+    segments = named_texts(documents).mapInArrow(releasing(_index_segments, segment_bytes), _SEGMENTS)
     segments.withColumn("segment", F.monotonically_increasing_id()).write.parquet(path, compression="zstd")
     return read_index(documents.sparkSession, path)
 
@@ -68,7 +69,7 @@ def find_passages(
     for part in range(passes):
         own_items = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {part}").toArrow()
         windows = index.sparkSession.sparkContext.broadcast(_Windows.of(own_items, window)._asdict())
-        found.append(checkpoint(index.mapInArrow(partial(_search_segments, windows, slop), _MATCHES)))
+        found.append(checkpoint(index.mapInArrow(releasing(_search_segments, windows, slop), _MATCHES)))
         windows.destroy()
     covered = """aggregate(
         filter(matches, match -> match.is_exact),
@@ -87,20 +88,27 @@ def find_passages(
 
 
 def _index_segments(segment_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return map(_segment, text_chunks(batches, segment_bytes))
+
+
+def _segment(chunk: pa.Table) -> pa.RecordBatch:
     """A posting is ``term * words + position``, so one ascending array holds all lists of a segment."""
-    for chunk in text_chunks(batches, segment_bytes):
-        words = Words.of(chunk["text"], ALPHANUMERIC)
-        coded = words.strings().dictionary_encode()
-        postings = np.sort(coded.indices.to_numpy().astype(np.int64) * len(coded) + np.arange(len(coded)))
-        yield pa.record_batch(
-            {
-                "doc_ids": arrays.list_array(chunk["doc_id"].to_numpy(), [len(chunk)]),
-                "n_words": arrays.list_array(words.counts, [len(chunk)]),
-                "terms": pc.binary_join(arrays.list_array(coded.dictionary, [len(coded.dictionary)]), b""),
-                "term_sizes": [arrays.pack(pc.binary_length(coded.dictionary).to_numpy())],
-                "postings": [arrays.pack(np.diff(postings, prepend=0))],
-            }
-        )
+    strings, counts = zip(*((words.strings(), words.counts) for words in Words.in_pieces(chunk["text"], ALPHANUMERIC)))
+    coded = pa.concat_arrays(strings).dictionary_encode()
+    del strings
+    postings = coded.indices.to_numpy() * np.int64(len(coded))
+    postings += np.arange(len(coded), dtype=np.int32)
+    postings.sort()
+    postings[1:] = np.diff(postings)
+    return pa.record_batch(
+        {
+            "doc_ids": arrays.list_array(chunk["doc_id"].to_numpy(), [len(chunk)]),
+            "n_words": arrays.list_array(np.concatenate(counts), [len(chunk)]),
+            "terms": pc.binary_join(arrays.list_array(coded.dictionary, [len(coded.dictionary)]), b""),
+            "term_sizes": [arrays.pack(pc.binary_length(coded.dictionary).to_numpy())],
+            "postings": [arrays.pack(postings)],
+        }
+    )
 
 
 class _Windows(NamedTuple):

@@ -74,9 +74,10 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> list[bytes]:
             ended = lengths == step
             n_settled[ended], last_low[ended] = (cursor - first_word)[ended], low[ended]
 
-    strips = (slice(lane, lane + _STRIP) for lane in range(0, len(blocks), _STRIP))
+    strips = [slice(lane, lane + _STRIP) for lane in range(0, len(blocks), _STRIP)]
+    packed = (alphabet for lanes in strips for alphabet in _packed_alphabets(alphabets[lanes]))
     codes = (code for lanes in strips for code in _finished_codes(words[lanes], n_settled[lanes], last_low[lanes]))
-    return list(map(_framed, lengths.tolist(), _packed_alphabets(alphabets), codes))
+    return list(map(_framed, lengths.tolist(), packed, codes))
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> list[np.ndarray]:

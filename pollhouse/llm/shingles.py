@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from pollhouse.llm import arrays
 from pollhouse.llm.blocks import Blocks, Tally, Totals
+from pollhouse.llm.memory import release_memory
 from pollhouse.llm.text import BETWEEN_SPACES, Words
 
 _SETS = "doc_id long, size long, digest binary, n_shared long, list_cost long, prefix_size int, shared array<long>"
@@ -31,10 +32,13 @@ def shingle_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
 
     def count(block: pa.Table) -> list[Tally]:
         sets = _Sets.of(block, words)
+        release_memory()
         return [Tally(sets.hashes & key_mask, [np.bincount(sets.shingle)])]
 
     def describe(block: pa.Table, totals: Totals) -> pa.Table:
-        return _described(block["doc_id"], _Sets.of(block, words), totals.figures[0][0], percent)
+        described = _described(block["doc_id"], _Sets.of(block, words), totals.figures[0][0], percent)
+        release_memory()
+        return described
 
     return blocks.with_totals(count, [np.add], describe, _SETS)
 
@@ -48,18 +52,24 @@ class _Sets(NamedTuple):
 
     @classmethod
     def of(cls, block: pa.Table, size: int) -> _Sets:
-        words = Words.of(block["text"], BETWEEN_SPACES)
-        missing = np.maximum(size - words.counts, 0)
-        padded = np.insert(words.hashes(), np.repeat(np.cumsum(words.counts), missing), 0)
-        rolling = np.zeros(len(padded) - size + 1, np.uint64)
-        for offset in range(size):
-            rolling *= arrays.GOLDEN
-            rolling += padded[offset : offset + len(rolling)]
-        counts = np.maximum(words.counts - size + 1, np.sign(words.counts))
-        places = arrays.ranges(arrays.offsets_of(words.counts + missing)[:-1], counts)
-        hashes, shingle = arrays.numbered(arrays.scramble(rolling[places]))
+        pieces = (_shingles(words, size) for words in Words.in_pieces(block["text"], BETWEEN_SPACES))
+        hashes, counts = map(np.concatenate, zip(*pieces))
+        hashes, shingle = arrays.numbered(hashes)
         pairs = arrays.distinct(arrays.owners(counts).astype(np.int64) << 32 | shingle)
-        return cls(hashes, pairs >> 32, pairs & 0xFFFFFFFF)
+        return cls(hashes, (pairs >> 32).astype(np.int32), pairs.astype(np.int32))
+
+
+def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles in text order, and how many each text has."""
+    missing = np.maximum(size - words.counts, 0)
+    padded = np.insert(words.hashes(), np.repeat(np.cumsum(words.counts), missing), 0)
+    rolling = np.zeros(len(padded) - size + 1, np.uint64)
+    for offset in range(size):
+        rolling *= arrays.GOLDEN
+        rolling += padded[offset : offset + len(rolling)]
+    counts = np.maximum(words.counts - size + 1, np.sign(words.counts))
+    places = arrays.ranges(arrays.offsets_of(words.counts + missing)[:-1], counts)
+    return arrays.scramble(rolling[places]), counts
 
 
 def _described(doc_ids: pa.ChunkedArray, sets: _Sets, frequencies: np.ndarray, percent: int) -> pa.Table:

@@ -34,6 +34,9 @@ ROW_BYTES = 16
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 2**20
 
+# Splitting takes about ten times the size of the text, so large batches are split in pieces of this size.
+_PIECE_BYTES = 2**19
+
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -115,6 +118,12 @@ class Words(NamedTuple):
         starts = edges[::2] + 1
         return cls(data, starts, edges[1::2] - edges[::2], np.diff(np.searchsorted(starts, offsets + 1)))
 
+    @classmethod
+    def in_pieces(cls, texts: pa.Array | pa.ChunkedArray, rule: bytes) -> Iterator[Words]:
+        """As :meth:`of`, for a few consecutive whole texts at a time."""
+        for rows in slices(pc.binary_length(texts).to_numpy() + ROW_BYTES, _PIECE_BYTES):
+            yield cls.of(texts[rows], rule)
+
     def strings(self) -> pa.Array:
         """The words themselves."""
         return binary_array(self.data[self.data != SPACE], offsets_of(self.lengths))

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
-from functools import partial
 from math import ceil
 from pathlib import Path
 
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pollhouse.llm import arrays
 from pollhouse.llm.blocks import total_bytes
+from pollhouse.llm.memory import releasing
 from pollhouse.llm.range_coder import decode_blocks, encode_blocks
 from pollhouse.llm.text import named_texts, text_chunks
 from pollhouse.llm.tokenizing import MemoizingTokenizer
@@ -65,7 +65,7 @@ def write_tokens(
     segments = (
         texts.repartitionByRange(max(1, ceil(total_bytes(named_texts(documents)) / file_bytes)), "doc_id")
         .sortWithinPartitions("doc_id", "text")
-        .mapInArrow(partial(_encode_segments, shared, block_ids), _SEGMENTS)
+        .mapInArrow(releasing(_encode_segments, shared, block_ids), _SEGMENTS)
     )
     segments.withColumn("part", F.spark_partition_id()).write.parquet(path, compression="none")
 
@@ -79,7 +79,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     segments = spark.read.schema(f"{_SEGMENTS}, part int").parquet(escape_glob(path))
     sizes = segments.selectExpr("part", "segment", "aggregate(n_tokens, 0L, (total, n) -> total + n) AS size")
     starts = totals_before(sizes, [], ["part", "segment"], F.shiftright("part", 10), {"start": "size"})
-    return segments.join(broadcast_if_small(starts), ["part", "segment"]).mapInArrow(_decode_segments, _DOCUMENTS)
+    placed = segments.join(broadcast_if_small(starts), ["part", "segment"])
+    return placed.mapInArrow(releasing(_decode_segments), _DOCUMENTS)
 
 
 def _encode_segments(shared: Broadcast, block_ids: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

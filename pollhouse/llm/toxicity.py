@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pollhouse.llm import arrays
+from pollhouse.llm.memory import releasing
 from pollhouse.llm.text import ALPHANUMERIC, Words, ascii_lower, named_texts, text_chunks
 from pollhouse.storage.scratch import checkpoint_measured
 
@@ -59,7 +60,7 @@ class ToxicityModel(NamedTuple):
         A text is as toxic as it is as a whole or in its worst passage, so length cannot hide abuse. Null and empty
         texts score as any text without cues does. Rows without an id are left out, and repeated rows are each scored.
         """
-        return named_texts(documents).mapInArrow(partial(_score, self), "doc_id long, score double")
+        return named_texts(documents).mapInArrow(releasing(_score, self), "doc_id long, score double")
 
 
 def train_classifier(
@@ -136,7 +137,7 @@ def _find_cues(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
     """The features whose lift is large and, by a likelihood ratio test that tightens with the sample, no accident."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, 4 * _CHUNK_BYTES):
+        for chunk in text_chunks(batches, 2 * _CHUNK_BYTES):
             words = Words.of(chunk["text"], ALPHANUMERIC)
             document, is_toxic = arrays.owners(words.counts), chunk["toxic"].to_numpy() == 1
             for word, hashes in _features(words):
@@ -152,7 +153,7 @@ def _find_cues(sample: DataFrame, toxic: int, clean: int) -> np.ndarray:
 
     gain = f"{fit('t', 'c')} + {fit(f'{toxic} - t', f'{clean} - c')} - ({fit(str(toxic), str(clean))})"
     cues = (
-        sample.mapInArrow(count, "feature long, t long, c long")
+        sample.mapInArrow(releasing(count), "feature long, t long, c long")
         .groupBy("feature")
         .agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
         .where(f"t / {toxic} >= {_LEAST_LIFT} * c / {clean} AND {gain} >= {log(toxic + clean)}")
