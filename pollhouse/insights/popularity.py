@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pollhouse.functions.text import link_domain, words
 from pollhouse.functions.times import time_literal
 from pollhouse.models.marts import POPULAR_SCORE
+from pollhouse.operators.logistic import fit_logistic
 
 # Every term is hashed to a weight. There are about eight weights per term, as far as these powers of two allow.
 _FEWEST_BITS, _MOST_BITS = 12, 22
@@ -21,6 +21,11 @@ _FEWEST_BITS, _MOST_BITS = 12, 22
 # The ridge penalty on the summed loss, so that it fades as stories accumulate.
 _PENALTY = 4.0
 
+_TOLERANCE = 1e-4
+
+# MLlib sends the driver a whole gradient at every step. Beyond a megabyte, the same model is fitted in shards.
+_MOST_DRIVER_WEIGHTS = 2**17
+
 # Task results are summed in any order; cutting off the last digits keeps reruns equal.
 _DIGITS = 6
 
@@ -38,8 +43,8 @@ def predict_popularity(stories: DataFrame, split_at: datetime) -> DataFrame:
     count, popular = earlier.selectExpr("count(*)", "count_if(popular)").first()
     if popular in (0, count):
         return later.select("hn_id", "popular", F.lit(popular / max(count, 1)).alias("probability"))
-    probability = F.round(vector_to_array("probability")[1], _DIGITS)
-    return _train(earlier, count).transform(later).select("hn_id", "popular", probability.alias("probability"))
+    scored = _train_and_score(earlier, count, later)
+    return scored.select("hn_id", "popular", F.round("probability", _DIGITS).alias("probability"))
 
 
 def _examples(stories: DataFrame) -> DataFrame:
@@ -56,14 +61,19 @@ def _examples(stories: DataFrame) -> DataFrame:
     return (
         stories.where("score IS NOT NULL AND time_posted IS NOT NULL")
         .withColumn("domain", link_domain("url"))
-        .withColumn("terms", F.concat(words("title"), attributes))
+        .withColumn("terms", F.concat(words(F.expr("nvl(title, '')")), attributes))
         .selectExpr("hn_id", "time_posted", "terms", f"score >= {POPULAR_SCORE} AS popular", "double(popular) AS label")
     )
 
 
-def _train(examples: DataFrame, count: int) -> PipelineModel:
-    (terms,) = examples.select(F.explode("terms")).agg(F.approx_count_distinct("col")).first()
-    bits = min(max((8 * terms).bit_length() - 1, _FEWEST_BITS), _MOST_BITS)
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=2**bits)
-    regression = LogisticRegression(regParam=_PENALTY / count, standardization=False, tol=1e-4)
-    return Pipeline(stages=[hashing, regression]).fit(examples)
+def _train_and_score(earlier: DataFrame, count: int, later: DataFrame) -> DataFrame:
+    """The later examples with their ``probability`` under the model of the ``count`` earlier ones."""
+    terms, entries = earlier.select(F.explode("terms")).agg(F.approx_count_distinct("col"), F.count("*")).first()
+    width = 2 ** min(max((8 * terms).bit_length() - 1, _FEWEST_BITS), _MOST_BITS)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=width)
+    earlier, later = hashing.transform(earlier), hashing.transform(later)
+    if width > _MOST_DRIVER_WEIGHTS:
+        model = fit_logistic(earlier, width, entries, _PENALTY / count, _TOLERANCE)
+        return later.withColumn("probability", model.probability(later.sparkSession, "features"))
+    regression = LogisticRegression(regParam=_PENALTY / count, standardization=False, tol=_TOLERANCE)
+    return regression.fit(earlier).transform(later).withColumn("probability", vector_to_array("probability")[1])

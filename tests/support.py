@@ -159,6 +159,18 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def result_size_limit(spark: SparkSession, size: str) -> Iterator[None]:
+    """Make every job fail whose tasks send back more than ``size`` in all."""
+    conf, name = spark.sparkContext._conf, "spark.driver.maxResultSize"
+    before = conf.get(name, "1g")
+    conf.set(name, size)
+    try:
+        yield
+    finally:
+        conf.set(name, before)
+
+
 @contextmanager
 def unwritable(folder: str) -> Iterator[None]:
     """Make writes to a table fail, by putting a file where its folder would be created."""

@@ -7,15 +7,18 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from pollhouse.insights import queries
 from pollhouse.insights.popularity import predict_popularity
 from pollhouse.insights.segments import segment_actors
 from pollhouse.insights.topics import TopicSettings, assign_topics, topic_trends
 from pollhouse.models.queries import stg_hn_stories
+from pollhouse.operators.logistic import fit_logistic
 from pollhouse.schemas import EVENTS
 from pollhouse.sources.tables import read_table
-from tests.support import NOON, read_records, rows_of, staged_events, staged_stories, stored_stories
+from tests.support import NOON, read_records, result_size_limit, rows_of, staged_events, staged_stories, stored_stories
 
 SPLIT = datetime(2025, 3, 1)
 
@@ -63,6 +66,40 @@ def test_two_stories_with_nothing_in_common_are_enough_to_train_on(spark):
     assert 0.25 < probability < 0.45
 
 
+def test_a_large_vocabulary_gives_the_same_model_without_gradients_on_the_driver(spark, monkeypatch):
+    # The stories are made up for the test: 40,000 words of their own, and a few that tell the score.
+    rng = random.Random(3)
+    records = [
+        {
+            "hn_id": n,
+            "title": " ".join([f"theme{n % 5}", *(f"story{n}word{word}" for word in range(20))]) if n % 50 else None,
+            "author": f"author{n % 300}" if n % 7 else None,
+            "score": rng.randrange(90 + n % 5 * 30),
+            "time_posted": NOON if n < 2000 else SPLIT,
+        }
+        for n in range(2200)
+    ]
+    stories = stored_stories(spark, records + records[::10])
+    with result_size_limit(spark, "1m"):
+        found = rows_of(predict_popularity(stories, SPLIT))
+
+    monkeypatch.setattr("pollhouse.insights.popularity._MOST_DRIVER_WEIGHTS", 2**22)
+    assert len(found) == 220
+    assert found == rows_of(predict_popularity(stories, SPLIT))
+
+
+def test_a_sharded_fit_copes_with_empty_blocks_shards_and_examples(spark):
+    counts = [(1.0, {0: 2, 1: 1}), (0.0, {1: 3}), (0.0, {}), (1.0, {}), (0.0, {0: 1, 63: 1})]
+    rows = [(label, Vectors.sparse(64, found)) for label, found in counts]
+    examples = spark.createDataFrame(rows, ["label", "features"])
+    expected = LogisticRegression(regParam=0.5, standardization=False, tol=1e-4).fit(examples)
+
+    model = fit_logistic(examples, width=64, entries=8, penalty=0.5, tolerance=1e-4)
+    assert [*model.weights, model.intercept] == pytest.approx([*expected.coefficients, expected.intercept], abs=1e-9)
+    scored = [found for (found,) in examples.select(model.probability(spark, "features")).collect()]
+    assert scored == pytest.approx([expected.predictProbability(features)[1] for _, features in rows], abs=1e-9)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_dir"])
 def test_actors_are_nearest_to_their_own_segment(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
